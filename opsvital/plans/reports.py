@@ -17,9 +17,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from opsvital.config import RunConfig, resolve_config
 from opsvital.operators import bronze as B
+from opsvital.operators import clusters as CL
 from opsvital.operators import diagnostics as D
 from opsvital.operators import gold as G
+from opsvital.operators import quality as Q
+from opsvital.operators import runs as RU
 from opsvital.operators import silver as S
+from opsvital.operators import statements as ST
+from opsvital.operators import tables as TB
 from opsvital.operators import views as V
 from opsvital.plans import refresh as R
 from opsvital.sources import feeds as feed_io
@@ -334,3 +339,109 @@ def publish_views(spark: SparkSession, feed_dir: str, as_of: AsOf = None) -> Dat
     R.refresh_silver(store, cfg)
     counts = R.publish_views(store, cfg)
     return spark.createDataFrame(list(counts.items()), "view_name string, row_count bigint")
+
+
+# -- analyses ------------------------------------------------------------------
+
+
+def feed_quality_report(spark: SparkSession, feed_dir: str, as_of: AsOf = None) -> DataFrame:
+    _, feeds = _setup(spark, feed_dir, as_of)
+    return Q.feed_quality_report(
+        feeds.read("cluster_feed"),
+        feeds.read("run_feed"),
+        feeds.read("job_feed"),
+        feeds.read("query_log"),
+        feeds.read("diagnostics"),
+    )
+
+
+def dedupe_job_runs(spark: SparkSession, feed_dir: str, as_of: AsOf = None) -> DataFrame:
+    return RU.latest_run_state(bronze_job_runs(spark, feed_dir, as_of))
+
+
+def run_source_reconciliation(spark: SparkSession, feed_dir: str, as_of: AsOf = None) -> DataFrame:
+    _, feeds = _setup(spark, feed_dir, as_of)
+    return RU.run_reconciliation(feeds.read("run_feed"), feeds.read("job_log"))
+
+
+def cluster_source_reconciliation(spark: SparkSession, feed_dir: str, as_of: AsOf = None) -> DataFrame:
+    _, feeds = _setup(spark, feed_dir, as_of)
+    return CL.cluster_reconciliation(feeds.read("cluster_feed"), feeds.read("cluster_inventory"))
+
+
+def orphan_job_runs(spark: SparkSession, feed_dir: str, as_of: AsOf = None) -> DataFrame:
+    _, feeds = _setup(spark, feed_dir, as_of)
+    return RU.orphan_runs(bronze_job_runs(spark, feed_dir, as_of), feeds.read("job_feed"))
+
+
+def daily_job_run_summary(spark: SparkSession, feed_dir: str, as_of: AsOf = None) -> DataFrame:
+    return RU.daily_run_summary(job_runs_enriched(spark, feed_dir, as_of))
+
+
+def job_failure_streaks(spark: SparkSession, feed_dir: str, as_of: AsOf = None) -> DataFrame:
+    return RU.failure_streaks(bronze_job_runs(spark, feed_dir, as_of))
+
+
+def job_recovery_time(spark: SparkSession, feed_dir: str, as_of: AsOf = None) -> DataFrame:
+    return RU.recovery_times(bronze_job_runs(spark, feed_dir, as_of))
+
+
+def job_concurrency_peak(spark: SparkSession, feed_dir: str, as_of: AsOf = None) -> DataFrame:
+    cfg = resolve_config(spark, as_of)
+    return RU.concurrency_peak(bronze_job_runs(spark, feed_dir, cfg.as_of), cfg)
+
+
+def duration_outlier_runs(spark: SparkSession, feed_dir: str, as_of: AsOf = None) -> DataFrame:
+    return RU.duration_outliers(bronze_job_runs(spark, feed_dir, as_of))
+
+
+def job_definition_latest(spark: SparkSession, feed_dir: str, as_of: AsOf = None) -> DataFrame:
+    return RU.latest_definitions(bronze_job_definitions(spark, feed_dir, as_of))
+
+
+def cluster_runtime_summary(spark: SparkSession, feed_dir: str, as_of: AsOf = None) -> DataFrame:
+    return CL.runtime_summary(bronze_clusters(spark, feed_dir, as_of))
+
+
+def slow_queries_by_warehouse(spark: SparkSession, feed_dir: str, as_of: AsOf = None) -> DataFrame:
+    cfg, feeds = _setup(spark, feed_dir, as_of)
+    return ST.slow_queries_by_warehouse(
+        silver_query_history(spark, feed_dir, cfg.as_of), feeds.read("warehouse_feed"), cfg
+    )
+
+
+def top_slow_query_users(spark: SparkSession, feed_dir: str, as_of: AsOf = None) -> DataFrame:
+    cfg = resolve_config(spark, as_of)
+    return ST.top_slow_users(silver_query_history(spark, feed_dir, cfg.as_of), cfg)
+
+
+def query_errors_by_statement_type(spark: SparkSession, feed_dir: str, as_of: AsOf = None) -> DataFrame:
+    return ST.errors_by_statement_type(silver_query_history(spark, feed_dir, as_of))
+
+
+def user_query_sessions(spark: SparkSession, feed_dir: str, as_of: AsOf = None) -> DataFrame:
+    _, feeds = _setup(spark, feed_dir, as_of)
+    return ST.user_sessions(feeds.read("query_log"))
+
+
+def warehouse_hourly_load(spark: SparkSession, feed_dir: str, as_of: AsOf = None) -> DataFrame:
+    cfg = resolve_config(spark, as_of)
+    return ST.warehouse_hourly_load(bronze_sql_query_history(spark, feed_dir, cfg.as_of), cfg)
+
+
+def approx_query_latency_percentiles(spark: SparkSession, feed_dir: str, as_of: AsOf = None) -> DataFrame:
+    return ST.latency_percentiles(silver_query_history(spark, feed_dir, as_of))
+
+
+def approx_distinct_users_per_warehouse(spark: SparkSession, feed_dir: str, as_of: AsOf = None) -> DataFrame:
+    return ST.distinct_users_per_warehouse(bronze_sql_query_history(spark, feed_dir, as_of))
+
+
+def stale_tables_by_schema(spark: SparkSession, feed_dir: str, as_of: AsOf = None) -> DataFrame:
+    cfg = resolve_config(spark, as_of)
+    return TB.stale_by_schema(bronze_table_metadata(spark, feed_dir, cfg.as_of), cfg)
+
+
+def largest_stale_tables(spark: SparkSession, feed_dir: str, as_of: AsOf = None) -> DataFrame:
+    cfg = resolve_config(spark, as_of)
+    return TB.largest_stale(bronze_table_metadata(spark, feed_dir, cfg.as_of), cfg)
