@@ -250,3 +250,8 @@ SELECT * FROM (
   FROM diagnostics)
 WHERE reason IS NOT NULL
 """
+
+# The same summaries over every record, as the continuous jobs keep them (no lookback).
+MONITOR_CLUSTERS_ALL_SQL = MONITOR_CLUSTERS_SQL.replace(_SCAN, "diagnostics")
+HOURLY_CLUSTER_STARTUP_ALL_SQL = HOURLY_CLUSTER_STARTUP_SQL.replace(_SCAN, "diagnostics")
+DIAGNOSTICS_LANDED_SQL = "SELECT TimeGenerated, Category, Status_s, _ResourceId, properties_s FROM diagnostics"

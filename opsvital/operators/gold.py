@@ -118,3 +118,11 @@ SELECT avg(execution_time_ms) AS avg_query_ms,
        count(*) AS query_count
 FROM ({S.SILVER_QUERY_HISTORY_SQL})
 """
+
+# The one-row summary over every statement, as the continuous job keeps it (no lookback).
+QUERY_PERFORMANCE_ALL_SQL = """
+SELECT avg(duration_ms) AS avg_query_ms,
+       count(*) FILTER (WHERE duration_ms > $slow_ms) AS slow_query_count,
+       count(*) AS query_count
+FROM query_log
+"""

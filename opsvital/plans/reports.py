@@ -11,6 +11,7 @@ namespace derived from the landing folder, so reruns replace the same tables.
 from __future__ import annotations
 
 import hashlib
+import uuid
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -28,6 +29,7 @@ from opsvital.operators import tables as TB
 from opsvital.operators import views as V
 from opsvital.plans import refresh as R
 from opsvital.sources import feeds as feed_io
+from opsvital.streaming import jobs as SJ
 from opsvital.sources.feeds import FeedSource
 from opsvital.sources.store import TableStore, results_frame
 
@@ -103,6 +105,16 @@ def lookback_filter(spark: SparkSession, feed_dir: str, as_of: AsOf = None) -> D
     return B.lookback_filter(B.job_runs(feeds.read("run_feed"), cfg), "start_time", cfg)
 
 
+# Reference SQL (DuckDB): the union restores every record, each batch lacking one column.
+UNION_BATCHES_SQL = """
+SELECT TimeGenerated, Category, Status_s, NULL AS _ResourceId, properties_s
+FROM diagnostics WHERE Category IN ('Clusters', 'Storage')
+UNION ALL
+SELECT TimeGenerated, Category, Status_s, _ResourceId, NULL AS properties_s
+FROM diagnostics WHERE Category IS NULL OR Category NOT IN ('Clusters', 'Storage')
+"""
+
+
 def union_batches(spark: SparkSession, feed_dir: str, as_of: AsOf = None) -> DataFrame:
     """Two diagnostic batches with different columns united by name.
 
@@ -445,3 +457,55 @@ def stale_tables_by_schema(spark: SparkSession, feed_dir: str, as_of: AsOf = Non
 def largest_stale_tables(spark: SparkSession, feed_dir: str, as_of: AsOf = None) -> DataFrame:
     cfg = resolve_config(spark, as_of)
     return TB.largest_stale(bronze_table_metadata(spark, feed_dir, cfg.as_of), cfg)
+
+
+# -- continuous jobs -------------------------------------------------------------
+
+
+def _one_off_places(spark: SparkSession, feed_dir: str, job: str, own_table: bool = False):
+    token = uuid.uuid4().hex
+    places = SJ.stream_places(spark, store_for(spark, feed_dir).namespace, job, run_token=token)
+    if own_table:
+        places = SJ.StreamPlaces(places.checkpoint, f"{places.table}/runs/{token}")
+    return places
+
+
+def _run_stream(spark: SparkSession, feed_dir: str, job: str, result: DataFrame) -> DataFrame:
+    """Run a continuous summary once over everything landed, with a checkpoint of its own."""
+    places = _one_off_places(spark, feed_dir, job)
+    SJ.run_complete(result, places)
+    SJ.remove_checkpoint(spark, places)
+    return SJ.read_published(spark, places, result.schema)
+
+
+def stream_monitor_clusters(spark: SparkSession, feed_dir: str, as_of: AsOf = None) -> DataFrame:
+    """Process the landed diagnostic records as a stream; return the published cluster summary."""
+    stream = SJ.read_feed_stream(spark, feed_dir, "diagnostics")
+    return _run_stream(spark, feed_dir, "monitor_clusters", SJ.monitor_clusters_stream(stream))
+
+
+def stream_hourly_cluster_startup(spark: SparkSession, feed_dir: str, as_of: AsOf = None) -> DataFrame:
+    stream = SJ.read_feed_stream(spark, feed_dir, "diagnostics")
+    return _run_stream(spark, feed_dir, "hourly_cluster_startup", SJ.hourly_cluster_startup_stream(stream))
+
+
+def stream_query_performance(spark: SparkSession, feed_dir: str, as_of: AsOf = None) -> DataFrame:
+    cfg = resolve_config(spark, as_of)
+    stream = SJ.read_feed_stream(spark, feed_dir, "query_log")
+    return _run_stream(spark, feed_dir, "query_performance", SJ.query_performance_stream(stream, cfg))
+
+
+def stream_job_metrics(spark: SparkSession, feed_dir: str, as_of: AsOf = None) -> DataFrame:
+    cfg, feeds = _setup(spark, feed_dir, as_of)
+    stream = SJ.read_feed_stream(spark, feed_dir, "run_feed")
+    result = SJ.job_metrics_stream(stream, feeds.read("job_feed"), cfg)
+    return _run_stream(spark, feed_dir, "job_metrics", result)
+
+
+def stream_diagnostics_landing(spark: SparkSession, feed_dir: str, as_of: AsOf = None) -> DataFrame:
+    """Land the diagnostic records into a bronze table exactly once; return the landed table."""
+    places = _one_off_places(spark, feed_dir, "diagnostics_landing", own_table=True)
+    stream = SJ.read_feed_stream(spark, feed_dir, "diagnostics")
+    SJ.land(stream, places)
+    SJ.remove_checkpoint(spark, places)
+    return SJ.read_published(spark, places, stream.schema)
