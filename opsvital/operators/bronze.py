@@ -206,3 +206,10 @@ FROM diagnostics WHERE TimeGenerated >= $lookback_cutoff
 LOOKBACK_FILTER_SQL = f"""
 SELECT * FROM ({BRONZE_JOB_RUNS_SQL}) WHERE start_time >= $lookback_cutoff
 """
+
+BRONZE_DLT_LISTING_SQL = """
+SELECT pipeline_id, name, state, cluster_id, creator_user_name,
+       CASE WHEN len(latest_updates) > 0 THEN regexp_replace(regexp_replace(regexp_replace(CAST(to_json(latest_updates) AS VARCHAR), '"[A-Za-z_]+":null,', '', 'g'), ',"[A-Za-z_]+":null', '', 'g'), '[{]"[A-Za-z_]+":null[}]', '{}', 'g') END AS latest_updates,
+       channel, continuous, development, $as_of AS ingestion_ts
+FROM pipeline_feed
+"""

@@ -176,7 +176,7 @@ LEFT JOIN ({B.BRONZE_JOB_DEFINITIONS_SQL}) d ON r.job_id = d.job_id
 
 SILVER_DLT_HEALTH_SQL = """
 SELECT pipeline_id, name, state, cluster_id, creator_user_name,
-       CASE WHEN len(latest_updates) > 0 THEN CAST(to_json(latest_updates) AS VARCHAR) END AS latest_updates,
+       CASE WHEN len(latest_updates) > 0 THEN regexp_replace(regexp_replace(regexp_replace(CAST(to_json(latest_updates) AS VARCHAR), '"[A-Za-z_]+":null,', '', 'g'), ',"[A-Za-z_]+":null', '', 'g'), '[{]"[A-Za-z_]+":null[}]', '{}', 'g') END AS latest_updates,
        channel, continuous, development, $as_of AS ingestion_ts,
        CASE WHEN state = 'ACTIVE' THEN 1 ELSE 0 END AS is_active
 FROM pipeline_feed
