@@ -20,6 +20,7 @@ from opsvital.config import RunConfig, resolve_config
 from opsvital.operators import bronze as B
 from opsvital.operators import clusters as CL
 from opsvital.operators import diagnostics as D
+from opsvital.operators import forecast as FC
 from opsvital.operators import gold as G
 from opsvital.operators import quality as Q
 from opsvital.operators import runs as RU
@@ -509,3 +510,35 @@ def stream_diagnostics_landing(spark: SparkSession, feed_dir: str, as_of: AsOf =
     SJ.land(stream, places)
     SJ.remove_checkpoint(spark, places)
     return SJ.read_published(spark, places, stream.schema)
+
+
+# -- forecasts and write options ---------------------------------------------------
+
+
+def run_failure_forecast(spark: SparkSession, feed_dir: str, as_of: AsOf = None) -> DataFrame:
+    """Failure probability of the runs of the last week, learned from the runs before it."""
+    cfg = resolve_config(spark, as_of)
+    return FC.failure_forecast(
+        bronze_job_runs(spark, feed_dir, cfg.as_of), bronze_job_definitions(spark, feed_dir, cfg.as_of), cfg
+    )
+
+
+def warehouse_load_forecast(spark: SparkSession, feed_dir: str, as_of: AsOf = None) -> DataFrame:
+    """Expected statements per warehouse for each hour of the day after as_of's history."""
+    cfg, feeds = _setup(spark, feed_dir, as_of)
+    return FC.hourly_load_forecast(feeds.read("query_log"), feeds.read("warehouse_feed"), cfg)
+
+
+def sink_skip_empty(spark: SparkSession, feed_dir: str, as_of: AsOf = None) -> DataFrame:
+    """Refresh the listing tables with the skip-empty option; report what was written or kept.
+
+    A listing that returns no rows leaves its stored table as it was instead of
+    replacing it with an empty one.
+    """
+    cfg, feeds = _setup(spark, feed_dir, as_of)
+    store = store_for(spark, feed_dir)
+    results = R.refresh_bronze(store, [R.api_listings(feeds)], cfg, skip_empty=True)
+    return spark.createDataFrame(
+        [(r.table_name, r.rows_written, "kept" if r.skipped else "written") for r in results],
+        "table_name string, rows_written bigint, action string",
+    )
