@@ -11,6 +11,7 @@ by simply running it again.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable
+from concurrent.futures import ThreadPoolExecutor
 from typing import Union
 
 from pyspark.sql import DataFrame
@@ -86,6 +87,27 @@ def default_sources(feeds: FeedSource, groups: Iterable[str] = ("api", "system",
     return [makers[g](feeds) for g in groups]
 
 
+# Stored inputs of each silver and gold table.
+SILVER_INPUTS: dict[str, tuple[str, ...]] = {
+    "infra_health": ("clusters", "monitor_clusters"),
+    "pipeline_health": ("job_runs", "pipelines"),
+    "dlt_health": ("dlt_pipelines",),
+    "query_history": ("sql_query_history",),
+    "table_accessibility": ("table_metadata",),
+}
+GOLD_INPUTS: dict[str, tuple[str, ...]] = {
+    "infra_metrics": ("infra_health",),
+    "pipeline_metrics": ("pipeline_health",),
+    "dlt_metrics": ("dlt_health",),
+    "data_product_metrics": ("table_accessibility",),
+    "query_performance_metrics": ("query_history",),
+}
+
+# Independent tables of one layer are written as concurrent Spark jobs, so
+# small tables do not leave the cluster idle while they run one by one.
+DEFAULT_PARALLEL_WRITES = 4
+
+
 def _resolve_all(frames: dict[str, DataFrame]) -> None:
     """Analyse every output before anything is written; refuse duplicate column names."""
     for name, df in frames.items():
@@ -94,10 +116,23 @@ def _resolve_all(frames: dict[str, DataFrame]) -> None:
             raise ValueError(f"table {name} has duplicate column names: {df.columns}")
 
 
-def _write_all(store: TableStore, layer: str, frames: dict[str, DataFrame], skip_empty: bool) -> list[WriteResult]:
+def _write_all(
+    store: TableStore, layer: str, frames: dict[str, DataFrame], skip_empty: bool, parallel: int
+) -> list[WriteResult]:
     _resolve_all(frames)
     store.ensure_layers([layer])
-    return [store.write(layer, name, df, skip_empty=skip_empty) for name, df in frames.items()]
+    if parallel <= 1 or len(frames) <= 1:
+        return [store.write(layer, name, df, skip_empty=skip_empty) for name, df in frames.items()]
+    with ThreadPoolExecutor(max_workers=min(parallel, len(frames))) as pool:
+        futures = {name: pool.submit(store.write, layer, name, df, skip_empty) for name, df in frames.items()}
+        return [futures[name].result() for name in frames]
+
+
+def _select(frames: dict[str, DataFrame], tables: Iterable[str] | None) -> dict[str, DataFrame]:
+    if tables is None:
+        return frames
+    wanted = set(tables)
+    return {name: df for name, df in frames.items() if name in wanted}
 
 
 def refresh_bronze(
@@ -105,63 +140,100 @@ def refresh_bronze(
     sources: Iterable[BronzeSource],
     cfg: RunConfig,
     skip_empty: bool = False,
+    tables: Iterable[str] | None = None,
+    parallel: int = DEFAULT_PARALLEL_WRITES,
 ) -> list[WriteResult]:
-    """Write the bronze tables of every source; other bronze tables are untouched."""
+    """Write the bronze tables of every source (or only ``tables``); other bronze tables are untouched."""
     frames: dict[str, DataFrame] = {}
     for source in sources:
         frames.update(source(cfg))
-    return _write_all(store, "bronze", frames, skip_empty)
+    return _write_all(store, "bronze", _select(frames, tables), skip_empty, parallel)
 
 
-def silver_frames(store: TableStore, cfg: RunConfig) -> dict[str, DataFrame]:
-    """The five silver tables as lazy plans over the stored bronze tables."""
+def _silver_builders(store: TableStore, cfg: RunConfig) -> dict[str, Callable[[], DataFrame]]:
     def read(table: str) -> DataFrame:
         return store.read("bronze", table)
 
-    if store.exists("bronze", "monitor_clusters"):
-        monitor = read("monitor_clusters")
-    else:
-        monitor = D.monitor_clusters(empty_feed(store.spark, "diagnostics"))
+    def monitor() -> DataFrame:
+        if store.exists("bronze", "monitor_clusters"):
+            return read("monitor_clusters")
+        return D.monitor_clusters(empty_feed(store.spark, "diagnostics"))
+
     return {
-        "infra_health": S.infra_health(read("clusters"), monitor),
-        "pipeline_health": S.job_health(read("job_runs"), read("pipelines")),
-        "dlt_health": S.dlt_health(read("dlt_pipelines"), cfg),
-        "query_history": S.query_history(read("sql_query_history"), cfg),
-        "table_accessibility": S.table_accessibility(read("table_metadata")),
+        "infra_health": lambda: S.infra_health(read("clusters"), monitor()),
+        "pipeline_health": lambda: S.job_health(read("job_runs"), read("pipelines")),
+        "dlt_health": lambda: S.dlt_health(read("dlt_pipelines"), cfg),
+        "query_history": lambda: S.query_history(read("sql_query_history"), cfg),
+        "table_accessibility": lambda: S.table_accessibility(read("table_metadata")),
     }
 
 
-def refresh_silver(store: TableStore, cfg: RunConfig) -> list[WriteResult]:
-    """Rebuild the five silver tables from stored bronze tables."""
-    return _write_all(store, "silver", silver_frames(store, cfg), skip_empty=False)
+def silver_frames(store: TableStore, cfg: RunConfig, tables: Iterable[str] | None = None) -> dict[str, DataFrame]:
+    """Silver tables as lazy plans over the stored bronze tables (all five, or ``tables``).
+
+    A missing bronze ``monitor_clusters`` (no diagnostic log) reads as empty,
+    which gives NULL counters.
+    """
+    builders = _silver_builders(store, cfg)
+    names = list(builders) if tables is None else [t for t in builders if t in set(tables)]
+    return {name: builders[name]() for name in names}
 
 
-def gold_frames(store: TableStore, cfg: RunConfig) -> dict[str, DataFrame]:
-    """The five gold tables as lazy plans over the stored silver tables."""
+def refresh_silver(
+    store: TableStore, cfg: RunConfig, tables: Iterable[str] | None = None, parallel: int = DEFAULT_PARALLEL_WRITES
+) -> list[WriteResult]:
+    """Rebuild the silver tables from stored bronze tables."""
+    return _write_all(store, "silver", silver_frames(store, cfg, tables), False, parallel)
+
+
+def gold_frames(store: TableStore, cfg: RunConfig, tables: Iterable[str] | None = None) -> dict[str, DataFrame]:
+    """Gold tables as lazy plans over the stored silver tables (all five, or ``tables``)."""
+
     def read(table: str) -> DataFrame:
         return store.read("silver", table)
 
-    return {
-        "infra_metrics": G.infra_metrics(read("infra_health")),
-        "pipeline_metrics": G.job_metrics(read("pipeline_health")),
-        "dlt_metrics": G.dlt_metrics(read("dlt_health")),
-        "data_product_metrics": G.data_product_metrics(read("table_accessibility"), cfg),
-        "query_performance_metrics": G.query_performance_metrics(read("query_history"), cfg),
+    builders = {
+        "infra_metrics": lambda: G.infra_metrics(read("infra_health")),
+        "pipeline_metrics": lambda: G.job_metrics(read("pipeline_health")),
+        "dlt_metrics": lambda: G.dlt_metrics(read("dlt_health")),
+        "data_product_metrics": lambda: G.data_product_metrics(read("table_accessibility"), cfg),
+        "query_performance_metrics": lambda: G.query_performance_metrics(read("query_history"), cfg),
     }
+    names = list(builders) if tables is None else [t for t in builders if t in set(tables)]
+    return {name: builders[name]() for name in names}
 
 
-def refresh_gold(store: TableStore, cfg: RunConfig) -> list[WriteResult]:
-    """Rebuild the five gold metric tables from stored silver tables."""
-    return _write_all(store, "gold", gold_frames(store, cfg), skip_empty=False)
+def refresh_gold(
+    store: TableStore, cfg: RunConfig, tables: Iterable[str] | None = None, parallel: int = DEFAULT_PARALLEL_WRITES
+) -> list[WriteResult]:
+    """Rebuild the gold metric tables from stored silver tables."""
+    return _write_all(store, "gold", gold_frames(store, cfg, tables), False, parallel)
 
 
-def refresh_all(store: TableStore, sources: Iterable[BronzeSource], cfg: RunConfig) -> list[WriteResult]:
-    """Bronze, silver and gold in order with one ``as_of``."""
+def refresh_all(
+    store: TableStore,
+    sources: Iterable[BronzeSource],
+    cfg: RunConfig,
+    gold_tables: Iterable[str] | None = None,
+    parallel: int = DEFAULT_PARALLEL_WRITES,
+) -> list[WriteResult]:
+    """Bronze, silver and gold in order with one ``as_of``.
+
+    With ``gold_tables`` only those gold tables and the silver and bronze
+    tables they are built from are refreshed.
+    """
     store.ensure_layers()
-    results = refresh_bronze(store, sources, cfg)
-    results += refresh_silver(store, cfg)
-    results += refresh_gold(store, cfg)
-    return results
+    sources = list(sources)
+    if gold_tables is None:
+        results = refresh_bronze(store, sources, cfg, parallel=parallel)
+        results += refresh_silver(store, cfg, parallel=parallel)
+        return results + refresh_gold(store, cfg, parallel=parallel)
+    gold = list(gold_tables)
+    silver = sorted({t for g in gold for t in GOLD_INPUTS[g]})
+    bronze = sorted({t for s in silver for t in SILVER_INPUTS[s]})
+    results = refresh_bronze(store, sources, cfg, tables=bronze, parallel=parallel)
+    results += refresh_silver(store, cfg, tables=silver, parallel=parallel)
+    return results + refresh_gold(store, cfg, tables=gold, parallel=parallel)
 
 
 # Published views: name -> (template, silver source table).

@@ -323,10 +323,10 @@ def refresh_all(spark: SparkSession, feed_dir: str, as_of: AsOf = None) -> DataF
 
 
 def _served(spark: SparkSession, feed_dir: str, as_of: AsOf, table: str) -> DataFrame:
-    """Refresh all layers, then read gold ``table`` back from the store."""
+    """Refresh gold ``table`` and the tables it is built from, then read it back from the store."""
     cfg, feeds = _setup(spark, feed_dir, as_of)
     store = store_for(spark, feed_dir)
-    R.refresh_all(store, R.default_sources(feeds), cfg)
+    R.refresh_all(store, R.default_sources(feeds), cfg, gold_tables=[table])
     return store.read("gold", table)
 
 

@@ -9,11 +9,11 @@ write) simply replaces it: refreshes are idempotent and restartable.
 
 from __future__ import annotations
 
+import threading
 from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 LAYERS = ("bronze", "silver", "gold")
 
@@ -42,6 +42,8 @@ class TableStore:
         self.spark = spark
         self.namespace = namespace
         self.root = (root or spark.conf.get("spark.sql.warehouse.dir")).rstrip("/")
+        self._lock = threading.Lock()
+        self._ensured: set[str] = set()
 
     # -- names and places -------------------------------------------------
     def database(self, layer: str) -> str:
@@ -57,11 +59,15 @@ class TableStore:
         return base if table is None else f"{base}/{table}"
 
     def ensure_layers(self, layers=LAYERS) -> None:
-        """Create the layer databases if absent."""
-        for layer in layers:
-            self.spark.sql(
-                f"CREATE DATABASE IF NOT EXISTS `{self.database(layer)}` LOCATION '{self.location(layer)}'"
-            )
+        """Create the layer databases if absent (safe to call from concurrent writers)."""
+        with self._lock:
+            for layer in layers:
+                if layer in self._ensured:
+                    continue
+                self.spark.sql(
+                    f"CREATE DATABASE IF NOT EXISTS `{self.database(layer)}` LOCATION '{self.location(layer)}'"
+                )
+                self._ensured.add(layer)
 
     # -- reads --------------------------------------------------------------
     def exists(self, layer: str, table: str) -> bool:
@@ -94,21 +100,19 @@ class TableStore:
         """Replace ``layer.table`` with ``df`` and report the rows written.
 
         With ``skip_empty`` an empty ``df`` leaves an existing table (or its
-        absence) untouched.  The row count is observed during the write itself,
-        so the data is not scanned twice.
+        absence) untouched.  The row count is read back from the stored
+        Parquet files, whose footers hold it, so the data is not scanned again.
         """
         self.ensure_layers([layer])
         if skip_empty and df.isEmpty():
             return WriteResult(layer, table, None, skipped=True)
-        observation = Observation(f"{self.database(layer)}.{table}")
-        observed = df.observe(observation, F.count(F.lit(1)).alias("rows"))
         (
-            observed.write.mode("overwrite")
+            df.write.mode("overwrite")
             .format("parquet")
             .option("path", self.location(layer, table))
             .saveAsTable(self.qualified(layer, table))
         )
-        return WriteResult(layer, table, int(observation.get["rows"]))
+        return WriteResult(layer, table, self.read(layer, table).count())
 
     def publish_view(self, layer: str, view: str, select_sql: str) -> None:
         """Create or replace a catalog view whose body is ``select_sql``."""
