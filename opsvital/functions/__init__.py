@@ -12,6 +12,7 @@ from opsvital.functions.expressions import (
     timestamp_ms_diff,
     utc_date,
     utc_hour,
+    utc_hour_of_day,
 )
 
 __all__ = [
@@ -26,4 +27,5 @@ __all__ = [
     "timestamp_ms_diff",
     "utc_date",
     "utc_hour",
+    "utc_hour_of_day",
 ]

@@ -64,6 +64,11 @@ def utc_hour(c: Column | str) -> Column:
     return F.timestamp_seconds(F.floor(F.unix_seconds(_col(c)) / F.lit(3_600)) * F.lit(3_600))
 
 
+def utc_hour_of_day(c: Column | str) -> Column:
+    """Hour of the UTC day (0-23) of a timestamp, whatever the session zone."""
+    return F.pmod(F.floor(F.unix_seconds(_col(c)) / F.lit(3_600)), F.lit(24)).cast("int")
+
+
 def json_is_valid(c: Column | str) -> Column:
     """True when the text parses as one JSON document; NULL text is not valid."""
     return F.try_parse_json(_col(c)).isNotNull()

@@ -74,10 +74,17 @@ def stream_places(
 
 
 def remove_checkpoint(spark: SparkSession, places: StreamPlaces) -> None:
-    """Delete the checkpoint of a finished one-off run (only ever called on a run's own checkpoint)."""
-    jvm = spark.sparkContext._jvm
+    """Delete the checkpoint of a finished one-off run (only ever called on a run's own checkpoint).
+
+    Needs the classic (JVM-backed) session; elsewhere the checkpoint is left in place.
+    """
+    try:
+        jvm = spark.sparkContext._jvm
+        conf = spark.sparkContext._jsc.hadoopConfiguration()
+    except Exception:
+        return
     path = jvm.org.apache.hadoop.fs.Path(places.checkpoint)
-    path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
+    path.getFileSystem(conf).delete(path, True)
 
 
 def run_complete(result: DataFrame, places: StreamPlaces, until_done: bool = True):

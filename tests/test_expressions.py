@@ -53,3 +53,15 @@ def test_ratio_and_calendar_ignore_session_zone(spark):
         assert row.h == int(dt.datetime(2026, 12, 31, 23, tzinfo=dt.timezone.utc).timestamp())
     finally:
         spark.conf.set("spark.sql.session.timeZone", previous)
+
+
+def test_hour_of_day_is_utc(spark):
+    from opsvital.functions import utc_hour_of_day
+
+    previous = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "Asia/Kolkata")
+        ts = spark.createDataFrame([(dt.datetime(2026, 12, 31, 23, 30, tzinfo=dt.timezone.utc),)], "t timestamp")
+        assert ts.select(utc_hour_of_day("t").alias("h")).first().h == 23
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", previous)
