@@ -8,7 +8,7 @@ and adaptive skew handling splits the partition of a hot job.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from opsvital.config import RunConfig
@@ -30,7 +30,8 @@ def cluster_flags(clusters: DataFrame) -> DataFrame:
     )
 
 
-def cluster_age_ms():
+def cluster_age_ms() -> Column:
+    """Whole milliseconds from a cluster's start to its termination (NULL if either is unknown)."""
     return timestamp_ms_diff("terminate_time", "start_time")
 
 
