@@ -38,6 +38,70 @@ def cluster_reconciliation(cluster_feed: DataFrame, cluster_inventory: DataFrame
 
 
 
+# Configuration fields held by both the cluster listing and the system inventory.
+CONFIG_FIELDS = (
+    "cluster_name",
+    "node_type_id",
+    "driver_node_type_id",
+    "spark_version",
+    "autotermination_minutes",
+    "enable_elastic_disk",
+    "cluster_source",
+    "creator_user_name",
+)
+
+
+def _field_values(df: DataFrame, source: str) -> DataFrame:
+    pairs = F.array(*[F.struct(F.lit(f).alias("field"), F.col(f).cast("string").alias("value")) for f in CONFIG_FIELDS])
+    return df.where(F.col("cluster_id").isNotNull()).select("cluster_id", F.lit(source).alias("source"), F.inline(pairs))
+
+
+def config_drift(cluster_feed: DataFrame, cluster_inventory: DataFrame) -> DataFrame:
+    """Clusters in both the listing and the inventory whose configuration disagrees.
+
+    A field drifts when the values the listing holds for the cluster (NULL
+    counted as a value, repeated rows included) are not the values the
+    inventory holds.  Everything is aggregated per (cluster, field, value), so
+    no cluster's rows are gathered anywhere; the only list built is the
+    sorted names of the drifted fields (at most one per configuration field).
+    """
+    values = _field_values(cluster_feed, "listing").unionByName(_field_values(cluster_inventory, "inventory"))
+    per_value = values.groupBy("cluster_id", "field", "value").agg(
+        F.max(F.col("source") == "listing").alias("in_listing"),
+        F.max(F.col("source") == "inventory").alias("in_inventory"),
+    )
+    per_field = per_value.groupBy("cluster_id", "field").agg(
+        F.min(F.col("in_listing") & F.col("in_inventory")).alias("agrees"),
+        F.max("in_listing").alias("listed"),
+        F.max("in_inventory").alias("inventoried"),
+    )
+    drifted = (
+        per_field.groupBy("cluster_id")
+        .agg(
+            F.min(F.col("listed") & F.col("inventoried")).alias("in_both"),
+            F.sort_array(F.collect_list(F.when(~F.col("agrees"), F.col("field")))).alias("drifted_fields"),
+        )
+        .where(F.col("in_both") & (F.size("drifted_fields") > 0))
+    )
+    counts = reconcile_counts(
+        cluster_feed.where(F.col("cluster_id").isNotNull()).groupBy("cluster_id").agg(F.count(F.lit(1)).alias("listing_rows")),
+        cluster_inventory.where(F.col("cluster_id").isNotNull())
+        .groupBy("cluster_id")
+        .agg(F.count(F.lit(1)).alias("inventory_rows")),
+        "cluster_id",
+        "listing_rows",
+        "inventory_rows",
+        "inventory_only",
+    )
+    return drifted.join(counts, on="cluster_id").select(
+        "cluster_id",
+        "listing_rows",
+        "inventory_rows",
+        "drifted_fields",
+        F.size("drifted_fields").alias("drift_count"),
+    )
+
+
 # Reference SQL (DuckDB) over the raw feeds.
 
 CLUSTER_RUNTIME_SUMMARY_SQL = f"""
@@ -56,3 +120,25 @@ SELECT coalesce(l.cluster_id, i.cluster_id) AS cluster_id, coalesce(l.c, 0) AS l
             ELSE 'inventory_only' END AS presence
 FROM l FULL JOIN i ON l.cluster_id = i.cluster_id
 """
+
+_PAIRS = " UNION ALL ".join(
+    f"SELECT cluster_id, '{f}' AS field, CAST({f} AS VARCHAR) AS value, '{src}' AS src FROM {table} WHERE cluster_id IS NOT NULL"
+    for table, src in (("cluster_feed", "l"), ("cluster_inventory", "i"))
+    for f in CONFIG_FIELDS
+)
+
+CLUSTER_CONFIG_DRIFT_SQL = f"""
+WITH pairs AS ({_PAIRS}),
+pv AS (SELECT cluster_id, field, value, bool_or(src = 'l') AS in_l, bool_or(src = 'i') AS in_i
+       FROM pairs GROUP BY cluster_id, field, value),
+pf AS (SELECT cluster_id, field, bool_and(in_l AND in_i) AS agrees FROM pv GROUP BY cluster_id, field),
+both_sources AS (SELECT cluster_id FROM cluster_feed INTERSECT SELECT cluster_id FROM cluster_inventory),
+d AS (SELECT pf.cluster_id, list_sort(list(field) FILTER (WHERE NOT agrees)) AS drifted_fields,
+             count(*) FILTER (WHERE NOT agrees) AS n
+      FROM pf JOIN both_sources USING (cluster_id) GROUP BY pf.cluster_id)
+SELECT d.cluster_id,
+       (SELECT count(*) FROM cluster_feed c WHERE c.cluster_id = d.cluster_id) AS listing_rows,
+       (SELECT count(*) FROM cluster_inventory c WHERE c.cluster_id = d.cluster_id) AS inventory_rows,
+       d.drifted_fields, CAST(d.n AS INTEGER) AS drift_count
+FROM d WHERE d.n > 0
+"""

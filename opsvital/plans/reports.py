@@ -412,6 +412,12 @@ def job_definition_latest(spark: SparkSession, feed_dir: str, as_of: AsOf = None
     return RU.latest_definitions(bronze_job_definitions(spark, feed_dir, as_of))
 
 
+def cluster_config_drift(spark: SparkSession, feed_dir: str, as_of: AsOf = None) -> DataFrame:
+    """Clusters whose configuration in the listing disagrees with the system inventory."""
+    _, feeds = _setup(spark, feed_dir, as_of)
+    return CL.config_drift(feeds.read("cluster_feed"), feeds.read("cluster_inventory"))
+
+
 def cluster_runtime_summary(spark: SparkSession, feed_dir: str, as_of: AsOf = None) -> DataFrame:
     return CL.runtime_summary(bronze_clusters(spark, feed_dir, as_of))
 

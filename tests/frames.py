@@ -53,6 +53,8 @@ def _norm(value):
         return _stamp(value)
     if isinstance(value, dt.date):
         return value.isoformat()
+    if isinstance(value, (list, tuple)) or (hasattr(value, "tolist") and getattr(value, "ndim", 0) >= 1):
+        return tuple(_norm(v) for v in (value.tolist() if hasattr(value, "tolist") else value))
     if hasattr(value, "item"):
         return _norm(value.item())
     return value
