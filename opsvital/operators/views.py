@@ -50,10 +50,20 @@ def spark_ts_literal(value) -> str:
     return f"TIMESTAMP '{value.strftime('%Y-%m-%d %H:%M:%S.%f')}+00:00'"
 
 
-def view_sql(template: str, source: str, cfg: RunConfig | None = None) -> str:
-    """Body of a view over table (or bound DataFrame) ``source``."""
-    extra = {"stale_cutoff": spark_ts_literal(cfg.stale_cutoff)} if cfg is not None else {}
-    return template.format(source=source, **extra)
+def view_sql(template: str, source: str, cfg: RunConfig | None = None, live_clock: bool = False) -> str:
+    """Body of a view over table (or bound DataFrame) ``source``.
+
+    The staleness cutoff is pinned to the run's ``as_of``; with ``live_clock``
+    a stored view instead compares against the clock each time it is read.
+    """
+    if live_clock:
+        days = cfg.stale_days if cfg is not None else 7
+        cutoff = f"current_timestamp() - make_dt_interval({int(days)})"
+    elif cfg is not None:
+        cutoff = spark_ts_literal(cfg.stale_cutoff)
+    else:
+        cutoff = None
+    return template.format(source=source, **({"stale_cutoff": cutoff} if cutoff else {}))
 
 
 def infra_health_view(infra_health: DataFrame) -> DataFrame:

@@ -244,10 +244,15 @@ VIEWS = {
 }
 
 
-def publish_views(store: TableStore, cfg: RunConfig) -> dict[str, int]:
-    """Create or replace the three silver views over the stored silver tables; rows per view."""
+def publish_views(store: TableStore, cfg: RunConfig, live_clock: bool = False) -> dict[str, int]:
+    """Create or replace the three silver views over the stored silver tables; rows per view.
+
+    Staleness is judged at the run's ``as_of``, or with ``live_clock`` at the
+    time each query reads the view.
+    """
     counts = {}
     for view, (template, table) in VIEWS.items():
-        store.publish_view("silver", view, V.view_sql(template, store.qualified("silver", table), cfg))
+        body = V.view_sql(template, store.qualified("silver", table), cfg, live_clock=live_clock)
+        store.publish_view("silver", view, body)
         counts[view] = store.read("silver", view).count()
     return counts

@@ -110,3 +110,20 @@ def test_published_views_read_stored_tables(spark, small_dir, store):
     gold = {r.catalog_name: r.stale_table_count for r in store.read("gold", "data_product_metrics").collect()}
     stale = {r.catalog_name: r.n for r in view.where("access_status = 'stale'").groupBy("catalog_name").count().withColumnRenamed("count", "n").collect()}
     assert {k: v for k, v in gold.items() if v} == stale
+
+
+def test_views_can_follow_the_clock(spark, small_dir, store):
+    cfg = RunConfig()
+    R.refresh_all(store, R.default_sources(FeedSource(spark, small_dir)), cfg)
+    R.publish_views(store, cfg, live_clock=True)
+    view = store.read("silver", "data_product_health_view")
+    # The clock is later than the pinned reporting instant, so no fewer tables are stale.
+    pinned = R.publish_views(store, cfg) and store.read("silver", "data_product_health_view")
+    assert view.count() == pinned.count()
+    spark.sql(
+        "CREATE OR REPLACE TEMPORARY VIEW clock_check AS "
+        f"SELECT * FROM {store.qualified('silver', 'table_accessibility')}"
+    )
+    live = R.V.view_sql(R.V.DATA_PRODUCT_HEALTH_VIEW, "clock_check", cfg, live_clock=True)
+    assert "current_timestamp()" in live
+    assert spark.sql(live).where("access_status = 'stale'").count() >= pinned.where("access_status = 'stale'").count()
