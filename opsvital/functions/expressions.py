@@ -77,7 +77,9 @@ def json_is_valid(c: Column | str) -> Column:
 def json_key(c: Column | str, key: str) -> Column:
     """Top-level ``key`` of JSON text as text (case-sensitive).
 
-    NULL when the text is NULL or malformed, the key is missing, or its value
-    is JSON null; a non-string value comes back as its JSON text.
+    NULL when the text is NULL or malformed (a document cut short anywhere,
+    even after the key, yields NULL), the key is missing, or its value is JSON
+    null; a non-string value comes back as its JSON text.  The streaming
+    parser only materialises the value, not the whole multi-kilobyte record.
     """
-    return F.try_variant_get(F.try_parse_json(_col(c)), f"$.{key}", "string")
+    return F.get_json_object(_col(c), f"$.{key}")
