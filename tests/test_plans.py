@@ -42,3 +42,24 @@ def test_job_view_aggregates_instead_of_windowing(spark, small_dir):
     plan = plan_of(R.job_health_view(spark, small_dir))
     assert "Window" not in plan
     assert "HashAggregate" in plan
+
+
+def test_category_partitions_are_pruned(spark, small_dir, scratch_dir):
+    """A diagnostic log landed partitioned by Category gives the same summary and prunes folders."""
+    import os
+
+    from opsvital.config import RunConfig
+    from opsvital.operators import bronze as B
+    from opsvital.operators import diagnostics as D
+    from opsvital.sources.feeds import FeedSource
+    from tests.frames import rows_of
+
+    landing = os.path.join(scratch_dir, "landing")
+    source = spark.read.parquet(os.path.join(small_dir, "diagnostics.parquet"))
+    source.write.partitionBy("Category").parquet(os.path.join(landing, "diagnostics.parquet"))
+    cfg = RunConfig()
+    partitioned = D.monitor_clusters(B.diagnostics_scan(FeedSource(spark, landing).read("diagnostics"), cfg))
+    flat = D.monitor_clusters(B.diagnostics_scan(source, cfg))
+    assert sorted(rows_of(partitioned.toPandas()), key=repr) == sorted(rows_of(flat.toPandas()), key=repr)
+    plan = plan_of(partitioned)
+    assert "PartitionFilters" in plan and "Clusters" in plan.split("PartitionFilters")[1].splitlines()[0]
