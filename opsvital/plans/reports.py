@@ -51,51 +51,61 @@ def store_for(spark: SparkSession, feed_dir: str) -> TableStore:
 
 
 def bronze_clusters(spark: SparkSession, feed_dir: str, as_of: AsOf = None) -> DataFrame:
+    """Cluster listing as the bronze clusters table (typed times, ingestion time)."""
     cfg, feeds = _setup(spark, feed_dir, as_of)
     return B.clusters(feeds.read("cluster_feed"), cfg)
 
 
 def bronze_job_runs(spark: SparkSession, feed_dir: str, as_of: AsOf = None) -> DataFrame:
+    """Job-run listing flattened into the bronze job_runs table, with run duration."""
     cfg, feeds = _setup(spark, feed_dir, as_of)
     return B.job_runs(feeds.read("run_feed"), cfg)
 
 
 def bronze_job_definitions(spark: SparkSession, feed_dir: str, as_of: AsOf = None) -> DataFrame:
+    """Job definitions flattened into the bronze pipelines table, schedule as JSON text."""
     cfg, feeds = _setup(spark, feed_dir, as_of)
     return B.job_definitions(feeds.read("job_feed"), cfg)
 
 
 def bronze_dlt_listing(spark: SparkSession, feed_dir: str, as_of: AsOf = None) -> DataFrame:
+    """Managed-pipeline listing as the bronze dlt_pipelines table, updates as JSON text."""
     cfg, feeds = _setup(spark, feed_dir, as_of)
     return B.dlt_pipelines(feeds.read("pipeline_feed"), cfg)
 
 
 def bronze_sql_warehouses(spark: SparkSession, feed_dir: str, as_of: AsOf = None) -> DataFrame:
+    """Warehouse listing as the bronze sql_warehouses table."""
     cfg, feeds = _setup(spark, feed_dir, as_of)
     return B.sql_warehouses(feeds.read("warehouse_feed"), cfg)
 
 
 def bronze_sql_query_history(spark: SparkSession, feed_dir: str, as_of: AsOf = None) -> DataFrame:
+    """Statements inside the lookback as the bronze sql_query_history table."""
     cfg, feeds = _setup(spark, feed_dir, as_of)
     return B.sql_query_history(feeds.read("query_log"), cfg)
 
 
 def bronze_job_history(spark: SparkSession, feed_dir: str, as_of: AsOf = None) -> DataFrame:
+    """System job-log runs inside the lookback as the bronze job_history table."""
     cfg, feeds = _setup(spark, feed_dir, as_of)
     return B.job_history(feeds.read("job_log"), cfg)
 
 
 def bronze_cluster_metadata(spark: SparkSession, feed_dir: str, as_of: AsOf = None) -> DataFrame:
+    """System cluster inventory, unfiltered, as the bronze cluster_metadata table."""
     cfg, feeds = _setup(spark, feed_dir, as_of)
     return B.cluster_metadata(feeds.read("cluster_inventory"), cfg)
 
 
 def bronze_table_metadata(spark: SparkSession, feed_dir: str, as_of: AsOf = None) -> DataFrame:
+    """Base tables of the table catalogue as the bronze table_metadata table."""
     cfg, feeds = _setup(spark, feed_dir, as_of)
     return B.table_metadata(feeds.read("table_inventory"), cfg)
 
 
 def diagnostics_scan(spark: SparkSession, feed_dir: str, as_of: AsOf = None) -> DataFrame:
+    """Diagnostic records inside the lookback, as exported."""
     cfg, feeds = _setup(spark, feed_dir, as_of)
     return B.diagnostics_scan(feeds.read("diagnostics"), cfg)
 
@@ -144,34 +154,42 @@ def _scan(spark: SparkSession, feed_dir: str, as_of: AsOf) -> DataFrame:
 
 
 def monitor_clusters(spark: SparkSession, feed_dir: str, as_of: AsOf = None) -> DataFrame:
+    """Cluster start attempts, successes, failures and last attempt per cluster and resource."""
     return D.monitor_clusters(_scan(spark, feed_dir, as_of))
 
 
 def monitor_storage(spark: SparkSession, feed_dir: str, as_of: AsOf = None) -> DataFrame:
+    """Storage connectivity checks, errors and last check per account and resource."""
     return D.monitor_storage(_scan(spark, feed_dir, as_of))
 
 
 def monitor_workspace(spark: SparkSession, feed_dir: str, as_of: AsOf = None) -> DataFrame:
+    """Workspace uptime checks, downtime events and last check per resource."""
     return D.monitor_workspace(_scan(spark, feed_dir, as_of))
 
 
 def storage_connectivity_rate(spark: SparkSession, feed_dir: str, as_of: AsOf = None) -> DataFrame:
+    """Storage checks, errors and error rate per account across resources."""
     return D.storage_connectivity_rate(D.monitor_storage(_scan(spark, feed_dir, as_of)))
 
 
 def workspace_availability(spark: SparkSession, feed_dir: str, as_of: AsOf = None) -> DataFrame:
+    """Share of workspace checks that were not downtime, per resource."""
     return D.workspace_availability(D.monitor_workspace(_scan(spark, feed_dir, as_of)))
 
 
 def hourly_cluster_startup(spark: SparkSession, feed_dir: str, as_of: AsOf = None) -> DataFrame:
+    """Cluster start attempts, successes and failures per UTC hour and resource."""
     return D.hourly_cluster_startup(_scan(spark, feed_dir, as_of))
 
 
 def diagnostics_status_pivot(spark: SparkSession, feed_dir: str, as_of: AsOf = None) -> DataFrame:
+    """Diagnostic records per UTC day and category, counted by status."""
     return D.status_pivot(_scan(spark, feed_dir, as_of))
 
 
 def approx_top_failing_clusters(spark: SparkSession, feed_dir: str, as_of: AsOf = None) -> DataFrame:
+    """The twenty clusters with the most failed start events."""
     return D.top_failing_clusters(_scan(spark, feed_dir, as_of))
 
 
@@ -189,42 +207,51 @@ def quarantine_diagnostics(spark: SparkSession, feed_dir: str, as_of: AsOf = Non
 
 
 def cluster_flags(spark: SparkSession, feed_dir: str, as_of: AsOf = None) -> DataFrame:
+    """Bronze clusters with 0/1 running and error flags."""
     return S.cluster_flags(bronze_clusters(spark, feed_dir, as_of))
 
 
 def cluster_age(spark: SparkSession, feed_dir: str, as_of: AsOf = None) -> DataFrame:
+    """Bronze clusters with their lifetime in hours."""
     return S.cluster_age(bronze_clusters(spark, feed_dir, as_of))
 
 
 def silver_infra_health(spark: SparkSession, feed_dir: str, as_of: AsOf = None) -> DataFrame:
+    """Clusters joined to their monitor counters per resource (silver infra_health)."""
     return S.infra_health(bronze_clusters(spark, feed_dir, as_of), monitor_clusters(spark, feed_dir, as_of))
 
 
 def silver_infra_health_per_cluster(spark: SparkSession, feed_dir: str, as_of: AsOf = None) -> DataFrame:
+    """Clusters joined to monitor counters summed per cluster."""
     return S.infra_health_per_cluster(
         bronze_clusters(spark, feed_dir, as_of), monitor_clusters(spark, feed_dir, as_of)
     )
 
 
 def job_runs_enriched(spark: SparkSession, feed_dir: str, as_of: AsOf = None) -> DataFrame:
+    """Bronze job runs with duration in minutes and a failure flag."""
     return S.job_runs_enriched(bronze_job_runs(spark, feed_dir, as_of))
 
 
 def silver_job_health(spark: SparkSession, feed_dir: str, as_of: AsOf = None) -> DataFrame:
+    """Enriched runs joined to job definitions (silver pipeline_health)."""
     return S.job_health(bronze_job_runs(spark, feed_dir, as_of), bronze_job_definitions(spark, feed_dir, as_of))
 
 
 def silver_dlt_health(spark: SparkSession, feed_dir: str, as_of: AsOf = None) -> DataFrame:
+    """Managed pipelines with an active flag (silver dlt_health)."""
     cfg = resolve_config(spark, as_of)
     return S.dlt_health(bronze_dlt_listing(spark, feed_dir, cfg.as_of), cfg)
 
 
 def silver_query_history(spark: SparkSession, feed_dir: str, as_of: AsOf = None) -> DataFrame:
+    """Statements with execution time and a slow flag (silver query_history)."""
     cfg = resolve_config(spark, as_of)
     return S.query_history(bronze_sql_query_history(spark, feed_dir, cfg.as_of), cfg)
 
 
 def silver_table_accessibility(spark: SparkSession, feed_dir: str, as_of: AsOf = None) -> DataFrame:
+    """Base tables with row count and last access (silver table_accessibility)."""
     return S.table_accessibility(bronze_table_metadata(spark, feed_dir, as_of))
 
 
@@ -232,40 +259,49 @@ def silver_table_accessibility(spark: SparkSession, feed_dir: str, as_of: AsOf =
 
 
 def infra_health_view(spark: SparkSession, feed_dir: str, as_of: AsOf = None) -> DataFrame:
+    """Per cluster row: monitor attempts, successes, success rate and age."""
     return V.infra_health_view(silver_infra_health(spark, feed_dir, as_of))
 
 
 def job_health_view(spark: SparkSession, feed_dir: str, as_of: AsOf = None) -> DataFrame:
+    """Per run row: the job's total runs, failed runs and mean duration."""
     return V.job_health_view(silver_job_health(spark, feed_dir, as_of))
 
 
 def data_product_health_view(spark: SparkSession, feed_dir: str, as_of: AsOf = None) -> DataFrame:
+    """Base tables labelled stale or active by last access."""
     cfg = resolve_config(spark, as_of)
     return V.data_product_health_view(silver_table_accessibility(spark, feed_dir, cfg.as_of), cfg)
 
 
 def gold_infra_metrics(spark: SparkSession, feed_dir: str, as_of: AsOf = None) -> DataFrame:
+    """One row: start success rate, start failures, mean cluster age, clusters in error."""
     return G.infra_metrics(silver_infra_health(spark, feed_dir, as_of))
 
 
 def gold_infra_metrics_per_cluster(spark: SparkSession, feed_dir: str, as_of: AsOf = None) -> DataFrame:
+    """The infrastructure summary over counters summed per cluster."""
     return G.infra_metrics(silver_infra_health_per_cluster(spark, feed_dir, as_of))
 
 
 def gold_job_metrics(spark: SparkSession, feed_dir: str, as_of: AsOf = None) -> DataFrame:
+    """Per job and name: runs, successes, failures and mean duration (gold pipeline_metrics)."""
     return G.job_metrics(silver_job_health(spark, feed_dir, as_of))
 
 
 def gold_dlt_metrics(spark: SparkSession, feed_dir: str, as_of: AsOf = None) -> DataFrame:
+    """Per managed pipeline: listed count and active count (gold dlt_metrics)."""
     return G.dlt_metrics(silver_dlt_health(spark, feed_dir, as_of))
 
 
 def gold_data_product_metrics(spark: SparkSession, feed_dir: str, as_of: AsOf = None) -> DataFrame:
+    """Per catalog: base tables and stale base tables (gold data_product_metrics)."""
     cfg = resolve_config(spark, as_of)
     return G.data_product_metrics(silver_table_accessibility(spark, feed_dir, cfg.as_of), cfg)
 
 
 def gold_query_performance_metrics(spark: SparkSession, feed_dir: str, as_of: AsOf = None) -> DataFrame:
+    """One row: mean execution time, slow statements, statements."""
     cfg = resolve_config(spark, as_of)
     return G.query_performance_metrics(silver_query_history(spark, feed_dir, cfg.as_of), cfg)
 
@@ -287,16 +323,19 @@ def refresh_bronze(spark: SparkSession, feed_dir: str, as_of: AsOf = None) -> Da
 
 
 def refresh_bronze_api(spark: SparkSession, feed_dir: str, as_of: AsOf = None) -> DataFrame:
+    """Refresh the five bronze tables of the platform listings; rows written per table."""
     _, _, results = _refresh(spark, feed_dir, as_of, ("api",))
     return results_frame(spark, results)
 
 
 def refresh_bronze_system(spark: SparkSession, feed_dir: str, as_of: AsOf = None) -> DataFrame:
+    """Refresh the four bronze tables of system history and inventories; rows written per table."""
     _, _, results = _refresh(spark, feed_dir, as_of, ("system",))
     return results_frame(spark, results)
 
 
 def refresh_bronze_diagnostics(spark: SparkSession, feed_dir: str, as_of: AsOf = None) -> DataFrame:
+    """Refresh the three bronze summaries of the diagnostic log; rows written per table."""
     _, _, results = _refresh(spark, feed_dir, as_of, ("diagnostics",))
     return results_frame(spark, results)
 
@@ -331,18 +370,22 @@ def _served(spark: SparkSession, feed_dir: str, as_of: AsOf, table: str) -> Data
 
 
 def dashboard_infra(spark: SparkSession, feed_dir: str, as_of: AsOf = None) -> DataFrame:
+    """Infrastructure tab: the stored gold infra_metrics row."""
     return _served(spark, feed_dir, as_of, "infra_metrics")
 
 
 def dashboard_jobs(spark: SparkSession, feed_dir: str, as_of: AsOf = None) -> DataFrame:
+    """Job tab: stored per-job metrics, most failures first."""
     return V.dashboard_jobs(_served(spark, feed_dir, as_of, "pipeline_metrics"))
 
 
 def dashboard_data_product(spark: SparkSession, feed_dir: str, as_of: AsOf = None) -> DataFrame:
+    """Data product tab: stored table and stale-table counts per catalog."""
     return V.dashboard_data_product(_served(spark, feed_dir, as_of, "data_product_metrics"))
 
 
 def dashboard_query_performance(spark: SparkSession, feed_dir: str, as_of: AsOf = None) -> DataFrame:
+    """Query performance tab: the stored one-row statement summary."""
     return V.dashboard_query_performance(_served(spark, feed_dir, as_of, "query_performance_metrics"))
 
 
@@ -358,6 +401,7 @@ def publish_views(spark: SparkSession, feed_dir: str, as_of: AsOf = None) -> Dat
 
 
 def feed_quality_report(spark: SparkSession, feed_dir: str, as_of: AsOf = None) -> DataFrame:
+    """Rule violations per raw feed and rule, zero counts included."""
     _, feeds = _setup(spark, feed_dir, as_of)
     return Q.feed_quality_report(
         feeds.read("cluster_feed"),
@@ -369,46 +413,56 @@ def feed_quality_report(spark: SparkSession, feed_dir: str, as_of: AsOf = None)
 
 
 def dedupe_job_runs(spark: SparkSession, feed_dir: str, as_of: AsOf = None) -> DataFrame:
+    """Each run's latest known listing state."""
     return RU.latest_run_state(bronze_job_runs(spark, feed_dir, as_of))
 
 
 def run_source_reconciliation(spark: SparkSession, feed_dir: str, as_of: AsOf = None) -> DataFrame:
+    """Per run id: rows in the run listing and in the job log, and where it appears."""
     _, feeds = _setup(spark, feed_dir, as_of)
     return RU.run_reconciliation(feeds.read("run_feed"), feeds.read("job_log"))
 
 
 def cluster_source_reconciliation(spark: SparkSession, feed_dir: str, as_of: AsOf = None) -> DataFrame:
+    """Per cluster id: rows in the cluster listing and in the inventory, and where it appears."""
     _, feeds = _setup(spark, feed_dir, as_of)
     return CL.cluster_reconciliation(feeds.read("cluster_feed"), feeds.read("cluster_inventory"))
 
 
 def orphan_job_runs(spark: SparkSession, feed_dir: str, as_of: AsOf = None) -> DataFrame:
+    """Runs of job ids missing from the job definitions, per job id."""
     _, feeds = _setup(spark, feed_dir, as_of)
     return RU.orphan_runs(bronze_job_runs(spark, feed_dir, as_of), feeds.read("job_feed"))
 
 
 def daily_job_run_summary(spark: SparkSession, feed_dir: str, as_of: AsOf = None) -> DataFrame:
+    """Per job and UTC day: runs, successes, failures and mean duration."""
     return RU.daily_run_summary(job_runs_enriched(spark, feed_dir, as_of))
 
 
 def job_failure_streaks(spark: SparkSession, feed_dir: str, as_of: AsOf = None) -> DataFrame:
+    """Per job: longest and current streak of consecutive failed runs."""
     return RU.failure_streaks(bronze_job_runs(spark, feed_dir, as_of))
 
 
 def job_recovery_time(spark: SparkSession, feed_dir: str, as_of: AsOf = None) -> DataFrame:
+    """Per job: failures followed by a success, and the mean and longest wait."""
     return RU.recovery_times(bronze_job_runs(spark, feed_dir, as_of))
 
 
 def job_concurrency_peak(spark: SparkSession, feed_dir: str, as_of: AsOf = None) -> DataFrame:
+    """Per job: the most runs running at once and when that first happened."""
     cfg = resolve_config(spark, as_of)
     return RU.concurrency_peak(bronze_job_runs(spark, feed_dir, cfg.as_of), cfg)
 
 
 def duration_outlier_runs(spark: SparkSession, feed_dir: str, as_of: AsOf = None) -> DataFrame:
+    """Runs more than three standard deviations slower than their job's mean."""
     return RU.duration_outliers(bronze_job_runs(spark, feed_dir, as_of))
 
 
 def job_definition_latest(spark: SparkSession, feed_dir: str, as_of: AsOf = None) -> DataFrame:
+    """One row per job id with listings, setting variants and a conflict flag."""
     return RU.latest_definitions(bronze_job_definitions(spark, feed_dir, as_of))
 
 
@@ -419,10 +473,12 @@ def cluster_config_drift(spark: SparkSession, feed_dir: str, as_of: AsOf = None)
 
 
 def cluster_runtime_summary(spark: SparkSession, feed_dir: str, as_of: AsOf = None) -> DataFrame:
+    """Per runtime version: clusters, running, in error and mean age."""
     return CL.runtime_summary(bronze_clusters(spark, feed_dir, as_of))
 
 
 def slow_queries_by_warehouse(spark: SparkSession, feed_dir: str, as_of: AsOf = None) -> DataFrame:
+    """Per warehouse: statements, slow statements, mean and longest time, and its name."""
     cfg, feeds = _setup(spark, feed_dir, as_of)
     return ST.slow_queries_by_warehouse(
         silver_query_history(spark, feed_dir, cfg.as_of), feeds.read("warehouse_feed"), cfg
@@ -430,38 +486,46 @@ def slow_queries_by_warehouse(spark: SparkSession, feed_dir: str, as_of: AsOf =
 
 
 def top_slow_query_users(spark: SparkSession, feed_dir: str, as_of: AsOf = None) -> DataFrame:
+    """The ten users with the most slow statements."""
     cfg = resolve_config(spark, as_of)
     return ST.top_slow_users(silver_query_history(spark, feed_dir, cfg.as_of), cfg)
 
 
 def query_errors_by_statement_type(spark: SparkSession, feed_dir: str, as_of: AsOf = None) -> DataFrame:
+    """Per statement type: statements, failed statements and failure share."""
     return ST.errors_by_statement_type(silver_query_history(spark, feed_dir, as_of))
 
 
 def user_query_sessions(spark: SparkSession, feed_dir: str, as_of: AsOf = None) -> DataFrame:
+    """Sessions per user, split by more than thirty idle minutes."""
     _, feeds = _setup(spark, feed_dir, as_of)
     return ST.user_sessions(feeds.read("query_log"))
 
 
 def warehouse_hourly_load(spark: SparkSession, feed_dir: str, as_of: AsOf = None) -> DataFrame:
+    """Per warehouse and UTC hour: statements, summed duration, slow statements."""
     cfg = resolve_config(spark, as_of)
     return ST.warehouse_hourly_load(bronze_sql_query_history(spark, feed_dir, cfg.as_of), cfg)
 
 
 def approx_query_latency_percentiles(spark: SparkSession, feed_dir: str, as_of: AsOf = None) -> DataFrame:
+    """Per warehouse: approximate p50, p90 and p99 execution time."""
     return ST.latency_percentiles(silver_query_history(spark, feed_dir, as_of))
 
 
 def approx_distinct_users_per_warehouse(spark: SparkSession, feed_dir: str, as_of: AsOf = None) -> DataFrame:
+    """Per warehouse and UTC day: statements and approximate distinct users."""
     return ST.distinct_users_per_warehouse(bronze_sql_query_history(spark, feed_dir, as_of))
 
 
 def stale_tables_by_schema(spark: SparkSession, feed_dir: str, as_of: AsOf = None) -> DataFrame:
+    """Per catalog and schema: base tables, stale ones and bytes held by stale ones."""
     cfg = resolve_config(spark, as_of)
     return TB.stale_by_schema(bronze_table_metadata(spark, feed_dir, cfg.as_of), cfg)
 
 
 def largest_stale_tables(spark: SparkSession, feed_dir: str, as_of: AsOf = None) -> DataFrame:
+    """The hundred largest stale base tables with whole days idle."""
     cfg = resolve_config(spark, as_of)
     return TB.largest_stale(bronze_table_metadata(spark, feed_dir, cfg.as_of), cfg)
 
@@ -492,17 +556,20 @@ def stream_monitor_clusters(spark: SparkSession, feed_dir: str, as_of: AsOf = No
 
 
 def stream_hourly_cluster_startup(spark: SparkSession, feed_dir: str, as_of: AsOf = None) -> DataFrame:
+    """Process the landed diagnostic records as a stream; return the hourly start counts."""
     stream = SJ.read_feed_stream(spark, feed_dir, "diagnostics")
     return _run_stream(spark, feed_dir, "hourly_cluster_startup", SJ.hourly_cluster_startup_stream(stream))
 
 
 def stream_query_performance(spark: SparkSession, feed_dir: str, as_of: AsOf = None) -> DataFrame:
+    """Process the landed statements as a stream; return the running one-row summary."""
     cfg = resolve_config(spark, as_of)
     stream = SJ.read_feed_stream(spark, feed_dir, "query_log")
     return _run_stream(spark, feed_dir, "query_performance", SJ.query_performance_stream(stream, cfg))
 
 
 def stream_job_metrics(spark: SparkSession, feed_dir: str, as_of: AsOf = None) -> DataFrame:
+    """Process the landed run listing as a stream; return the per-job metrics."""
     cfg, feeds = _setup(spark, feed_dir, as_of)
     stream = SJ.read_feed_stream(spark, feed_dir, "run_feed")
     result = SJ.job_metrics_stream(stream, feeds.read("job_feed"), cfg)
