@@ -127,3 +127,12 @@ def test_views_can_follow_the_clock(spark, small_dir, store):
     live = R.V.view_sql(R.V.DATA_PRODUCT_HEALTH_VIEW, "clock_check", cfg, live_clock=True)
     assert "current_timestamp()" in live
     assert spark.sql(live).where("access_status = 'stale'").count() >= pinned.where("access_status = 'stale'").count()
+
+
+def test_command_line_lists_and_runs_reports(spark, small_dir, scratch_dir, capsys):
+    from opsvital.__main__ import main, report_names
+
+    assert "gold_job_metrics" in report_names() and "store_for" not in report_names()
+    out = os.path.join(scratch_dir, "jobs.parquet")
+    assert main(["report", "gold_job_metrics", "--feeds", small_dir, "--out", out]) == 0
+    assert spark.read.parquet(out).count() == REP.gold_job_metrics(spark, small_dir).count()
