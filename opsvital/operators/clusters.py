@@ -38,6 +38,30 @@ def cluster_reconciliation(cluster_feed: DataFrame, cluster_inventory: DataFrame
 
 
 
+def autotermination_audit(clusters: DataFrame, idle_limit_minutes: int = 120) -> DataFrame:
+    """Per creator: running clusters that never stop when idle, or only after a long idle time.
+
+    A running cluster with auto-termination 0 or unset never stops by itself;
+    one whose limit exceeds ``idle_limit_minutes`` may idle long before it
+    does.  Clusters listed twice count once.
+    """
+    limit = F.col("autotermination_minutes")
+    never = limit.isNull() | (limit == 0)
+    running = clusters.where(F.col("state") == "RUNNING").select(
+        "cluster_id", "creator_user_name", "autotermination_minutes"
+    ).distinct()
+    return (
+        running.groupBy("creator_user_name")
+        .agg(
+            F.count_distinct("cluster_id").alias("running_clusters"),
+            F.count_distinct(F.when(never, F.col("cluster_id"))).alias("never_terminating"),
+            F.count_distinct(F.when(limit > idle_limit_minutes, F.col("cluster_id"))).alias("long_idle_limit"),
+            F.max("autotermination_minutes").alias("max_autotermination_minutes"),
+        )
+        .where((F.col("never_terminating") > 0) | (F.col("long_idle_limit") > 0))
+    )
+
+
 # Configuration fields held by both the cluster listing and the system inventory.
 CONFIG_FIELDS = (
     "cluster_name",
@@ -142,3 +166,13 @@ SELECT d.cluster_id,
        d.drifted_fields, CAST(d.n AS INTEGER) AS drift_count
 FROM d WHERE d.n > 0
 """
+
+CLUSTER_AUTOTERMINATION_AUDIT_SQL = """
+WITH r AS (SELECT DISTINCT cluster_id, creator_user_name, autotermination_minutes FROM cluster_feed WHERE state = 'RUNNING')
+SELECT creator_user_name, count(DISTINCT cluster_id) AS running_clusters,
+       count(DISTINCT CASE WHEN autotermination_minutes IS NULL OR autotermination_minutes = 0 THEN cluster_id END) AS never_terminating,
+       count(DISTINCT CASE WHEN autotermination_minutes > 120 THEN cluster_id END) AS long_idle_limit,
+       max(autotermination_minutes) AS max_autotermination_minutes
+FROM r GROUP BY creator_user_name
+HAVING never_terminating > 0 OR long_idle_limit > 0
+"""

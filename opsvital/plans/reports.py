@@ -472,6 +472,17 @@ def cluster_config_drift(spark: SparkSession, feed_dir: str, as_of: AsOf = None)
     return CL.config_drift(feeds.read("cluster_feed"), feeds.read("cluster_inventory"))
 
 
+def cluster_autotermination_audit(spark: SparkSession, feed_dir: str, as_of: AsOf = None) -> DataFrame:
+    """Per creator: running clusters without auto-termination or with an idle limit over two hours."""
+    return CL.autotermination_audit(bronze_clusters(spark, feed_dir, as_of))
+
+
+def run_state_crosswalk(spark: SparkSession, feed_dir: str, as_of: AsOf = None) -> DataFrame:
+    """Runs in both the listing and the job log, per pair of listing state and log state."""
+    _, feeds = _setup(spark, feed_dir, as_of)
+    return RU.state_crosswalk(feeds.read("run_feed"), feeds.read("job_log"))
+
+
 def cluster_runtime_summary(spark: SparkSession, feed_dir: str, as_of: AsOf = None) -> DataFrame:
     """Per runtime version: clusters, running, in error and mean age."""
     return CL.runtime_summary(bronze_clusters(spark, feed_dir, as_of))
