@@ -513,6 +513,14 @@ def user_query_sessions(spark: SparkSession, feed_dir: str, as_of: AsOf = None)
     return ST.user_sessions(feeds.read("query_log"))
 
 
+def warehouse_concurrency_peak(spark: SparkSession, feed_dir: str, as_of: AsOf = None) -> DataFrame:
+    """Per warehouse and UTC day: peak running statements, when, and the warehouse's cluster limit."""
+    cfg, feeds = _setup(spark, feed_dir, as_of)
+    return ST.warehouse_concurrency_peak(
+        bronze_sql_query_history(spark, feed_dir, cfg.as_of), feeds.read("warehouse_feed")
+    )
+
+
 def warehouse_hourly_load(spark: SparkSession, feed_dir: str, as_of: AsOf = None) -> DataFrame:
     """Per warehouse and UTC hour: statements, summed duration, slow statements."""
     cfg = resolve_config(spark, as_of)

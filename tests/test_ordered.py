@@ -76,6 +76,7 @@ ORDERED_REPORTS = [
     (R.job_recovery_time, RU.JOB_RECOVERY_TIME_SQL),
     (R.job_concurrency_peak, RU.JOB_CONCURRENCY_PEAK_SQL),
     (R.user_query_sessions, ST.USER_QUERY_SESSIONS_SQL),
+    (R.warehouse_concurrency_peak, ST.WAREHOUSE_CONCURRENCY_PEAK_SQL),
 ]
 
 
