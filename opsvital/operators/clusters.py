@@ -87,7 +87,8 @@ def config_drift(cluster_feed: DataFrame, cluster_inventory: DataFrame) -> DataF
     counted as a value, repeated rows included) are not the values the
     inventory holds.  Everything is aggregated per (cluster, field, value), so
     no cluster's rows are gathered anywhere; the only list built is the
-    sorted names of the drifted fields (at most one per configuration field).
+    sorted names of the drifted fields (at most one per configuration field),
+    returned comma-separated.
     """
     values = _field_values(cluster_feed, "listing").unionByName(_field_values(cluster_inventory, "inventory"))
     per_value = values.groupBy("cluster_id", "field", "value").agg(
@@ -121,7 +122,7 @@ def config_drift(cluster_feed: DataFrame, cluster_inventory: DataFrame) -> DataF
         "cluster_id",
         "listing_rows",
         "inventory_rows",
-        "drifted_fields",
+        F.array_join("drifted_fields", ",").alias("drifted_fields"),
         F.size("drifted_fields").alias("drift_count"),
     )
 
@@ -163,7 +164,7 @@ d AS (SELECT pf.cluster_id, list_sort(list(field) FILTER (WHERE NOT agrees)) AS
 SELECT d.cluster_id,
        (SELECT count(*) FROM cluster_feed c WHERE c.cluster_id = d.cluster_id) AS listing_rows,
        (SELECT count(*) FROM cluster_inventory c WHERE c.cluster_id = d.cluster_id) AS inventory_rows,
-       d.drifted_fields, CAST(d.n AS INTEGER) AS drift_count
+       array_to_string(d.drifted_fields, ',') AS drifted_fields, CAST(d.n AS INTEGER) AS drift_count
 FROM d WHERE d.n > 0
 """
 

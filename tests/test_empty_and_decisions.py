@@ -40,6 +40,10 @@ def test_every_report_accepts_empty_feeds(spark, empty_landing, report):
         assert len(rows) == 1 and all(v is None for v in rows[0])
     elif name in ("gold_query_performance_metrics", "dashboard_query_performance", "stream_query_performance"):
         assert len(rows) == 1 and rows[0].query_count == 0
+    elif name == "refresh_gold":
+        written = {r.table_name: r.rows_written for r in rows}
+        assert written["infra_metrics"] == 1 and written["query_performance_metrics"] == 1
+        assert written["pipeline_metrics"] == 0
     elif name.startswith("refresh_") or name in ("sink_skip_empty", "publish_views", "feed_quality_report"):
         assert len(rows) > 0
     elif name == "warehouse_load_forecast":
