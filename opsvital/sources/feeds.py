@@ -41,10 +41,18 @@ class FeedSource:
         return [f"{self.root}/{name}{suffix}" for suffix in _SUFFIXES[self.fmt]]
 
     def _scan(self, path: str, schema: StructType) -> DataFrame:
+        """Scan with the declared schema and keep exactly its columns.
+
+        Folder partitions outside the schema (``batch=``, ``day=`` landing
+        folders) are not carried into the tables; partitions named like a
+        declared column (``Category=``) are used for pruning.
+        """
         reader = self.spark.read.schema(schema)
         if self.fmt == "json":
-            return reader.option("mode", "FAILFAST").json(path)
-        return reader.parquet(path)
+            df = reader.option("mode", "FAILFAST").json(path)
+        else:
+            df = reader.parquet(path)
+        return df.select(*schema.fieldNames())
 
     def read(self, name: str) -> DataFrame:
         """Lazily scan feed ``name``; raises FeedMissing when it is not landed."""

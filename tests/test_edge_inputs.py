@@ -95,3 +95,18 @@ def test_union_of_batches_with_different_columns(spark):
     b = spark.createDataFrame([("y", 2), ("z", 3)], "b string, k long")
     rows = sorted((r.k, r.a, r.b) for r in union_batches([a, b, a]).collect())
     assert rows == [(1, "x", None), (1, "x", None), (2, None, "y"), (3, None, "z")]
+
+
+def test_landed_batches_with_different_columns_read_as_one_feed(spark, small_dir, scratch_dir):
+    """Batches landed with different column subsets read through the declared schema, missing columns NULL."""
+    log = spark.read.parquet(os.path.join(small_dir, "diagnostics.parquet"))
+    target = os.path.join(scratch_dir, "diagnostics.parquet")
+    clusters = log.where("Category = 'Clusters'")
+    clusters.select("TimeGenerated", "Category", "Status_s", "properties_s").write.parquet(os.path.join(target, "batch=1"))
+    rest = log.where("Category IS NULL OR Category <> 'Clusters'")
+    rest.select("_ResourceId", "Status_s", "Category", "TimeGenerated").write.parquet(os.path.join(target, "batch=2"))
+    landed = FeedSource(spark, scratch_dir).read("diagnostics")
+    assert landed.columns == ["TimeGenerated", "Category", "Status_s", "_ResourceId", "properties_s"]
+    assert landed.count() == log.count()
+    assert landed.where("Category = 'Clusters' AND _ResourceId IS NOT NULL").count() == 0
+    assert landed.where("(Category IS NULL OR Category <> 'Clusters') AND properties_s IS NOT NULL").count() == 0
