@@ -37,10 +37,12 @@ def read_feed_stream(spark: SparkSession, feed_root: str, name: str, max_files_p
     The path is given as a one-alternative glob so that it may be a single
     landed file or a folder that receives new part files.
     """
-    reader = spark.readStream.schema(FEED_SCHEMAS[name])
+    schema = FEED_SCHEMAS[name]
+    reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
-    return reader.parquet(f"{feed_root.rstrip('/')}/{{{name}.parquet}}")
+    stream = reader.parquet(f"{feed_root.rstrip('/')}/{{{name}.parquet}}")
+    return stream.select(*schema.fieldNames())
 
 
 @dataclass(frozen=True)
