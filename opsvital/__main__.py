@@ -38,6 +38,9 @@ def main(argv: list[str] | None = None) -> int:
     run.add_argument("--namespace", default="opsvital")
     run.add_argument("--format", default="parquet", choices=["parquet", "json"])
     run.add_argument("--views", action="store_true", help="also publish the silver views")
+    run.add_argument(
+        "--resume", action="store_true", help="skip tables an interrupted run with the same --as-of already wrote"
+    )
     one = sub.add_parser("report", help="run one report")
     one.add_argument("name", choices=report_names())
     one.add_argument("--feeds", required=True)
@@ -56,7 +59,8 @@ def main(argv: list[str] | None = None) -> int:
     if args.command == "refresh":
         cfg = resolve_config(spark, args.as_of)
         store = TableStore(spark, namespace=args.namespace)
-        results = refresh.refresh_all(store, refresh.default_sources(FeedSource(spark, args.feeds, args.format)), cfg)
+        sources = refresh.default_sources(FeedSource(spark, args.feeds, args.format))
+        results = refresh.refresh_all(store, sources, cfg, resume=args.resume)
         if args.views:
             refresh.publish_views(store, cfg)
         results_frame(spark, results, with_layer=True).show(100, truncate=False)

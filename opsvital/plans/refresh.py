@@ -10,6 +10,7 @@ by simply running it again.
 
 from __future__ import annotations
 
+import threading
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
 from typing import Union
@@ -23,7 +24,7 @@ from opsvital.operators import gold as G
 from opsvital.operators import silver as S
 from opsvital.operators import views as V
 from opsvital.sources.feeds import FeedSource, empty_feed
-from opsvital.sources.store import TableStore, WriteResult
+from opsvital.sources.store import RunLedger, TableStore, WriteResult
 
 # A bronze source: given the run settings, the bronze tables it provides.
 BronzeSource = Callable[[RunConfig], dict[str, DataFrame]]
@@ -117,17 +118,69 @@ def _resolve_all(frames: dict[str, DataFrame]) -> None:
 
 
 def _write_all(
-    store: TableStore, layer: str, frames: dict[str, DataFrame], skip_empty: bool, parallel: int
+    store: TableStore,
+    layer: str,
+    frames: dict[str, DataFrame],
+    skip_empty: bool,
+    parallel: int,
+    resume: "Resume | None" = None,
 ) -> list[WriteResult]:
     _resolve_all(frames)
     store.ensure_layers([layer])
+
+    def write(name: str, df: DataFrame) -> WriteResult:
+        if resume is not None and resume.can_reuse(layer, name):
+            return resume.reused(layer, name)
+        result = store.write(layer, name, df, skip_empty=skip_empty)
+        if resume is not None:
+            resume.done(result)
+        return result
+
     if parallel <= 1 or len(frames) <= 1:
-        return [store.write(layer, name, df, skip_empty=skip_empty) for name, df in frames.items()]
+        return [write(name, df) for name, df in frames.items()]
     with ThreadPoolExecutor(max_workers=min(parallel, len(frames))) as pool:
-        futures = {name: pool.submit(store.write, layer, name, df, skip_empty) for name, df in frames.items()}
+        futures = {name: pool.submit(write, name, df) for name, df in frames.items()}
         return [futures[name].result() for name in frames]
 
 
+class Resume:
+    """Resumption state of one refresh: what an earlier run with the same as_of finished.
+
+    A table is reused only if the ledger has it, it is still stored, and none
+    of the tables it is built from was rewritten in this run.
+    """
+
+    def __init__(self, store: TableStore, cfg: RunConfig):
+        self.store = store
+        self.cfg = cfg
+        self.ledger = RunLedger(store)
+        self.previous = self.ledger.finished(cfg.as_of)
+        self.rewritten: set[tuple[str, str]] = set()
+        self._lock = threading.Lock()
+
+    def _inputs(self, layer: str, table: str) -> set[tuple[str, str]]:
+        if layer == "silver":
+            return {("bronze", t) for t in SILVER_INPUTS.get(table, ())}
+        if layer == "gold":
+            return {("silver", t) for t in GOLD_INPUTS.get(table, ())}
+        return set()
+
+    def can_reuse(self, layer: str, table: str) -> bool:
+        with self._lock:
+            stale_inputs = self._inputs(layer, table) & self.rewritten
+        return (layer, table) in self.previous and not stale_inputs and self.store.exists(layer, table)
+
+    def reused(self, layer: str, table: str) -> WriteResult:
+        return WriteResult(layer, table, self.previous[(layer, table)], reused=True)
+
+    def done(self, result: WriteResult) -> None:
+        if result.skipped:
+            return
+        with self._lock:
+            self.rewritten.add((result.layer, result.table_name))
+        self.ledger.record(self.cfg.as_of, result)
+
+
 def _select(frames: dict[str, DataFrame], tables: Iterable[str] | None) -> dict[str, DataFrame]:
     if tables is None:
         return frames
@@ -142,12 +195,13 @@ def refresh_bronze(
     skip_empty: bool = False,
     tables: Iterable[str] | None = None,
     parallel: int = DEFAULT_PARALLEL_WRITES,
+    resume: Resume | None = None,
 ) -> list[WriteResult]:
     """Write the bronze tables of every source (or only ``tables``); other bronze tables are untouched."""
     frames: dict[str, DataFrame] = {}
     for source in sources:
         frames.update(source(cfg))
-    return _write_all(store, "bronze", _select(frames, tables), skip_empty, parallel)
+    return _write_all(store, "bronze", _select(frames, tables), skip_empty, parallel, resume)
 
 
 def _silver_builders(store: TableStore, cfg: RunConfig) -> dict[str, Callable[[], DataFrame]]:
@@ -180,10 +234,14 @@ def silver_frames(store: TableStore, cfg: RunConfig, tables: Iterable[str] | Non
 
 
 def refresh_silver(
-    store: TableStore, cfg: RunConfig, tables: Iterable[str] | None = None, parallel: int = DEFAULT_PARALLEL_WRITES
+    store: TableStore,
+    cfg: RunConfig,
+    tables: Iterable[str] | None = None,
+    parallel: int = DEFAULT_PARALLEL_WRITES,
+    resume: Resume | None = None,
 ) -> list[WriteResult]:
     """Rebuild the silver tables from stored bronze tables."""
-    return _write_all(store, "silver", silver_frames(store, cfg, tables), False, parallel)
+    return _write_all(store, "silver", silver_frames(store, cfg, tables), False, parallel, resume)
 
 
 def gold_frames(store: TableStore, cfg: RunConfig, tables: Iterable[str] | None = None) -> dict[str, DataFrame]:
@@ -204,10 +262,14 @@ def gold_frames(store: TableStore, cfg: RunConfig, tables: Iterable[str] | None
 
 
 def refresh_gold(
-    store: TableStore, cfg: RunConfig, tables: Iterable[str] | None = None, parallel: int = DEFAULT_PARALLEL_WRITES
+    store: TableStore,
+    cfg: RunConfig,
+    tables: Iterable[str] | None = None,
+    parallel: int = DEFAULT_PARALLEL_WRITES,
+    resume: Resume | None = None,
 ) -> list[WriteResult]:
     """Rebuild the gold metric tables from stored silver tables."""
-    return _write_all(store, "gold", gold_frames(store, cfg, tables), False, parallel)
+    return _write_all(store, "gold", gold_frames(store, cfg, tables), False, parallel, resume)
 
 
 def refresh_all(
@@ -216,24 +278,30 @@ def refresh_all(
     cfg: RunConfig,
     gold_tables: Iterable[str] | None = None,
     parallel: int = DEFAULT_PARALLEL_WRITES,
+    resume: bool = False,
 ) -> list[WriteResult]:
     """Bronze, silver and gold in order with one ``as_of``.
 
     With ``gold_tables`` only those gold tables and the silver and bronze
-    tables they are built from are refreshed.
+    tables they are built from are refreshed.  Rerunning after a stop
+    rewrites every table and reproduces an uninterrupted run.  With
+    ``resume`` the run also keeps a ledger and skips tables that an earlier,
+    interrupted run with the same ``as_of`` already finished (and whose
+    inputs were not rewritten since); use it only when the landed feeds have
+    not changed in between.
     """
     store.ensure_layers()
     sources = list(sources)
+    state = Resume(store, cfg) if resume else None
     if gold_tables is None:
-        results = refresh_bronze(store, sources, cfg, parallel=parallel)
-        results += refresh_silver(store, cfg, parallel=parallel)
-        return results + refresh_gold(store, cfg, parallel=parallel)
-    gold = list(gold_tables)
-    silver = sorted({t for g in gold for t in GOLD_INPUTS[g]})
-    bronze = sorted({t for s in silver for t in SILVER_INPUTS[s]})
-    results = refresh_bronze(store, sources, cfg, tables=bronze, parallel=parallel)
-    results += refresh_silver(store, cfg, tables=silver, parallel=parallel)
-    return results + refresh_gold(store, cfg, tables=gold, parallel=parallel)
+        gold, silver, bronze = None, None, None
+    else:
+        gold = list(gold_tables)
+        silver = sorted({t for g in gold for t in GOLD_INPUTS[g]})
+        bronze = sorted({t for s in silver for t in SILVER_INPUTS[s]})
+    results = refresh_bronze(store, sources, cfg, tables=bronze, parallel=parallel, resume=state)
+    results += refresh_silver(store, cfg, tables=silver, parallel=parallel, resume=state)
+    return results + refresh_gold(store, cfg, tables=gold, parallel=parallel, resume=state)
 
 
 # Published views: name -> (template, silver source table).

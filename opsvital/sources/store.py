@@ -20,12 +20,13 @@ LAYERS = ("bronze", "silver", "gold")
 
 @dataclass(frozen=True)
 class WriteResult:
-    """Outcome of one table write."""
+    """Outcome of one table write (``reused``: kept from an earlier, interrupted run)."""
 
     layer: str
     table_name: str
     rows_written: int | None
     skipped: bool = False
+    reused: bool = False
 
 
 class TableStore:
@@ -131,3 +132,41 @@ def results_frame(spark: SparkSession, results: list[WriteResult], with_layer: b
     return spark.createDataFrame(
         [(r.table_name, r.rows_written) for r in written], "table_name string, rows_written bigint"
     )
+
+
+class RunLedger:
+    """Which tables a refresh has finished, per reporting instant.
+
+    One small Parquet folder per ``as_of`` under the store root records each
+    table as soon as it is written.  A resumed refresh reads back the entries
+    of its own ``as_of`` (at most one per table) and skips what is already
+    done, so a stop late in a long refresh does not redo its early layers.
+    """
+
+    SCHEMA = "run long, layer string, table_name string, rows_written long"
+
+    def __init__(self, store: TableStore):
+        self.store = store
+        self.path = f"{store.root}/{store.namespace}_runs"
+        # Appends to one folder share the committer's staging area, so
+        # concurrent table writers record their entries one at a time.
+        self._lock = threading.Lock()
+
+    @staticmethod
+    def _run_key(as_of) -> int:
+        return int(as_of.timestamp())
+
+    def record(self, as_of, result: WriteResult) -> None:
+        spark = self.store.spark
+        row = [(self._run_key(as_of), result.layer, result.table_name, result.rows_written)]
+        with self._lock:
+            spark.createDataFrame(row, self.SCHEMA).write.mode("append").partitionBy("run").parquet(self.path)
+
+    def finished(self, as_of) -> dict[tuple[str, str], int | None]:
+        spark = self.store.spark
+        try:
+            entries = spark.read.schema(self.SCHEMA).parquet(self.path)
+        except AnalysisException:
+            return {}
+        mine = entries.where(entries["run"] == self._run_key(as_of)).select("layer", "table_name", "rows_written")
+        return {(r.layer, r.table_name): r.rows_written for r in mine.collect()}

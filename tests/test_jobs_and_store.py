@@ -136,3 +136,39 @@ def test_command_line_lists_and_runs_reports(spark, small_dir, scratch_dir, caps
     out = os.path.join(scratch_dir, "jobs.parquet")
     assert main(["report", "gold_job_metrics", "--feeds", small_dir, "--out", out]) == 0
     assert spark.read.parquet(out).count() == REP.gold_job_metrics(spark, small_dir).count()
+
+
+def test_resume_skips_what_an_interrupted_run_finished(spark, small_dir, store):
+    cfg = RunConfig()
+    sources = R.default_sources(FeedSource(spark, small_dir))
+    # An earlier run with the same as_of got through silver, then stopped.
+    state = R.Resume(store, cfg)
+    R.refresh_bronze(store, sources, cfg, resume=state)
+    R.refresh_silver(store, cfg, resume=state)
+    results = R.refresh_all(store, sources, cfg, resume=True)
+    reused = {(r.layer, r.table_name) for r in results if r.reused}
+    assert {layer for layer, _ in reused} == {"bronze", "silver"} and len(reused) == 17
+    assert all(not r.reused for r in results if r.layer == "gold")
+    resumed = {t: _rows(store.read("gold", t)) for t in R.gold_frames(store, cfg)}
+    R.refresh_all(store, sources, cfg)
+    assert resumed == {t: _rows(store.read("gold", t)) for t in R.gold_frames(store, cfg)}
+
+
+def test_resume_rewrites_dependants_of_a_rewritten_table(spark, small_dir, store):
+    cfg = RunConfig()
+    sources = R.default_sources(FeedSource(spark, small_dir))
+    state = R.Resume(store, cfg)
+    R.refresh_bronze(store, sources, cfg, resume=state, tables=["job_runs", "pipelines", "dlt_pipelines"])
+    R.refresh_silver(store, cfg, resume=state, tables=["dlt_health"])
+    # The stop lost bronze clusters etc.; pipeline_health was never written.
+    results = {(r.layer, r.table_name): r for r in R.refresh_all(store, sources, cfg, resume=True)}
+    assert results[("bronze", "job_runs")].reused and results[("silver", "dlt_health")].reused
+    assert not results[("bronze", "clusters")].reused
+    assert not results[("silver", "infra_health")].reused and not results[("silver", "pipeline_health")].reused
+
+
+def test_resume_ignores_other_reporting_instants(spark, small_dir, store):
+    sources = R.default_sources(FeedSource(spark, small_dir))
+    R.refresh_all(store, sources, RunConfig(), resume=True)
+    later = RunConfig(as_of="2027-01-02T00:00:00Z")
+    assert not any(r.reused for r in R.refresh_all(store, sources, later, resume=True))
