@@ -309,13 +309,19 @@ def gold_query_performance_metrics(spark: SparkSession, feed_dir: str, as_of: As
 # -- jobs and served tables ----------------------------------------------------
 
 
-def _refresh(spark: SparkSession, feed_dir: str, as_of: AsOf, groups) -> tuple[TableStore, RunConfig, list]:
+def _refresh(
+    spark: SparkSession, feed_dir: str, as_of: AsOf, groups, tables=None
+) -> tuple[TableStore, RunConfig, list]:
     cfg, feeds = _setup(spark, feed_dir, as_of)
     store = store_for(spark, feed_dir)
-    results = R.refresh_bronze(store, R.default_sources(feeds, groups), cfg)
+    results = R.refresh_bronze(store, R.default_sources(feeds, groups), cfg, tables=tables)
     return store, cfg, results
 
 
+# Bronze tables the silver layer is built from.
+SILVER_SOURCES = sorted({t for inputs in R.SILVER_INPUTS.values() for t in inputs})
+
+
 def refresh_bronze(spark: SparkSession, feed_dir: str, as_of: AsOf = None) -> DataFrame:
     """Refresh all bronze tables (nine, or twelve with a diagnostic log); rows written per table."""
     _, _, results = _refresh(spark, feed_dir, as_of, ("api", "system", "diagnostics"))
@@ -341,14 +347,14 @@ def refresh_bronze_diagnostics(spark: SparkSession, feed_dir: str, as_of: AsOf =
 
 
 def refresh_silver(spark: SparkSession, feed_dir: str, as_of: AsOf = None) -> DataFrame:
-    """Refresh bronze (its input), then rebuild silver from it; rows written per silver table."""
-    store, cfg, _ = _refresh(spark, feed_dir, as_of, ("api", "system", "diagnostics"))
+    """Refresh the bronze tables silver reads, then rebuild silver; rows written per silver table."""
+    store, cfg, _ = _refresh(spark, feed_dir, as_of, ("api", "system", "diagnostics"), SILVER_SOURCES)
     return results_frame(spark, R.refresh_silver(store, cfg))
 
 
 def refresh_gold(spark: SparkSession, feed_dir: str, as_of: AsOf = None) -> DataFrame:
-    """Refresh bronze and silver (its inputs), then rebuild gold; rows written per gold table."""
-    store, cfg, _ = _refresh(spark, feed_dir, as_of, ("api", "system", "diagnostics"))
+    """Refresh the bronze and silver tables gold is built from, then gold; rows written per gold table."""
+    store, cfg, _ = _refresh(spark, feed_dir, as_of, ("api", "system", "diagnostics"), SILVER_SOURCES)
     R.refresh_silver(store, cfg)
     return results_frame(spark, R.refresh_gold(store, cfg))
 
@@ -390,8 +396,8 @@ def dashboard_query_performance(spark: SparkSession, feed_dir: str, as_of: AsOf
 
 
 def publish_views(spark: SparkSession, feed_dir: str, as_of: AsOf = None) -> DataFrame:
-    """Refresh bronze and silver, publish the three silver views; rows per view."""
-    store, cfg, _ = _refresh(spark, feed_dir, as_of, ("api", "system", "diagnostics"))
+    """Refresh the silver tables (and the bronze they read), publish the three views; rows per view."""
+    store, cfg, _ = _refresh(spark, feed_dir, as_of, ("api", "system", "diagnostics"), SILVER_SOURCES)
     R.refresh_silver(store, cfg)
     counts = R.publish_views(store, cfg)
     return spark.createDataFrame(list(counts.items()), "view_name string, row_count bigint")
