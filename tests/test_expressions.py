@@ -65,3 +65,17 @@ def test_hour_of_day_is_utc(spark):
         assert ts.select(utc_hour_of_day("t").alias("h")).first().h == 23
     finally:
         spark.conf.set("spark.sql.session.timeZone", previous)
+
+
+def test_reporting_instant_from_the_session(spark):
+    from opsvital.config import AS_OF_SETTING, DEFAULT_AS_OF, resolve_config
+
+    assert resolve_config(spark).as_of == DEFAULT_AS_OF
+    spark.conf.set(AS_OF_SETTING, "2026-12-15T06:30:00Z")
+    try:
+        cfg = resolve_config(spark)
+        assert cfg.as_of == dt.datetime(2026, 12, 15, 6, 30, tzinfo=dt.timezone.utc)
+        assert cfg.lookback_cutoff == dt.datetime(2026, 11, 15, 6, 30, tzinfo=dt.timezone.utc)
+        assert resolve_config(spark, "2027-01-01").as_of == DEFAULT_AS_OF
+    finally:
+        spark.conf.unset(AS_OF_SETTING)
