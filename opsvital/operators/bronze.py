@@ -16,6 +16,11 @@ from opsvital.config import RunConfig
 from opsvital.functions import epoch_ms_to_timestamp, ms_between
 
 
+# Nested values become JSON text holding only their non-NULL fields, whatever
+# the session's JSON generator default.
+JSON_OPTIONS = {"ignoreNullFields": "true"}
+
+
 def ingestion_ts(cfg: RunConfig) -> Column:
     return F.lit(cfg.as_of).alias("ingestion_ts")
 
@@ -73,7 +78,7 @@ def job_definitions(job_feed: DataFrame, cfg: RunConfig) -> DataFrame:
         "job_id",
         F.col("settings.name").alias("name"),
         F.lit("ACTIVE").alias("state"),
-        F.to_json(F.col("settings.schedule")).alias("schedule"),
+        F.to_json(F.col("settings.schedule"), JSON_OPTIONS).alias("schedule"),
         F.col("settings.max_concurrent_runs").alias("max_concurrent_runs"),
         F.col("settings.timeout_seconds").alias("timeout_seconds"),
         ingestion_ts(cfg),
@@ -89,7 +94,7 @@ def dlt_pipelines(pipeline_feed: DataFrame, cfg: RunConfig) -> DataFrame:
         "state",
         "cluster_id",
         "creator_user_name",
-        F.when(F.size(updates) > 0, F.to_json(updates)).alias("latest_updates"),
+        F.when(F.size(updates) > 0, F.to_json(updates, JSON_OPTIONS)).alias("latest_updates"),
         "channel",
         "continuous",
         "development",

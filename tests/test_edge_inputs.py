@@ -110,3 +110,14 @@ def test_landed_batches_with_different_columns_read_as_one_feed(spark, small_dir
     assert landed.count() == log.count()
     assert landed.where("Category = 'Clusters' AND _ResourceId IS NOT NULL").count() == 0
     assert landed.where("(Category IS NULL OR Category <> 'Clusters') AND properties_s IS NOT NULL").count() == 0
+
+
+def test_json_text_ignores_the_session_default(spark):
+    rows = [{"job_id": 1, "settings": {"name": "x", "schedule": {"quartz_cron_expression": "0 0 * * * ?"}}}]
+    previous = spark.conf.get("spark.sql.jsonGenerator.ignoreNullFields")
+    spark.conf.set("spark.sql.jsonGenerator.ignoreNullFields", "false")
+    try:
+        (row,) = B.job_definitions(feed(spark, "job_feed", rows), CFG).collect()
+    finally:
+        spark.conf.set("spark.sql.jsonGenerator.ignoreNullFields", previous)
+    assert json.loads(row.schedule) == {"quartz_cron_expression": "0 0 * * * ?"}
