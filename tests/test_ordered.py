@@ -85,3 +85,24 @@ def test_ordered_reports_across_many_partitions(spark, mid_dir, report, sql):
     con = duck_connection(mid_dir)
     with many_partitions(spark, 24):
         assert_same_rows(report(spark, mid_dir), con, render_sql(sql, RunConfig()))
+
+
+def test_range_exchange_is_computed_once(spark, mid_dir):
+    """Totals and rows must share one range exchange (one sampling of boundaries)."""
+    df = R.job_failure_streaks(spark, mid_dir)
+    df.collect()
+    executed = df._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    ranged = [line for line in executed.splitlines() if "Exchange rangepartitioning" in line]
+    own = [line for line in ranged if "ReusedExchange" not in line]
+    assert len(own) == 1 and len(ranged) > len(own)
+
+
+def test_checkpoints_when_exchanges_are_not_reused(spark, mid_dir):
+    con = duck_connection(mid_dir)
+    previous = spark.conf.get("spark.sql.exchange.reuse")
+    spark.conf.set("spark.sql.exchange.reuse", "false")
+    try:
+        with many_partitions(spark, 12):
+            assert_same_rows(R.job_failure_streaks(spark, mid_dir), con, render_sql(RU.JOB_FAILURE_STREAKS_SQL, RunConfig()))
+    finally:
+        spark.conf.set("spark.sql.exchange.reuse", previous)
