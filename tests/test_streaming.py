@@ -77,3 +77,22 @@ def test_hourly_stream_counts_late_rows(spark, mid_dir, scratch_dir):
     everything = spark.read.parquet(os.path.join(mid_dir, "diagnostics.parquet"))
     cfg = RunConfig(as_of="2100-01-01T00:00:00Z", lookback_days=365 * 200)
     assert _rows(got) == _rows(D.hourly_cluster_startup(B.diagnostics_scan(everything, cfg)))
+
+
+def test_running_query_updates_its_table_as_files_arrive(spark, mid_dir, scratch_dir):
+    staged, landing, rest = _land_parts(spark, mid_dir, "query_log", scratch_dir, parts=3, first=1)
+    root = os.path.dirname(landing)
+    places = SJ.StreamPlaces(os.path.join(scratch_dir, "ck"), os.path.join(scratch_dir, "out"))
+    result = SJ.query_performance_stream(SJ.read_feed_stream(spark, root, "query_log"), RunConfig())
+    query = SJ.run_complete(result, places, until_done=False)
+    try:
+        query.processAllAvailable()
+        first = SJ.read_published(spark, places, result.schema).first().query_count
+        for f in rest:
+            os.rename(os.path.join(staged, f), os.path.join(landing, f))
+        query.processAllAvailable()
+        second = SJ.read_published(spark, places, result.schema).first().query_count
+    finally:
+        query.stop()
+    total = spark.read.parquet(os.path.join(mid_dir, "query_log.parquet")).count()
+    assert 0 < first < second == total
