@@ -121,3 +121,16 @@ def test_json_text_ignores_the_session_default(spark):
     finally:
         spark.conf.set("spark.sql.jsonGenerator.ignoreNullFields", previous)
     assert json.loads(row.schedule) == {"quartz_cron_expression": "0 0 * * * ?"}
+
+
+def test_repeat_count_survives_hash_collisions(spark):
+    from pyspark.sql import functions as F
+
+    from opsvital.operators.quality import _rule_counts
+
+    # NULLs are skipped by Spark's row hashes, so these two different rows collide.
+    rows = [("a", None), (None, "a"), ("b", "c"), ("b", "c"), ("b", "c")]
+    df = spark.createDataFrame(rows, "x string, y string")
+    assert df.select(F.xxhash64("x", "y")).distinct().count() == 2
+    got = {r.rule: r.violations for r in _rule_counts("t", df, {"has_null": F.col("x").isNull()}, True).collect()}
+    assert got == {"has_null": 1, "repeated_rows": 2}
