@@ -61,3 +61,8 @@ def odd_dir() -> str:
 @pytest.fixture()
 def scratch_dir() -> str:
     return tempfile.mkdtemp(prefix="opsvital-case-")
+
+
+@pytest.fixture(scope="session")
+def data_root_dir() -> str:
+    return data_root()

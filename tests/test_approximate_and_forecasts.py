@@ -6,6 +6,7 @@ import math
 
 import pandas as pd
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from opsvital.config import RunConfig
@@ -83,9 +84,35 @@ def test_load_forecast_equals_brute_force(spark, small_dir):
     for wh in hist.warehouse_id.unique():
         mine = got[got.warehouse_id == wh]
         assert len(mine) == 24
+        own = hist[hist.warehouse_id == wh]
+        factor = (len(own[own.start_time.dt.dayofweek == day0.dayofweek]) / 4) / (len(own) / 28)
         for hour in (0, 9, 13, 22):
-            at_hour = hist[(hist.warehouse_id == wh) & (hist.start_time.dt.hour == hour)]
-            same_day = at_hour[at_hour.start_time.dt.dayofweek == day0.dayofweek]
-            expected = 0.5 * len(at_hour) / 28 + 0.5 * len(same_day) / 4
+            expected = len(own[own.start_time.dt.hour == hour]) / 28 * factor
             row = mine[pd.to_datetime(mine.forecast_hour).dt.hour == hour].iloc[0]
             assert math.isclose(row.expected_queries, expected, rel_tol=1e-9, abs_tol=1e-12)
+
+
+def test_load_forecast_beats_baselines_on_held_out_days(spark, data_root_dir):
+    """Forecast days the history has not seen; squared error against the actual hourly counts."""
+    import datetime as dt
+
+    from opsvital.functions import utc_hour
+
+    feeds = f"{data_root_dir}/sf0.1"
+    log = spark.read.parquet(f"{feeds}/query_log.parquet").where("warehouse_id IS NOT NULL")
+    for day in ("2026-12-10", "2026-12-24"):
+        day0 = dt.datetime.fromisoformat(day).replace(tzinfo=dt.timezone.utc)
+        forecast = R.warehouse_load_forecast(spark, feeds, day0)
+        actual = (
+            log.where((F.col("start_time") >= F.lit(day0)) & (F.col("start_time") < F.lit(day0 + dt.timedelta(days=1))))
+            .groupBy("warehouse_id", utc_hour("start_time").alias("forecast_hour"))
+            .agg(F.count(F.lit(1)).alias("n"))
+        )
+        scored = forecast.join(actual, ["warehouse_id", "forecast_hour"], "left").fillna(0, ["n"])
+        flat = F.avg("hourly_mean").over(Window.partitionBy("warehouse_id"))
+        errors = scored.withColumn("flat", flat).agg(
+            F.avg(F.pow(F.col("expected_queries") - F.col("n"), 2)).alias("model"),
+            F.avg(F.pow(F.col("n"), 2)).alias("zero"),
+            F.avg(F.pow(F.col("flat") - F.col("n"), 2)).alias("flat"),
+        ).first()
+        assert errors.model < errors.zero and errors.model < errors.flat
