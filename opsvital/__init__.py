@@ -8,5 +8,6 @@ transformation, so the same code runs on a laptop and on a large cluster.
 """
 
 from opsvital.config import RunConfig, resolve_config
+from opsvital.sources import FeedSource, TableStore
 
-__all__ = ["RunConfig", "resolve_config"]
+__all__ = ["FeedSource", "RunConfig", "TableStore", "resolve_config"]
