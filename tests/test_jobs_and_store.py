@@ -172,3 +172,18 @@ def test_resume_ignores_other_reporting_instants(spark, small_dir, store):
     R.refresh_all(store, sources, RunConfig(), resume=True)
     later = RunConfig(as_of="2027-01-02T00:00:00Z")
     assert not any(r.reused for r in R.refresh_all(store, sources, later, resume=True))
+
+
+def test_custom_bronze_source_is_written_with_the_others(spark, small_dir, store):
+    from pyspark.sql import functions as F
+
+    cfg = RunConfig()
+
+    def recent_statements(run: RunConfig):
+        log = spark.read.parquet(os.path.join(small_dir, "query_log.parquet"))
+        return {"recent_statements": log.where(F.col("start_time") >= F.lit(run.lookback_cutoff)).select("query_id")}
+
+    sources = [R.api_listings(FeedSource(spark, small_dir)), recent_statements]
+    results = {r.table_name: r.rows_written for r in R.refresh_bronze(store, sources, cfg)}
+    assert set(results) == {"clusters", "job_runs", "pipelines", "dlt_pipelines", "sql_warehouses", "recent_statements"}
+    assert results["recent_statements"] == REP.bronze_sql_query_history(spark, small_dir).count()
