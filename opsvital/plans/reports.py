@@ -467,6 +467,11 @@ def duration_outlier_runs(spark: SparkSession, feed_dir: str, as_of: AsOf = None
     return RU.duration_outliers(bronze_job_runs(spark, feed_dir, as_of))
 
 
+def approx_job_duration_percentiles(spark: SparkSession, feed_dir: str, as_of: AsOf = None) -> DataFrame:
+    """Per job: approximate p50, p90 and p99 run duration in minutes."""
+    return RU.duration_percentiles(bronze_job_runs(spark, feed_dir, as_of))
+
+
 def job_definition_latest(spark: SparkSession, feed_dir: str, as_of: AsOf = None) -> DataFrame:
     """One row per job id with listings, setting variants and a conflict flag."""
     return RU.latest_definitions(bronze_job_definitions(spark, feed_dir, as_of))

@@ -116,3 +116,23 @@ def test_load_forecast_beats_baselines_on_held_out_days(spark, data_root_dir):
             F.avg(F.pow(F.col("flat") - F.col("n"), 2)).alias("flat"),
         ).first()
         assert errors.model < errors.zero and errors.model < errors.flat
+
+
+def test_job_duration_percentiles_within_rank_bound(spark, mid_dir):
+    got = R.approx_job_duration_percentiles(spark, mid_dir).toPandas()
+    runs = (
+        R.bronze_job_runs(spark, mid_dir)
+        .where("job_id IS NOT NULL AND duration_ms >= 0")
+        .select("job_id", "run_id", "duration_ms")
+        .distinct()
+        .toPandas()
+    )
+    assert len(got) == runs.job_id.nunique()
+    for _, row in got.iterrows():
+        values = sorted(runs[runs.job_id == row.job_id].duration_ms.tolist())
+        n = len(values)
+        assert row.runs == n
+        for q, col in [(0.5, "p50_minutes"), (0.9, "p90_minutes"), (0.99, "p99_minutes")]:
+            target = math.ceil(q * n)
+            ranks = [i + 1 for i, v in enumerate(values) if math.isclose(v / 60000.0, row[col], rel_tol=1e-12)]
+            assert ranks and min(abs(r - target) for r in ranks) <= max(0.01 * n, 1)
