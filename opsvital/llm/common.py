@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -44,3 +44,24 @@ def word_count(text: Column) -> Column:
     """Number of words (runs of anything but white space) in a text."""
     trimmed = F.btrim(text, F.lit(SPACES))
     return F.when(trimmed == "", F.lit(0)).otherwise(F.size(F.split(trimmed, SPACE_RUN))).cast("long")
+
+
+class RecentWords:
+    """Values of recently used words, so that frequent words are worked out once.
+
+    Holds two generations of up to ``size`` words.  Forgetting a word changes no result.
+    """
+
+    def __init__(self, size: int = 300_000):
+        self.size, self.new, self.old = size, {}, {}
+
+    def values(self, words: Sequence[str], make: Callable[[list[str]], Sequence]) -> map:
+        """The value of each of ``words``; ``make`` gives those of words not remembered."""
+        if len(self.new) > self.size:
+            self.new, self.old = {}, self.new
+        absent = set(words).difference(self.new)
+        unknown = [w for w in absent if w not in self.old]
+        self.new.update((w, self.old[w]) for w in absent if w in self.old)
+        if unknown:
+            self.new.update(zip(unknown, make(unknown)))
+        return map(self.new.__getitem__, words)

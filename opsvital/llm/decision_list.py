@@ -22,17 +22,22 @@ from pyspark.sql import functions as F
 from opsvital.llm.common import settle, table
 from opsvital.llm.statistics import COUNTS, measured
 
+# SQL expressions over the counts of a text; NULL counts as zero.
 FEATURES = {
-    "words": F.col("n_words").cast("double"),
-    "word_length": F.try_divide(F.col("word_chars"), F.col("n_words")),
-    "symbol_share": F.try_divide(F.col("n_symbols"), F.col("word_chars")),
-    "capital_share": F.try_divide(F.col("n_capitals"), F.col("word_chars")),
-    "repeated_share": F.try_divide(F.col("n_repeat_words"), F.col("n_words")),
-    "repeated_lines": F.col("n_dup_lines").cast("double"),
+    "words": "n_words",
+    "word_length": "try_divide(word_chars, n_words)",
+    "symbol_share": "try_divide(n_symbols, word_chars)",
+    "capital_share": "try_divide(n_capitals, word_chars)",
+    "repeated_share": "try_divide(n_repeat_words, n_words)",
+    "repeated_lines": "n_dup_lines",
 }
 STEPS = 24
 
 
+def feature(name: str) -> Column:
+    return F.coalesce(F.expr(FEATURES[name]).cast("double"), F.lit(0.0))
+
+
 @dataclass(frozen=True)
 class Threshold:
     """``feature >= value`` (``above``) or ``feature < value``."""
@@ -42,7 +47,7 @@ class Threshold:
     value: float
 
     def column(self) -> Column:
-        x = F.coalesce(FEATURES[self.feature], F.lit(0.0))
+        x = feature(self.feature)
         return x >= self.value if self.above else x < self.value
 
     def __str__(self) -> str:
@@ -107,7 +112,7 @@ def learn_rules(
     """
     names = list(FEATURES)
     values = labelled.where(F.col("bad").isNotNull()).select(
-        *COUNTS, "bad", *[F.coalesce(FEATURES[n], F.lit(0.0)).alias(f"x_{n}") for n in names]
+        *COUNTS, "bad", *[feature(n).alias(f"x_{n}") for n in names]
     )
     shares = [i / STEPS for i in range(1, STEPS)]
     edges = values.groupBy("bad").agg(*[F.percentile_approx(f"x_{n}", shares).alias(n) for n in names]).collect()

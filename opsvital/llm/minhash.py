@@ -28,7 +28,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from opsvital.llm.common import settle, table, text_or_empty
+from opsvital.llm.common import RecentWords, settle, table, text_or_empty
 from opsvital.llm.components import connected_components
 
 SHINGLE = 5
@@ -51,16 +51,15 @@ def _unit(x: np.ndarray) -> np.ndarray:
     return ((x >> np.uint64(11)).astype(np.float64) + 1.0) * 2.0**-53
 
 
-_known_words: dict[str, int] = {}
+_recent = RecentWords()
+
+
+def _word_hash(word: str) -> int:
+    return int.from_bytes(hashlib.blake2b(word.encode("utf-8", "surrogatepass"), digest_size=8).digest(), "little")
 
 
 def _word_hashes(words: list[str]) -> np.ndarray:
-    if len(_known_words) > 1_000_000:  # a memory of recent words; clearing it changes no result
-        _known_words.clear()
-    missing = {w for w in words if w not in _known_words}
-    for w in missing:
-        _known_words[w] = int.from_bytes(hashlib.blake2b(w.encode("utf-8", "surrogatepass"), digest_size=8).digest(), "little")
-    return np.fromiter(map(_known_words.__getitem__, words), np.uint64, len(words))
+    return np.fromiter(_recent.values(words, lambda new: map(_word_hash, new)), np.uint64, len(words))
 
 
 def shingles(text: str) -> tuple[np.ndarray, np.ndarray]:
