@@ -192,8 +192,14 @@ def judged_documents(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def keep_good_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """The rows of ``docs`` that pass the fixed floor and the learned rules, all columns unchanged."""
-    counted = measured(docs)
-    known = measured(docs.select("doc_id", "text")).select("row.doc_id", *COUNTS)
-    rules = learn_from_labels(known, labels)
-    return counted.where(~base_failed() & first_rule(rules).isNull()).select("row.*")
+    """The rows of ``docs`` that pass the fixed floor and the learned rules, all columns unchanged.
+
+    Texts are measured once.  The verdict depends on the text alone, so it finds
+    its rows by the text's digest, whatever ids they have.
+    """
+    counted = measured(docs.select("doc_id", "text"))
+    stats = settle(counted.select("row.doc_id", F.md5("row.text").alias("digest"), *COUNTS))
+    rules = learn_from_labels(stats, labels)
+    good = settle(stats.where(~base_failed() & first_rule(rules).isNull()).select("digest").distinct())
+    rows = docs.select(F.struct("*").alias("row"))
+    return rows.join(good, F.md5("row.text") == F.col("digest"), "left_semi").select("row.*")
