@@ -204,12 +204,12 @@ def refresh_bronze(
     return _write_all(store, "bronze", _select(frames, tables), skip_empty, parallel, resume)
 
 
-def _silver_builders(store: TableStore, cfg: RunConfig) -> dict[str, Callable[[], DataFrame]]:
+def _silver_builders(store: TableStore, cfg: RunConfig, monitored: bool) -> dict[str, Callable[[], DataFrame]]:
     def read(table: str) -> DataFrame:
         return store.read("bronze", table)
 
     def monitor() -> DataFrame:
-        if store.exists("bronze", "monitor_clusters"):
+        if monitored and store.exists("bronze", "monitor_clusters"):
             return read("monitor_clusters")
         return D.monitor_clusters(empty_feed(store.spark, "diagnostics"))
 
@@ -222,13 +222,15 @@ def _silver_builders(store: TableStore, cfg: RunConfig) -> dict[str, Callable[[]
     }
 
 
-def silver_frames(store: TableStore, cfg: RunConfig, tables: Iterable[str] | None = None) -> dict[str, DataFrame]:
+def silver_frames(
+    store: TableStore, cfg: RunConfig, tables: Iterable[str] | None = None, monitored: bool = True
+) -> dict[str, DataFrame]:
     """Silver tables as lazy plans over the stored bronze tables (all five, or ``tables``).
 
     A missing bronze ``monitor_clusters`` (no diagnostic log) reads as empty,
-    which gives NULL counters.
+    which gives NULL counters; so does a stored one unless ``monitored``.
     """
-    builders = _silver_builders(store, cfg)
+    builders = _silver_builders(store, cfg, monitored)
     names = list(builders) if tables is None else [t for t in builders if t in set(tables)]
     return {name: builders[name]() for name in names}
 
@@ -239,9 +241,10 @@ def refresh_silver(
     tables: Iterable[str] | None = None,
     parallel: int = DEFAULT_PARALLEL_WRITES,
     resume: Resume | None = None,
+    monitored: bool = True,
 ) -> list[WriteResult]:
-    """Rebuild the silver tables from stored bronze tables."""
-    return _write_all(store, "silver", silver_frames(store, cfg, tables), False, parallel, resume)
+    """Rebuild the silver tables from stored bronze tables (``monitored``: with a diagnostic log)."""
+    return _write_all(store, "silver", silver_frames(store, cfg, tables, monitored), False, parallel, resume)
 
 
 def gold_frames(store: TableStore, cfg: RunConfig, tables: Iterable[str] | None = None) -> dict[str, DataFrame]:
@@ -272,6 +275,11 @@ def refresh_gold(
     return _write_all(store, "gold", gold_frames(store, cfg, tables), False, parallel, resume)
 
 
+def has_monitoring(results: Iterable[WriteResult]) -> bool:
+    """Whether a bronze refresh had a diagnostic log to summarise."""
+    return any(r.table_name == "monitor_clusters" for r in results)
+
+
 def refresh_all(
     store: TableStore,
     sources: Iterable[BronzeSource],
@@ -300,7 +308,10 @@ def refresh_all(
         silver = sorted({t for g in gold for t in GOLD_INPUTS[g]})
         bronze = sorted({t for s in silver for t in SILVER_INPUTS[s]})
     results = refresh_bronze(store, sources, cfg, tables=bronze, parallel=parallel, resume=state)
-    results += refresh_silver(store, cfg, tables=silver, parallel=parallel, resume=state)
+    # Without a diagnostic log in this run, summaries of an earlier one do not count.
+    results += refresh_silver(
+        store, cfg, tables=silver, parallel=parallel, resume=state, monitored=has_monitoring(results)
+    )
     return results + refresh_gold(store, cfg, tables=gold, parallel=parallel, resume=state)
 
 
@@ -312,14 +323,17 @@ VIEWS = {
 }
 
 
-def publish_views(store: TableStore, cfg: RunConfig, live_clock: bool = False) -> dict[str, int]:
+def publish_views(
+    store: TableStore, cfg: RunConfig, live_clock: bool = False, views: Iterable[str] = tuple(VIEWS)
+) -> dict[str, int]:
     """Create or replace the three silver views over the stored silver tables; rows per view.
 
     Staleness is judged at the run's ``as_of``, or with ``live_clock`` at the
     time each query reads the view.
     """
     counts = {}
-    for view, (template, table) in VIEWS.items():
+    for view in views:
+        template, table = VIEWS[view]
         body = V.view_sql(template, store.qualified("silver", table), cfg, live_clock=live_clock)
         store.publish_view("silver", view, body)
         counts[view] = store.read("silver", view).count()

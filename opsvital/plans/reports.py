@@ -12,7 +12,9 @@ from __future__ import annotations
 
 import hashlib
 import uuid
+from collections.abc import Callable
 from datetime import datetime
+from functools import wraps
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -47,57 +49,97 @@ def store_for(spark: SparkSession, feed_dir: str) -> TableStore:
     return TableStore(spark, namespace=f"opsvital_{digest}")
 
 
+Report = Callable[..., DataFrame]
+
+
+def _stored(layer: str, table: str) -> Callable[[Report], Report]:
+    """A report that replaces its stored table and returns what is stored.
+
+    Its ``plan`` is the same report as a lazy DataFrame, for others to build on.
+    """
+
+    def decorate(report: Report) -> Report:
+        @wraps(report)
+        def write(spark: SparkSession, feed_dir: str, as_of: AsOf = None) -> DataFrame:
+            store = store_for(spark, feed_dir)
+            store.write(layer, table, report(spark, feed_dir, as_of))
+            return store.read(layer, table)
+
+        write.plan = report
+        return write
+
+    return decorate
+
+
+def _published(spark: SparkSession, feed_dir: str, as_of: AsOf, view: str, source: Report) -> DataFrame:
+    """Store the silver table behind a view, publish the view over it and return the view's rows."""
+    cfg = resolve_config(spark, as_of)
+    source(spark, feed_dir, cfg.as_of)
+    store = store_for(spark, feed_dir)
+    R.publish_views(store, cfg, views=[view])
+    return store.read("silver", view)
+
+
 # -- bronze ------------------------------------------------------------------
 
 
+@_stored("bronze", "clusters")
 def bronze_clusters(spark: SparkSession, feed_dir: str, as_of: AsOf = None) -> DataFrame:
     """Cluster listing as the bronze clusters table (typed times, ingestion time)."""
     cfg, feeds = _setup(spark, feed_dir, as_of)
     return B.clusters(feeds.read("cluster_feed"), cfg)
 
 
+@_stored("bronze", "job_runs")
 def bronze_job_runs(spark: SparkSession, feed_dir: str, as_of: AsOf = None) -> DataFrame:
     """Job-run listing flattened into the bronze job_runs table, with run duration."""
     cfg, feeds = _setup(spark, feed_dir, as_of)
     return B.job_runs(feeds.read("run_feed"), cfg)
 
 
+@_stored("bronze", "pipelines")
 def bronze_job_definitions(spark: SparkSession, feed_dir: str, as_of: AsOf = None) -> DataFrame:
     """Job definitions flattened into the bronze pipelines table, schedule as JSON text."""
     cfg, feeds = _setup(spark, feed_dir, as_of)
     return B.job_definitions(feeds.read("job_feed"), cfg)
 
 
+@_stored("bronze", "dlt_pipelines")
 def bronze_dlt_listing(spark: SparkSession, feed_dir: str, as_of: AsOf = None) -> DataFrame:
     """Managed-pipeline listing as the bronze dlt_pipelines table, updates as JSON text."""
     cfg, feeds = _setup(spark, feed_dir, as_of)
     return B.dlt_pipelines(feeds.read("pipeline_feed"), cfg)
 
 
+@_stored("bronze", "sql_warehouses")
 def bronze_sql_warehouses(spark: SparkSession, feed_dir: str, as_of: AsOf = None) -> DataFrame:
     """Warehouse listing as the bronze sql_warehouses table."""
     cfg, feeds = _setup(spark, feed_dir, as_of)
     return B.sql_warehouses(feeds.read("warehouse_feed"), cfg)
 
 
+@_stored("bronze", "sql_query_history")
 def bronze_sql_query_history(spark: SparkSession, feed_dir: str, as_of: AsOf = None) -> DataFrame:
     """Statements inside the lookback as the bronze sql_query_history table."""
     cfg, feeds = _setup(spark, feed_dir, as_of)
     return B.sql_query_history(feeds.read("query_log"), cfg)
 
 
+@_stored("bronze", "job_history")
 def bronze_job_history(spark: SparkSession, feed_dir: str, as_of: AsOf = None) -> DataFrame:
     """System job-log runs inside the lookback as the bronze job_history table."""
     cfg, feeds = _setup(spark, feed_dir, as_of)
     return B.job_history(feeds.read("job_log"), cfg)
 
 
+@_stored("bronze", "cluster_metadata")
 def bronze_cluster_metadata(spark: SparkSession, feed_dir: str, as_of: AsOf = None) -> DataFrame:
     """System cluster inventory, unfiltered, as the bronze cluster_metadata table."""
     cfg, feeds = _setup(spark, feed_dir, as_of)
     return B.cluster_metadata(feeds.read("cluster_inventory"), cfg)
 
 
+@_stored("bronze", "table_metadata")
 def bronze_table_metadata(spark: SparkSession, feed_dir: str, as_of: AsOf = None) -> DataFrame:
     """Base tables of the table catalogue as the bronze table_metadata table."""
     cfg, feeds = _setup(spark, feed_dir, as_of)
@@ -153,16 +195,19 @@ def _scan(spark: SparkSession, feed_dir: str, as_of: AsOf) -> DataFrame:
     return B.diagnostics_scan(feeds.read("diagnostics"), cfg)
 
 
+@_stored("bronze", "monitor_clusters")
 def monitor_clusters(spark: SparkSession, feed_dir: str, as_of: AsOf = None) -> DataFrame:
     """Cluster start attempts, successes, failures and last attempt per cluster and resource."""
     return D.monitor_clusters(_scan(spark, feed_dir, as_of))
 
 
+@_stored("bronze", "monitor_storage")
 def monitor_storage(spark: SparkSession, feed_dir: str, as_of: AsOf = None) -> DataFrame:
     """Storage connectivity checks, errors and last check per account and resource."""
     return D.monitor_storage(_scan(spark, feed_dir, as_of))
 
 
+@_stored("bronze", "monitor_workspace")
 def monitor_workspace(spark: SparkSession, feed_dir: str, as_of: AsOf = None) -> DataFrame:
     """Workspace uptime checks, downtime events and last check per resource."""
     return D.monitor_workspace(_scan(spark, feed_dir, as_of))
@@ -208,51 +253,56 @@ def quarantine_diagnostics(spark: SparkSession, feed_dir: str, as_of: AsOf = Non
 
 def cluster_flags(spark: SparkSession, feed_dir: str, as_of: AsOf = None) -> DataFrame:
     """Bronze clusters with 0/1 running and error flags."""
-    return S.cluster_flags(bronze_clusters(spark, feed_dir, as_of))
+    return S.cluster_flags(bronze_clusters.plan(spark, feed_dir, as_of))
 
 
 def cluster_age(spark: SparkSession, feed_dir: str, as_of: AsOf = None) -> DataFrame:
     """Bronze clusters with their lifetime in hours."""
-    return S.cluster_age(bronze_clusters(spark, feed_dir, as_of))
+    return S.cluster_age(bronze_clusters.plan(spark, feed_dir, as_of))
 
 
+@_stored("silver", "infra_health")
 def silver_infra_health(spark: SparkSession, feed_dir: str, as_of: AsOf = None) -> DataFrame:
     """Clusters joined to their monitor counters per resource (silver infra_health)."""
-    return S.infra_health(bronze_clusters(spark, feed_dir, as_of), monitor_clusters(spark, feed_dir, as_of))
+    return S.infra_health(bronze_clusters.plan(spark, feed_dir, as_of), monitor_clusters.plan(spark, feed_dir, as_of))
 
 
 def silver_infra_health_per_cluster(spark: SparkSession, feed_dir: str, as_of: AsOf = None) -> DataFrame:
     """Clusters joined to monitor counters summed per cluster."""
     return S.infra_health_per_cluster(
-        bronze_clusters(spark, feed_dir, as_of), monitor_clusters(spark, feed_dir, as_of)
+        bronze_clusters.plan(spark, feed_dir, as_of), monitor_clusters.plan(spark, feed_dir, as_of)
     )
 
 
 def job_runs_enriched(spark: SparkSession, feed_dir: str, as_of: AsOf = None) -> DataFrame:
     """Bronze job runs with duration in minutes and a failure flag."""
-    return S.job_runs_enriched(bronze_job_runs(spark, feed_dir, as_of))
+    return S.job_runs_enriched(bronze_job_runs.plan(spark, feed_dir, as_of))
 
 
+@_stored("silver", "pipeline_health")
 def silver_job_health(spark: SparkSession, feed_dir: str, as_of: AsOf = None) -> DataFrame:
     """Enriched runs joined to job definitions (silver pipeline_health)."""
-    return S.job_health(bronze_job_runs(spark, feed_dir, as_of), bronze_job_definitions(spark, feed_dir, as_of))
+    return S.job_health(bronze_job_runs.plan(spark, feed_dir, as_of), bronze_job_definitions.plan(spark, feed_dir, as_of))
 
 
+@_stored("silver", "dlt_health")
 def silver_dlt_health(spark: SparkSession, feed_dir: str, as_of: AsOf = None) -> DataFrame:
     """Managed pipelines with an active flag (silver dlt_health)."""
     cfg = resolve_config(spark, as_of)
-    return S.dlt_health(bronze_dlt_listing(spark, feed_dir, cfg.as_of), cfg)
+    return S.dlt_health(bronze_dlt_listing.plan(spark, feed_dir, cfg.as_of), cfg)
 
 
+@_stored("silver", "query_history")
 def silver_query_history(spark: SparkSession, feed_dir: str, as_of: AsOf = None) -> DataFrame:
     """Statements with execution time and a slow flag (silver query_history)."""
     cfg = resolve_config(spark, as_of)
-    return S.query_history(bronze_sql_query_history(spark, feed_dir, cfg.as_of), cfg)
+    return S.query_history(bronze_sql_query_history.plan(spark, feed_dir, cfg.as_of), cfg)
 
 
+@_stored("silver", "table_accessibility")
 def silver_table_accessibility(spark: SparkSession, feed_dir: str, as_of: AsOf = None) -> DataFrame:
     """Base tables with row count and last access (silver table_accessibility)."""
-    return S.table_accessibility(bronze_table_metadata(spark, feed_dir, as_of))
+    return S.table_accessibility(bronze_table_metadata.plan(spark, feed_dir, as_of))
 
 
 # -- views and gold ----------------------------------------------------------
@@ -260,23 +310,23 @@ def silver_table_accessibility(spark: SparkSession, feed_dir: str, as_of: AsOf =
 
 def infra_health_view(spark: SparkSession, feed_dir: str, as_of: AsOf = None) -> DataFrame:
     """Per cluster row: monitor attempts, successes, success rate and age."""
-    return V.infra_health_view(silver_infra_health(spark, feed_dir, as_of))
+    return _published(spark, feed_dir, as_of, "infra_health_view", silver_infra_health)
 
 
 def job_health_view(spark: SparkSession, feed_dir: str, as_of: AsOf = None) -> DataFrame:
     """Per run row: the job's total runs, failed runs and mean duration."""
-    return V.job_health_view(silver_job_health(spark, feed_dir, as_of))
+    return _published(spark, feed_dir, as_of, "pipeline_health_view", silver_job_health)
 
 
 def data_product_health_view(spark: SparkSession, feed_dir: str, as_of: AsOf = None) -> DataFrame:
     """Base tables labelled stale or active by last access."""
-    cfg = resolve_config(spark, as_of)
-    return V.data_product_health_view(silver_table_accessibility(spark, feed_dir, cfg.as_of), cfg)
+    return _published(spark, feed_dir, as_of, "data_product_health_view", silver_table_accessibility)
 
 
+@_stored("gold", "infra_metrics")
 def gold_infra_metrics(spark: SparkSession, feed_dir: str, as_of: AsOf = None) -> DataFrame:
     """One row: start success rate, start failures, mean cluster age, clusters in error."""
-    return G.infra_metrics(silver_infra_health(spark, feed_dir, as_of))
+    return G.infra_metrics(silver_infra_health.plan(spark, feed_dir, as_of))
 
 
 def gold_infra_metrics_per_cluster(spark: SparkSession, feed_dir: str, as_of: AsOf = None) -> DataFrame:
@@ -284,26 +334,30 @@ def gold_infra_metrics_per_cluster(spark: SparkSession, feed_dir: str, as_of: As
     return G.infra_metrics(silver_infra_health_per_cluster(spark, feed_dir, as_of))
 
 
+@_stored("gold", "pipeline_metrics")
 def gold_job_metrics(spark: SparkSession, feed_dir: str, as_of: AsOf = None) -> DataFrame:
     """Per job and name: runs, successes, failures and mean duration (gold pipeline_metrics)."""
-    return G.job_metrics(silver_job_health(spark, feed_dir, as_of))
+    return G.job_metrics(silver_job_health.plan(spark, feed_dir, as_of))
 
 
+@_stored("gold", "dlt_metrics")
 def gold_dlt_metrics(spark: SparkSession, feed_dir: str, as_of: AsOf = None) -> DataFrame:
     """Per managed pipeline: listed count and active count (gold dlt_metrics)."""
-    return G.dlt_metrics(silver_dlt_health(spark, feed_dir, as_of))
+    return G.dlt_metrics(silver_dlt_health.plan(spark, feed_dir, as_of))
 
 
+@_stored("gold", "data_product_metrics")
 def gold_data_product_metrics(spark: SparkSession, feed_dir: str, as_of: AsOf = None) -> DataFrame:
     """Per catalog: base tables and stale base tables (gold data_product_metrics)."""
     cfg = resolve_config(spark, as_of)
-    return G.data_product_metrics(silver_table_accessibility(spark, feed_dir, cfg.as_of), cfg)
+    return G.data_product_metrics(silver_table_accessibility.plan(spark, feed_dir, cfg.as_of), cfg)
 
 
+@_stored("gold", "query_performance_metrics")
 def gold_query_performance_metrics(spark: SparkSession, feed_dir: str, as_of: AsOf = None) -> DataFrame:
     """One row: mean execution time, slow statements, statements."""
     cfg = resolve_config(spark, as_of)
-    return G.query_performance_metrics(silver_query_history(spark, feed_dir, cfg.as_of), cfg)
+    return G.query_performance_metrics(silver_query_history.plan(spark, feed_dir, cfg.as_of), cfg)
 
 
 # -- jobs and served tables ----------------------------------------------------
@@ -348,14 +402,14 @@ def refresh_bronze_diagnostics(spark: SparkSession, feed_dir: str, as_of: AsOf =
 
 def refresh_silver(spark: SparkSession, feed_dir: str, as_of: AsOf = None) -> DataFrame:
     """Refresh the bronze tables silver reads, then rebuild silver; rows written per silver table."""
-    store, cfg, _ = _refresh(spark, feed_dir, as_of, ("api", "system", "diagnostics"), SILVER_SOURCES)
-    return results_frame(spark, R.refresh_silver(store, cfg))
+    store, cfg, bronze = _refresh(spark, feed_dir, as_of, ("api", "system", "diagnostics"), SILVER_SOURCES)
+    return results_frame(spark, R.refresh_silver(store, cfg, monitored=R.has_monitoring(bronze)))
 
 
 def refresh_gold(spark: SparkSession, feed_dir: str, as_of: AsOf = None) -> DataFrame:
     """Refresh the bronze and silver tables gold is built from, then gold; rows written per gold table."""
-    store, cfg, _ = _refresh(spark, feed_dir, as_of, ("api", "system", "diagnostics"), SILVER_SOURCES)
-    R.refresh_silver(store, cfg)
+    store, cfg, bronze = _refresh(spark, feed_dir, as_of, ("api", "system", "diagnostics"), SILVER_SOURCES)
+    R.refresh_silver(store, cfg, monitored=R.has_monitoring(bronze))
     return results_frame(spark, R.refresh_gold(store, cfg))
 
 
@@ -397,8 +451,8 @@ def dashboard_query_performance(spark: SparkSession, feed_dir: str, as_of: AsOf
 
 def publish_views(spark: SparkSession, feed_dir: str, as_of: AsOf = None) -> DataFrame:
     """Refresh the silver tables (and the bronze they read), publish the three views; rows per view."""
-    store, cfg, _ = _refresh(spark, feed_dir, as_of, ("api", "system", "diagnostics"), SILVER_SOURCES)
-    R.refresh_silver(store, cfg)
+    store, cfg, bronze = _refresh(spark, feed_dir, as_of, ("api", "system", "diagnostics"), SILVER_SOURCES)
+    R.refresh_silver(store, cfg, monitored=R.has_monitoring(bronze))
     counts = R.publish_views(store, cfg)
     return spark.createDataFrame(list(counts.items()), "view_name string, row_count bigint")
 
@@ -420,7 +474,7 @@ def feed_quality_report(spark: SparkSession, feed_dir: str, as_of: AsOf = None)
 
 def dedupe_job_runs(spark: SparkSession, feed_dir: str, as_of: AsOf = None) -> DataFrame:
     """Each run's latest known listing state."""
-    return RU.latest_run_state(bronze_job_runs(spark, feed_dir, as_of))
+    return RU.latest_run_state(bronze_job_runs.plan(spark, feed_dir, as_of))
 
 
 def run_source_reconciliation(spark: SparkSession, feed_dir: str, as_of: AsOf = None) -> DataFrame:
@@ -438,7 +492,7 @@ def cluster_source_reconciliation(spark: SparkSession, feed_dir: str, as_of: AsO
 def orphan_job_runs(spark: SparkSession, feed_dir: str, as_of: AsOf = None) -> DataFrame:
     """Runs of job ids missing from the job definitions, per job id."""
     _, feeds = _setup(spark, feed_dir, as_of)
-    return RU.orphan_runs(bronze_job_runs(spark, feed_dir, as_of), feeds.read("job_feed"))
+    return RU.orphan_runs(bronze_job_runs.plan(spark, feed_dir, as_of), feeds.read("job_feed"))
 
 
 def daily_job_run_summary(spark: SparkSession, feed_dir: str, as_of: AsOf = None) -> DataFrame:
@@ -448,33 +502,33 @@ def daily_job_run_summary(spark: SparkSession, feed_dir: str, as_of: AsOf = None
 
 def job_failure_streaks(spark: SparkSession, feed_dir: str, as_of: AsOf = None) -> DataFrame:
     """Per job: longest and current streak of consecutive failed runs."""
-    return RU.failure_streaks(bronze_job_runs(spark, feed_dir, as_of))
+    return RU.failure_streaks(bronze_job_runs.plan(spark, feed_dir, as_of))
 
 
 def job_recovery_time(spark: SparkSession, feed_dir: str, as_of: AsOf = None) -> DataFrame:
     """Per job: failures followed by a success, and the mean and longest wait."""
-    return RU.recovery_times(bronze_job_runs(spark, feed_dir, as_of))
+    return RU.recovery_times(bronze_job_runs.plan(spark, feed_dir, as_of))
 
 
 def job_concurrency_peak(spark: SparkSession, feed_dir: str, as_of: AsOf = None) -> DataFrame:
     """Per job: the most runs running at once and when that first happened."""
     cfg = resolve_config(spark, as_of)
-    return RU.concurrency_peak(bronze_job_runs(spark, feed_dir, cfg.as_of), cfg)
+    return RU.concurrency_peak(bronze_job_runs.plan(spark, feed_dir, cfg.as_of), cfg)
 
 
 def duration_outlier_runs(spark: SparkSession, feed_dir: str, as_of: AsOf = None) -> DataFrame:
     """Runs more than three standard deviations slower than their job's mean."""
-    return RU.duration_outliers(bronze_job_runs(spark, feed_dir, as_of))
+    return RU.duration_outliers(bronze_job_runs.plan(spark, feed_dir, as_of))
 
 
 def approx_job_duration_percentiles(spark: SparkSession, feed_dir: str, as_of: AsOf = None) -> DataFrame:
     """Per job: approximate p50, p90 and p99 run duration in minutes."""
-    return RU.duration_percentiles(bronze_job_runs(spark, feed_dir, as_of))
+    return RU.duration_percentiles(bronze_job_runs.plan(spark, feed_dir, as_of))
 
 
 def job_definition_latest(spark: SparkSession, feed_dir: str, as_of: AsOf = None) -> DataFrame:
     """One row per job id with listings, setting variants and a conflict flag."""
-    return RU.latest_definitions(bronze_job_definitions(spark, feed_dir, as_of))
+    return RU.latest_definitions(bronze_job_definitions.plan(spark, feed_dir, as_of))
 
 
 def cluster_config_drift(spark: SparkSession, feed_dir: str, as_of: AsOf = None) -> DataFrame:
@@ -485,7 +539,7 @@ def cluster_config_drift(spark: SparkSession, feed_dir: str, as_of: AsOf = None)
 
 def cluster_autotermination_audit(spark: SparkSession, feed_dir: str, as_of: AsOf = None) -> DataFrame:
     """Per creator: running clusters without auto-termination or with an idle limit over two hours."""
-    return CL.autotermination_audit(bronze_clusters(spark, feed_dir, as_of))
+    return CL.autotermination_audit(bronze_clusters.plan(spark, feed_dir, as_of))
 
 
 def run_state_crosswalk(spark: SparkSession, feed_dir: str, as_of: AsOf = None) -> DataFrame:
@@ -496,26 +550,26 @@ def run_state_crosswalk(spark: SparkSession, feed_dir: str, as_of: AsOf = None)
 
 def cluster_runtime_summary(spark: SparkSession, feed_dir: str, as_of: AsOf = None) -> DataFrame:
     """Per runtime version: clusters, running, in error and mean age."""
-    return CL.runtime_summary(bronze_clusters(spark, feed_dir, as_of))
+    return CL.runtime_summary(bronze_clusters.plan(spark, feed_dir, as_of))
 
 
 def slow_queries_by_warehouse(spark: SparkSession, feed_dir: str, as_of: AsOf = None) -> DataFrame:
     """Per warehouse: statements, slow statements, mean and longest time, and its name."""
     cfg, feeds = _setup(spark, feed_dir, as_of)
     return ST.slow_queries_by_warehouse(
-        silver_query_history(spark, feed_dir, cfg.as_of), feeds.read("warehouse_feed"), cfg
+        silver_query_history.plan(spark, feed_dir, cfg.as_of), feeds.read("warehouse_feed"), cfg
     )
 
 
 def top_slow_query_users(spark: SparkSession, feed_dir: str, as_of: AsOf = None) -> DataFrame:
     """The ten users with the most slow statements."""
     cfg = resolve_config(spark, as_of)
-    return ST.top_slow_users(silver_query_history(spark, feed_dir, cfg.as_of), cfg)
+    return ST.top_slow_users(silver_query_history.plan(spark, feed_dir, cfg.as_of), cfg)
 
 
 def query_errors_by_statement_type(spark: SparkSession, feed_dir: str, as_of: AsOf = None) -> DataFrame:
     """Per statement type: statements, failed statements and failure share."""
-    return ST.errors_by_statement_type(silver_query_history(spark, feed_dir, as_of))
+    return ST.errors_by_statement_type(silver_query_history.plan(spark, feed_dir, as_of))
 
 
 def user_query_sessions(spark: SparkSession, feed_dir: str, as_of: AsOf = None) -> DataFrame:
@@ -528,36 +582,36 @@ def warehouse_concurrency_peak(spark: SparkSession, feed_dir: str, as_of: AsOf =
     """Per warehouse and UTC day: peak running statements, when, and the warehouse's cluster limit."""
     cfg, feeds = _setup(spark, feed_dir, as_of)
     return ST.warehouse_concurrency_peak(
-        bronze_sql_query_history(spark, feed_dir, cfg.as_of), feeds.read("warehouse_feed")
+        bronze_sql_query_history.plan(spark, feed_dir, cfg.as_of), feeds.read("warehouse_feed")
     )
 
 
 def warehouse_hourly_load(spark: SparkSession, feed_dir: str, as_of: AsOf = None) -> DataFrame:
     """Per warehouse and UTC hour: statements, summed duration, slow statements."""
     cfg = resolve_config(spark, as_of)
-    return ST.warehouse_hourly_load(bronze_sql_query_history(spark, feed_dir, cfg.as_of), cfg)
+    return ST.warehouse_hourly_load(bronze_sql_query_history.plan(spark, feed_dir, cfg.as_of), cfg)
 
 
 def approx_query_latency_percentiles(spark: SparkSession, feed_dir: str, as_of: AsOf = None) -> DataFrame:
     """Per warehouse: approximate p50, p90 and p99 execution time."""
-    return ST.latency_percentiles(silver_query_history(spark, feed_dir, as_of))
+    return ST.latency_percentiles(silver_query_history.plan(spark, feed_dir, as_of))
 
 
 def approx_distinct_users_per_warehouse(spark: SparkSession, feed_dir: str, as_of: AsOf = None) -> DataFrame:
     """Per warehouse and UTC day: statements and approximate distinct users."""
-    return ST.distinct_users_per_warehouse(bronze_sql_query_history(spark, feed_dir, as_of))
+    return ST.distinct_users_per_warehouse(bronze_sql_query_history.plan(spark, feed_dir, as_of))
 
 
 def stale_tables_by_schema(spark: SparkSession, feed_dir: str, as_of: AsOf = None) -> DataFrame:
     """Per catalog and schema: base tables, stale ones and bytes held by stale ones."""
     cfg = resolve_config(spark, as_of)
-    return TB.stale_by_schema(bronze_table_metadata(spark, feed_dir, cfg.as_of), cfg)
+    return TB.stale_by_schema(bronze_table_metadata.plan(spark, feed_dir, cfg.as_of), cfg)
 
 
 def largest_stale_tables(spark: SparkSession, feed_dir: str, as_of: AsOf = None) -> DataFrame:
     """The hundred largest stale base tables with whole days idle."""
     cfg = resolve_config(spark, as_of)
-    return TB.largest_stale(bronze_table_metadata(spark, feed_dir, cfg.as_of), cfg)
+    return TB.largest_stale(bronze_table_metadata.plan(spark, feed_dir, cfg.as_of), cfg)
 
 
 # -- continuous jobs -------------------------------------------------------------
@@ -622,7 +676,7 @@ def run_failure_forecast(spark: SparkSession, feed_dir: str, as_of: AsOf = None)
     """Failure probability of the runs of the last week, learned from the runs before it."""
     cfg = resolve_config(spark, as_of)
     return FC.failure_forecast(
-        bronze_job_runs(spark, feed_dir, cfg.as_of), bronze_job_definitions(spark, feed_dir, cfg.as_of), cfg
+        bronze_job_runs.plan(spark, feed_dir, cfg.as_of), bronze_job_definitions.plan(spark, feed_dir, cfg.as_of), cfg
     )
 
 

@@ -1,22 +1,28 @@
 """Layered table store: one Spark database per layer, tables replaced whole.
 
 Each layer ``bronze``, ``silver`` and ``gold`` of a namespace is the database
-``<namespace>_<layer>``.  A table is written by full overwrite to a fixed
-path under the store root and registered in the catalog at that path, so a
-rerun (in the same or another process, or after a stop halfway through a
-write) simply replaces it: refreshes are idempotent and restartable.
+``<namespace>_<layer>``.  A write stores the whole table as a new version and
+then points the catalog to it.  Runs at the same time do not disturb each
+other: a run reads the versions that it wrote itself, and else the newest
+complete one.  Refreshes are idempotent and restartable.
 """
 
 from __future__ import annotations
 
 import threading
+import uuid
 from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
+from opsvital.sources.versions import VersionedFolder
+
 LAYERS = ("bronze", "silver", "gold")
 
+# Stores of one process share its catalog.
+_catalog = threading.RLock()
+
 
 @dataclass(frozen=True)
 class WriteResult:
@@ -43,8 +49,8 @@ class TableStore:
         self.spark = spark
         self.namespace = namespace
         self.root = (root or spark.conf.get("spark.sql.warehouse.dir")).rstrip("/")
-        self._lock = threading.Lock()
         self._ensured: set[str] = set()
+        self._own: dict[tuple[str, str], str] = {}
 
     # -- names and places -------------------------------------------------
     def database(self, layer: str) -> str:
@@ -61,7 +67,7 @@ class TableStore:
 
     def ensure_layers(self, layers=LAYERS) -> None:
         """Create the layer databases if absent (safe to call from concurrent writers)."""
-        with self._lock:
+        with _catalog:
             for layer in layers:
                 if layer in self._ensured:
                     continue
@@ -71,27 +77,21 @@ class TableStore:
                 self._ensured.add(layer)
 
     # -- reads --------------------------------------------------------------
+    def _version(self, layer: str, table: str) -> str | None:
+        own = self._own.get((layer, table))
+        return own or VersionedFolder(self.spark, self.location(layer, table)).newest()
+
     def exists(self, layer: str, table: str) -> bool:
-        """True when the table is in the catalog or was stored under the root by an earlier session."""
-        if self.spark.catalog.tableExists(f"{self.database(layer)}.{table}"):
+        """True when the table or view is stored, by this or an earlier session."""
+        if self._version(layer, table):
             return True
-        return self._attach(layer, table)
-
-    def _attach(self, layer: str, table: str) -> bool:
-        """Register a table stored at its location by another session (catalogs may be per session)."""
-        try:
-            self.spark.read.parquet(self.location(layer, table)).schema
-        except AnalysisException:
-            return False
-        self.ensure_layers([layer])
-        self.spark.sql(
-            f"CREATE TABLE IF NOT EXISTS {self.qualified(layer, table)} USING parquet "
-            f"LOCATION '{self.location(layer, table)}'"
-        )
-        return True
+        return self.spark.catalog.tableExists(f"{self.database(layer)}.{table}")
 
     def read(self, layer: str, table: str) -> DataFrame:
-        """The stored table, from the catalog."""
+        """The stored table: the version this store wrote, else the newest one."""
+        version = self._version(layer, table)
+        if version:
+            return self.spark.read.parquet(version)
         if not self.exists(layer, table):
             raise LookupError(f"table {self.database(layer)}.{table} is not stored")
         return self.spark.table(self.qualified(layer, table))
@@ -107,18 +107,27 @@ class TableStore:
         self.ensure_layers([layer])
         if skip_empty and df.isEmpty():
             return WriteResult(layer, table, None, skipped=True)
-        (
-            df.write.mode("overwrite")
-            .format("parquet")
-            .option("path", self.location(layer, table))
-            .saveAsTable(self.qualified(layer, table))
-        )
-        return WriteResult(layer, table, self.read(layer, table).count())
+        version = VersionedFolder(self.spark, self.location(layer, table)).write(df)
+        self._own[layer, table] = version
+        self._register(layer, table, version)
+        return WriteResult(layer, table, self.spark.read.parquet(version).count())
+
+    def _register(self, layer: str, table: str, version: str) -> None:
+        """Point the catalog's table to a version, so that SQL and views find it."""
+        name = self.qualified(layer, table)
+        with _catalog:
+            if self.spark.catalog.tableExists(f"{self.database(layer)}.{table}"):
+                if self.spark.table(name).schema == self.spark.read.parquet(version).schema:
+                    self.spark.sql(f"ALTER TABLE {name} SET LOCATION '{version}'")
+                    return
+                self.spark.sql(f"DROP TABLE {name}")
+            self.spark.sql(f"CREATE TABLE {name} USING parquet LOCATION '{version}'")
 
     def publish_view(self, layer: str, view: str, select_sql: str) -> None:
         """Create or replace a catalog view whose body is ``select_sql``."""
         self.ensure_layers([layer])
-        self.spark.sql(f"CREATE OR REPLACE VIEW {self.qualified(layer, view)} AS {select_sql}")
+        with _catalog:
+            self.spark.sql(f"CREATE OR REPLACE VIEW {self.qualified(layer, view)} AS {select_sql}")
 
 
 def results_frame(spark: SparkSession, results: list[WriteResult], with_layer: bool = False) -> DataFrame:
@@ -137,10 +146,10 @@ def results_frame(spark: SparkSession, results: list[WriteResult], with_layer: b
 class RunLedger:
     """Which tables a refresh has finished, per reporting instant.
 
-    One small Parquet folder per ``as_of`` under the store root records each
-    table as soon as it is written.  A resumed refresh reads back the entries
-    of its own ``as_of`` (at most one per table) and skips what is already
-    done, so a stop late in a long refresh does not redo its early layers.
+    Each finished table adds a small Parquet folder of its own under the store
+    root.  A resumed refresh reads back the entries of its own ``as_of`` (at most
+    one per table) and skips what is already done, so a stop late in a long
+    refresh does not redo its early layers.
     """
 
     SCHEMA = "run long, layer string, table_name string, rows_written long"
@@ -148,9 +157,6 @@ class RunLedger:
     def __init__(self, store: TableStore):
         self.store = store
         self.path = f"{store.root}/{store.namespace}_runs"
-        # Appends to one folder share the committer's staging area, so
-        # concurrent table writers record their entries one at a time.
-        self._lock = threading.Lock()
 
     @staticmethod
     def _run_key(as_of) -> int:
@@ -159,13 +165,12 @@ class RunLedger:
     def record(self, as_of, result: WriteResult) -> None:
         spark = self.store.spark
         row = [(self._run_key(as_of), result.layer, result.table_name, result.rows_written)]
-        with self._lock:
-            spark.createDataFrame(row, self.SCHEMA).write.mode("append").partitionBy("run").parquet(self.path)
+        spark.createDataFrame(row, self.SCHEMA).write.parquet(f"{self.path}/{uuid.uuid4().hex}")
 
     def finished(self, as_of) -> dict[tuple[str, str], int | None]:
         spark = self.store.spark
         try:
-            entries = spark.read.schema(self.SCHEMA).parquet(self.path)
+            entries = spark.read.schema(self.SCHEMA).option("recursiveFileLookup", True).parquet(self.path)
         except AnalysisException:
             return {}
         mine = entries.where(entries["run"] == self._run_key(as_of)).select("layer", "table_name", "rows_written")

@@ -3,9 +3,9 @@
 Each job reads a feed folder as a file stream (files in arrival order) with
 the feed's declared schema, keeps its aggregation state in a checkpoint, and
 publishes the complete current result to a Parquet table after every
-micro-batch.  Publishing the whole result by overwrite makes the sink
-idempotent: if a batch is replayed after a failure, the table is simply
-rewritten with the same content, so a restart neither loses nor double
+micro-batch.  Publishing the whole result as a new version makes the sink
+idempotent: if a batch is replayed after a failure, the same content is
+published again, so a restart neither loses nor double
 counts rows.  No watermark is set because no record may be dropped for
 being late; the state therefore holds one row per group (per cluster and
 resource, per hour and resource, per job), which grows with the fleet and
@@ -29,6 +29,7 @@ from opsvital.operators import bronze as B
 from opsvital.operators import diagnostics as D
 from opsvital.operators import gold as G
 from opsvital.sources.schemas import FEED_SCHEMAS
+from opsvital.sources.versions import VersionedFolder
 
 
 def read_feed_stream(spark: SparkSession, feed_root: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -96,8 +97,10 @@ def run_complete(result: DataFrame, places: StreamPlaces, until_done: bool = Tru
     (available-now trigger); otherwise it keeps running and the caller owns it.
     """
 
+    spark = result.sparkSession
+
     def publish(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(places.table)
+        VersionedFolder(spark, places.table).write(batch)
 
     writer = (
         result.writeStream.outputMode("complete")
@@ -114,7 +117,8 @@ def run_complete(result: DataFrame, places: StreamPlaces, until_done: bool = Tru
 def read_published(spark: SparkSession, places: StreamPlaces, schema) -> DataFrame:
     """The table a continuous job publishes (empty with ``schema`` before its first batch)."""
     try:
-        return spark.read.schema(schema).parquet(places.table)
+        newest = VersionedFolder(spark, places.table).newest()
+        return spark.read.schema(schema).parquet(newest or places.table)
     except AnalysisException:
         return spark.createDataFrame([], schema)
 
