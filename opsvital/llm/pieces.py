@@ -32,7 +32,7 @@ from opsvital.llm.common import RecentWords, table, text_or_empty
 
 MODEL = "piece_bpe_32k.model"
 # Recent pairs of pieces whose fit is remembered.
-REMEMBERED = 500_000
+REMEMBERED = 200_000
 # A word with the spaces before it, or a line end.  No piece has a space after
 # another character or holds a line end, so words are encoded independently.
 WORD = re.compile(r" *[^ \n]+| +|\n")
