@@ -16,13 +16,13 @@ def plan_of(df) -> str:
 
 
 def test_lookback_filter_reaches_the_scan(spark, small_dir):
-    plan = plan_of(R.monitor_clusters(spark, small_dir))
+    plan = plan_of(R.monitor_clusters.plan(spark, small_dir))
     assert "PushedFilters" in plan and "GreaterThanOrEqual(TimeGenerated" in plan
     assert "EqualTo(Category,Clusters)" in plan
 
 
 def test_scan_reads_only_needed_columns(spark, small_dir):
-    plan = plan_of(R.gold_query_performance_metrics(spark, small_dir))
+    plan = plan_of(R.gold_query_performance_metrics.plan(spark, small_dir))
     read_schema = [line for line in plan.splitlines() if "ReadSchema" in line]
     assert read_schema and all("query_text" not in line for line in read_schema)
 
@@ -34,7 +34,8 @@ def test_no_python_in_the_reports(spark, small_dir):
         R.user_query_sessions, R.slow_queries_by_warehouse, R.largest_stale_tables, R.monitor_storage,
     ]
     for report in lazy:
-        plan = plan_of(report(spark, small_dir))
+        # Stored reports are judged by the plan that fills their table.
+        plan = plan_of(getattr(report, "plan", report)(spark, small_dir))
         assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan, report.__name__
 
 
