@@ -6,6 +6,7 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from opsvital.llm import decision_list, site_quality, vector_search
+from opsvital.llm.common import settle
 from opsvital.llm.statistics import COUNTS, measured
 
 
@@ -16,7 +17,7 @@ def _stats(spark, folder):
 
 def test_classifiers_hold_out(spark, mid_dir):
     """Trained on two thirds of the labels, tested on the rest."""
-    stats = _stats(spark, mid_dir).localCheckpoint()
+    stats = settle(_stats(spark, mid_dir))
     labels = spark.read.parquet(f"{mid_dir}/labels.parquet")
     known, rest = labels.where("doc_id % 3 > 0"), labels.where("doc_id % 3 = 0")
     judged = site_quality.judged(stats, site_quality.document_evidence(stats, known)).drop("quality")

@@ -53,6 +53,20 @@ def test_statistics(spark, odd_dir):
         assert counts == [len(words), sum(map(len, words)), symbols, len(lines) - len(set(lines)), len(repeated)]
 
 
+def test_copies_that_only_resemble_their_source(spark):
+    """Copies with edits of their own are near duplicates of the source, hardly of one another."""
+    source = [f"w{i}" for i in range(200)]
+    rows = [(100, " ".join(source))]
+    for n in range(200):
+        copy = list(source)
+        for k in range(4):
+            copy[(n * 7 + k * 50) % 200] = f"edit{n}x{k}"
+        rows.append((n if n < 100 else n + 1, " ".join(copy)))
+    assert minhash.similarity(rows[0][1], rows[5][1]) >= 0.8 > minhash.similarity(rows[1][1], rows[5][1])
+    found = minhash.duplicate_classes(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert len(found) == 201 and {r.class_id for r in found} == {0}
+
+
 def test_near_duplicates(spark, odd, none):
     found = dict(minhash.duplicate_classes(odd).collect())
     assert found == {1: 1, 2: 2, 3: 3, 4: 4, 5: 5, 6: 5, 7: 7}
