@@ -13,7 +13,7 @@ equal to their similarity.  Only points before a time by which all registers
 are almost surely filled are drawn, so long documents cost about one draw for
 each shingle.
 
-Registers are banded, and documents that share a band are compared with three
+Registers are banded, and documents that share a band are compared with two
 documents of that band by their exact shared counts.  What is still apart then
 is compared again in the finer groups of documents that share several bands.
 """
@@ -38,6 +38,8 @@ BANDS, ROWS = 25, 5
 # Bands that must agree in a row, from pass to pass: large groups of loosely
 # similar documents are split ever finer, until close ones meet.
 WIDTHS = (1, 2, 4)
+# Groups up to this size have all their pairs compared.
+ALL_PAIRED = 3
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 STEP = np.uint64(0x9E3779B97F4A7C15)
@@ -145,39 +147,47 @@ def _verify(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield batch.loc[close, ["a", "b"]]
 
 
-def _candidates(nodes: DataFrame, width: int) -> DataFrame:
-    """Pairs ``a`` > ``b`` of documents that share ``width`` bands in a row but no class yet.
+def _groups(nodes: DataFrame, width: int) -> DataFrame:
+    """Documents ``a`` by the ``key`` of ``width`` bands in a row, with the first, last and number of its group.
 
-    Each document is paired with the first, the last and the most central
-    document of its group, the one that shares the most bands with others.
-    Pairs so grow with the documents, not with the square of a group.
+    Groups of one are left out.
     """
     around = F.concat("bands", F.slice("bands", 1, width - 1)) if width > 1 else F.col("bands")
     keys = F.transform(F.sequence(F.lit(1), F.lit(BANDS)), lambda i: F.xxhash64(i, F.slice(around, i, width)))
-    member = F.struct("a", "class")
-    shared = nodes.select("a", "class", F.explode(keys).alias("key"))
-    groups = shared.groupBy("key").agg(
-        F.min(member).alias("low"),
-        F.max(member).alias("high"),
-        F.count(F.lit(1)).alias("n"),
-        (F.min("class") < F.max("class")).alias("open"),
-    )
-    members = settle(shared.join(groups.where("open").drop("open"), "key"))
-    # The first and the last document leave no pair out in groups of up to three.
-    crowded = members.where(F.col("n") > 3).select("key", "a", "class", "n")
+    shared = nodes.select("a", F.explode(keys).alias("key"))
+    groups = shared.groupBy("key").agg(F.min("a").alias("low"), F.max("a").alias("high"), F.count(F.lit(1)).alias("n"))
+    return shared.join(groups.where(F.col("n") > 1), "key")
+
+
+def _candidates(members: DataFrame) -> DataFrame:
+    """Pairs ``a`` > ``b`` of documents that share a group.
+
+    Each document is paired with two others of its group: the first and the
+    last one in groups of up to three, which leaves no pair out, else the first
+    and the most central one, which shares the most bands with others.  Pairs
+    so grow with the documents, not with the square of a group.
+    """
+    crowded = members.where(F.col("n") > ALL_PAIRED)
     central = crowded.groupBy("a").agg(F.sum("n").alias("met"))
-    hubs = crowded.join(central, "a").groupBy("key").agg(F.max(F.struct("met", "a", "class")).alias("hub"))
-    hubs = hubs.select("key", F.struct("hub.a", "hub.class").alias("b"))
-    pairs = members.select("a", "class", F.explode(F.array("low", "high")).alias("b")).union(
-        crowded.join(hubs, "key").select("a", "class", "b")
-    )
+    hubs = crowded.join(central, "a").groupBy("key").agg(F.max(F.struct("met", "a"))["a"].alias("hub"))
+    small = members.where(F.col("n") <= ALL_PAIRED).select("a", F.explode(F.array("low", "high")).alias("b"))
+    large = crowded.join(hubs, "key").select("a", F.explode(F.array("low", "hub")).alias("b"))
     return (
-        pairs.where(F.col("class") != F.col("b.class"))
-        .select(F.greatest("a", "b.a").alias("a"), F.least("a", "b.a").alias("b"))
+        small.union(large)
+        .where(F.col("a") != F.col("b"))
+        .select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
         .distinct()
     )
 
 
+def _apart(pairs: DataFrame, classes: DataFrame) -> DataFrame:
+    """The ``pairs`` whose documents are in different classes."""
+    of_a = classes.select(F.col("node").alias("a"), F.col("component").alias("class_a"))
+    of_b = classes.select(F.col("node").alias("b"), F.col("component").alias("class_b"))
+    known = pairs.join(of_a, "a", "left").join(of_b, "b", "left")
+    return known.where(F.coalesce("class_a", "a") != F.coalesce("class_b", "b")).select("a", "b")
+
+
 def _verified(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     """The ``pairs`` whose texts are near duplicates by their exact shared counts."""
     involved = pairs.select("a").union(pairs.select("b")).distinct().withColumnRenamed("a", "doc_id")
@@ -202,24 +212,20 @@ def duplicate_classes(docs: DataFrame) -> DataFrame:
     signed = settle(hashed.mapInPandas(_sign, "doc_id long, copy binary, bands array<long>"))
     worded = signed.where(F.col("bands").isNotNull())
     firsts = settle(worded.groupBy("copy").agg(F.min(F.struct("doc_id", "bands")).alias("first")))
-    nodes = firsts.select(F.col("first.doc_id").alias("a"), "first.bands", F.col("first.doc_id").alias("class"))
-    classes = None
+    nodes, classes = firsts.select(F.col("first.doc_id").alias("a"), "first.bands"), None
     for width in WIDTHS:
-        pairs = settle(_candidates(nodes, width))
-        if pairs.isEmpty():
-            continue
+        members = settle(_groups(nodes, width))
+        pairs = _candidates(members)
+        pairs = settle(_apart(pairs, classes) if classes else pairs)
         links = _verified(pairs, texts)
-        if classes is not None:
-            links = links.union(classes.select("node", "component"))
-        classes = settle(connected_components(links))
-        found = classes.withColumnRenamed("node", "a")
-        nodes = settle(
-            nodes.drop("class").join(found, "a", "left").select("a", "bands", F.coalesce("component", "a").alias("class"))
-        )
+        classes = settle(connected_components(links.union(classes) if classes else links))
+        # Smaller groups have been compared in full.
+        crowded = members.where(F.col("n") > ALL_PAIRED).select("a").distinct()
+        nodes = nodes.join(crowded, "a", "left_semi")
     by_copy = settle(
-        firsts.select("copy", F.col("first.doc_id").alias("a"))
-        .join(nodes.select("a", F.col("class").alias("class_id")), "a")
-        .select("copy", "class_id")
+        firsts.select("copy", F.col("first.doc_id").alias("node"))
+        .join(classes, "node", "left")
+        .select("copy", F.coalesce("component", "node").alias("class_id"))
     )
     own = signed.select("doc_id", F.when(F.col("bands").isNotNull(), F.col("copy")).alias("copy"))
     return own.join(by_copy, "copy", "left").select("doc_id", F.coalesce("class_id", "doc_id").alias("class_id"))
