@@ -69,17 +69,28 @@ def utc_hour_of_day(c: Column | str) -> Column:
     return F.pmod(F.floor(F.unix_seconds(_col(c)) / F.lit(3_600)), F.lit(24)).cast("int")
 
 
+STRICT_JSON = {"allowSingleQuotes": "false"}
+
+
 def json_is_valid(c: Column | str) -> Column:
-    """True when the text parses as one JSON document; NULL text is not valid."""
-    return F.try_parse_json(_col(c)).isNotNull()
+    """True when the text is exactly one JSON document; NULL text is not valid.
+
+    Spark's parsers stop after the first document.  Inside an array and inside
+    an object the text has to end where its document ends: whatever closes one
+    of the two early breaks the other.
+    """
+    c = _col(c)
+    listed = F.from_json(F.concat(F.lit("["), c, F.lit("]")), "array<string>", STRICT_JSON)
+    held = F.from_json(F.concat(F.lit('{"a":'), c, F.lit("}")), "a string", STRICT_JSON)["a"]
+    is_null = F.btrim(c, F.lit(" \t\r\n")) == "null"
+    return F.coalesce((F.size(listed) == 1) & (held.isNotNull() | is_null), F.lit(False))
 
 
 def json_key(c: Column | str, key: str) -> Column:
     """Top-level ``key`` of JSON text as text (case-sensitive).
 
-    NULL when the text is NULL or malformed (a document cut short anywhere,
-    even after the key, yields NULL), the key is missing, or its value is JSON
-    null; a non-string value comes back as its JSON text.  The streaming
-    parser only materialises the value, not the whole multi-kilobyte record.
+    NULL when the text is not valid by :func:`json_is_valid`, the key is
+    missing, or its value is JSON null; a non-string value comes back as its
+    JSON text, and of a repeated key the first value counts.
     """
-    return F.get_json_object(_col(c), f"$.{key}")
+    return F.when(json_is_valid(c), F.get_json_object(_col(c), f"$.{key}"))

@@ -100,7 +100,11 @@ def feed_quality_report(
             True,
         ),
         job_feed.agg(
-            (F.count(F.lit(1)) - F.count_distinct("job_id") - F.max(F.when(F.col("job_id").isNull(), 1).otherwise(0)))
+            (
+                F.count(F.lit(1))
+                - F.count_distinct("job_id")
+                - F.coalesce(F.max(F.when(F.col("job_id").isNull(), 1).otherwise(0)), F.lit(0))
+            )
             .cast("bigint")
             .alias("violations")
         ).select(F.lit("job_feed").alias("table_name"), F.lit("repeated_job_id").alias("rule"), "violations"),

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import math
 
 import pandas as pd
@@ -80,22 +81,40 @@ def test_load_forecast_equals_brute_force(spark, small_dir):
     log = spark.read.parquet(f"{small_dir}/query_log.parquet").select("warehouse_id", "start_time").toPandas()
     log["start_time"] = pd.to_datetime(log.start_time, utc=True)
     day0 = pd.Timestamp("2027-01-01", tz="UTC")
-    hist = log[(log.start_time >= day0 - pd.Timedelta(days=28)) & (log.start_time < day0) & log.warehouse_id.notna()]
+    hist = log[(log.start_time < day0) & log.warehouse_id.notna()].copy()
+    hist["age"] = (day0 - hist.start_time.dt.floor("D")).dt.days
+    hist["weight"] = 0.5 ** (hist.age / 14)
+    ages = range(1, hist.age.max() + 1)
+    total, weekdays = (sum(0.5 ** (k / 14) for k in ages if k % step == 0) for step in (1, 7))
     for wh in hist.warehouse_id.unique():
         mine = got[got.warehouse_id == wh]
         assert len(mine) == 24
         own = hist[hist.warehouse_id == wh]
-        factor = (len(own[own.start_time.dt.dayofweek == day0.dayofweek]) / 4) / (len(own) / 28)
+        same = own[own.start_time.dt.dayofweek == day0.dayofweek]
+        factor = (same.weight.sum() / weekdays) / (own.weight.sum() / total)
         for hour in (0, 9, 13, 22):
-            expected = len(own[own.start_time.dt.hour == hour]) / 28 * factor
+            expected = own[own.start_time.dt.hour == hour].weight.sum() / total * factor
             row = mine[pd.to_datetime(mine.forecast_hour).dt.hour == hour].iloc[0]
             assert math.isclose(row.expected_queries, expected, rel_tol=1e-9, abs_tol=1e-12)
 
 
+def test_load_forecast_ignores_what_follows_and_keeps_quiet_warehouses(spark):
+    """Made-up statements: one warehouse quiet for a year, and statements after the reporting instant."""
+    as_of = dt.datetime(2026, 6, 10, 12, tzinfo=dt.timezone.utc)
+    before = [("quiet", as_of - dt.timedelta(days=400)), ("busy", as_of - dt.timedelta(days=3))]
+    after = [("busy", as_of + dt.timedelta(hours=1)), ("new", as_of + dt.timedelta(days=1))]
+    names = spark.createDataFrame([], "id string, name string")
+
+    def forecast(rows):
+        log = spark.createDataFrame(rows, "warehouse_id string, start_time timestamp")
+        return sorted(FC.hourly_load_forecast(log, names, RunConfig(as_of=as_of)).collect(), key=str)
+
+    found = forecast(before)
+    assert len(found) == 48 and found == forecast(before + after)
+
+
 def test_load_forecast_beats_baselines_on_held_out_days(spark, data_root_dir):
     """Forecast days the history has not seen; squared error against the actual hourly counts."""
-    import datetime as dt
-
     from opsvital.functions import utc_hour
 
     feeds = f"{data_root_dir}/sf0.1"

@@ -32,6 +32,27 @@ def test_duration_from_raw_epochs(spark):
     assert [r.d for r in df.collect()] == [None, None, None, 15, -20, 1704067200000 - 1704067200000000]
 
 
+def test_json_text_must_be_one_document(spark):
+    """Made-up texts: each is exactly one JSON document or not valid at all."""
+    texts = {
+        '{"k":"a"}': ("a", True),
+        ' {"k":"a"}\n': ("a", True),
+        '{"k":"a","k":"b"}': ("a", True),
+        '{"k":"a"} trailing': (None, False),
+        '{"k":"a"}{"k":"b"}': (None, False),
+        '{"k":"a"},{"k":"b"}': (None, False),
+        '{"k":"a"}]': (None, False),
+        '{"k":"a"}}': (None, False),
+        "{'k':'a'}": (None, False),
+        '{"k":"a"': (None, False),
+        "": (None, False),
+        "null": (None, True),
+        "[1]": (None, True),
+    }
+    rows = spark.createDataFrame([(t,) for t in texts], "p string").select("p", json_key("p", "k"), json_is_valid("p"))
+    assert {p: (k, v) for p, k, v in rows.collect()} == texts
+
+
 def test_json_key_rules(spark):
     # Properties made up for the test, including a deliberately truncated one.
     texts = ['{"ClusterId": "a"}', '{"ClusterId": "a', '{"clusterId": "a"}', '{"ClusterId": null}', None, "props", '{"ClusterId": 7}']
