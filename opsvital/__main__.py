@@ -14,8 +14,9 @@ from __future__ import annotations
 import argparse
 import inspect
 import sys
+from datetime import datetime, timezone
 
-from opsvital.config import resolve_config
+from opsvital.config import AS_OF_SETTING, RunConfig, resolve_config
 from opsvital.plans import refresh
 from opsvital.plans import reports
 from opsvital.sources import FeedSource, TableStore, results_frame
@@ -34,7 +35,10 @@ def main(argv: list[str] | None = None) -> int:
     sub = parser.add_subparsers(dest="command", required=True)
     run = sub.add_parser("refresh", help="refresh bronze, silver and gold")
     run.add_argument("--feeds", required=True)
-    run.add_argument("--as-of")
+    run.add_argument("--as-of", help="reporting instant, by default the session's or the current time")
+    run.add_argument("--lookback-days", type=int, default=RunConfig.lookback_days)
+    run.add_argument("--slow-ms", type=int, default=RunConfig.slow_ms)
+    run.add_argument("--stale-days", type=int, default=RunConfig.stale_days)
     run.add_argument("--namespace", default="opsvital")
     run.add_argument("--format", default="parquet", choices=["parquet", "json"])
     run.add_argument("--views", action="store_true", help="also publish the silver views")
@@ -44,7 +48,7 @@ def main(argv: list[str] | None = None) -> int:
     one = sub.add_parser("report", help="run one report")
     one.add_argument("name", choices=report_names())
     one.add_argument("--feeds", required=True)
-    one.add_argument("--as-of")
+    one.add_argument("--as-of", help="reporting instant, by default the session's or the current time")
     one.add_argument("--out")
     sub.add_parser("list", help="list the reports")
     args = parser.parse_args(argv)
@@ -56,8 +60,11 @@ def main(argv: list[str] | None = None) -> int:
     from pyspark.sql import SparkSession
 
     spark = SparkSession.builder.appName(f"opsvital-{args.command}").getOrCreate()
+    as_of = args.as_of or spark.conf.get(AS_OF_SETTING, None) or datetime.now(timezone.utc)
     if args.command == "refresh":
-        cfg = resolve_config(spark, args.as_of)
+        cfg = resolve_config(
+            spark, as_of, lookback_days=args.lookback_days, slow_ms=args.slow_ms, stale_days=args.stale_days
+        )
         store = TableStore(spark, namespace=args.namespace)
         sources = refresh.default_sources(FeedSource(spark, args.feeds, args.format))
         results = refresh.refresh_all(store, sources, cfg, resume=args.resume)
@@ -65,7 +72,7 @@ def main(argv: list[str] | None = None) -> int:
             refresh.publish_views(store, cfg)
         results_frame(spark, results, with_layer=True).show(100, truncate=False)
         return 0
-    df = getattr(reports, args.name)(spark, args.feeds, args.as_of)
+    df = getattr(reports, args.name)(spark, args.feeds, as_of)
     if args.out:
         df.write.mode("overwrite").parquet(args.out)
     else:
