@@ -106,3 +106,38 @@ def test_checkpoints_when_exchanges_are_not_reused(spark, mid_dir):
             assert_same_rows(R.job_failure_streaks(spark, mid_dir), con, render_sql(RU.JOB_FAILURE_STREAKS_SQL, RunConfig()))
     finally:
         spark.conf.set("spark.sql.exchange.reuse", previous)
+
+
+def _instants(spark, rows, names):
+    """Rows whose last two columns are given in epoch seconds and become timestamps."""
+    df = spark.createDataFrame(rows, names)
+    return df.withColumns({c: F.timestamp_seconds(c) for c in df.columns[-2:]})
+
+
+@pytest.mark.parametrize("zone", ["UTC", "America/New_York"])
+def test_sessions_do_not_depend_on_the_time_zone(spark, zone):
+    autumn = 1793509200  # 2026-11-01 05:00 UTC, an hour before clocks in New York go back
+    far = 253402300000  # in the year 9999
+    starts = [autumn, autumn + 1200, autumn + 4800, far, None]
+    statements = _instants(
+        spark, [("u", str(i), s, s) for i, s in enumerate(starts)], "user_email string, query_id string, start_time long, e long"
+    )
+    saved = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", zone)
+    try:
+        found = ST.user_sessions(statements).select(F.unix_seconds("session_start"), "query_count").collect()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", saved)
+    assert sorted(map(tuple, found), key=repr) == sorted([(None, 1), (autumn, 2), (autumn + 4800, 1), (far, 1)], key=repr)
+
+
+def test_statements_that_run_past_midnight_count_on_the_next_day(spark):
+    day = 86400
+    spans = [("a", day - 100, day + 50), ("b", day - 60, day + 60), ("c", day + 500, day + 600), ("d", 10, day)]
+    history = _instants(
+        spark, [("w", *s) for s in spans], "warehouse_id string, query_id string, start_time long, end_time long"
+    )
+    warehouses = spark.createDataFrame([("w", "main", 2)], "id string, name string, max_num_clusters int")
+    peaks = ST.warehouse_concurrency_peak(history, warehouses)
+    found = peaks.select("peak_concurrent_statements", F.unix_seconds("peak_at")).orderBy("day").collect()
+    assert [tuple(r) for r in found] == [(3, day - 60), (2, day)]
