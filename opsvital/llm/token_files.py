@@ -50,20 +50,33 @@ class WordEncoder:
     """
 
     between = re.compile(r"(?<=\S) (?=\S)")
+    # A space at an end of the text or beside other white space.
+    loose = re.compile(r" (?:(?!\S)|(?<!\S ))")
 
     def __init__(self, path: str):
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True
+        vocabulary = self.tokenizer.get_vocab()
+        # Whether an id stands for text that begins with a space.
+        self.spaced = np.zeros(max(vocabulary.values()) + 1, bool)
+        self.spaced[[i for piece, i in vocabulary.items() if piece.startswith("Ġ")]] = True
         self.known = RecentWords()
 
     def encode(self, text: str) -> np.ndarray:
-        first, *words = text.split(" ")
-        if any(not w or w[0].isspace() or w[-1].isspace() for w in (first, *words)):
-            first, *words = self.between.split(text)
+        first, *words = self.between.split(text) if self.loose.search(text) else text.split(" ")
         begin = self._ids([first])[0]
-        return np.frombuffer(begin + b"".join(self.known.values(words, lambda new: self._ids([" " + w for w in new]))), "<u4")
+        return np.frombuffer(begin + b"".join(self.known.values(words, self._new)), "<u4")
+
+    def _new(self, words: list[str]) -> list[bytes]:
+        """Ids of words with a space before each, encoded as one text and cut where an id begins with a space."""
+        joined = self._ids(["".join(" " + w for w in words)])[0]
+        starts = np.flatnonzero(self.spaced[np.frombuffer(joined, "<u4")])
+        if len(starts) > len(words):  # some hold runs of spaces themselves
+            return self._ids([" " + w for w in words])
+        cuts = [*(4 * starts).tolist(), len(joined)]
+        return [joined[a:b] for a, b in zip(cuts, cuts[1:])]
 
     def _ids(self, texts: list[str]) -> list[bytes]:
         return [np.array(e.ids, "<u4").tobytes() for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
@@ -102,9 +115,13 @@ def compress(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, int]:
             break
         chosen.sort()
         wanted = np.array(chosen)
-        place = np.minimum(np.searchsorted(wanted, pairs), len(wanted) - 1)
-        at = np.flatnonzero(wanted[place] == pairs)
-        symbols[at] = first + len(rules) + place[at]
+        begins, closes = np.zeros((2, first + len(rules)), bool)
+        begins[wanted >> 32] = closes[wanted & 0xFFFFFFFF] = True
+        near = np.flatnonzero(begins[symbols[:-1]] & closes[symbols[1:]])
+        place = np.minimum(np.searchsorted(wanted, pairs[near]), len(wanted) - 1)
+        held = wanted[place] == pairs[near]
+        at = near[held]
+        symbols[at] = first + len(rules) + place[held]
         symbols = np.delete(symbols, at + 1)
         for pair in chosen:
             rule = pair >> 32, pair & 0xFFFFFFFF
