@@ -163,7 +163,7 @@ def secret_spans(docs: DataFrame, rules: tuple[SecretRule, ...] = RULES) -> Data
     """
     texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
     found = candidates(texts, rules).withColumnRenamed("doc_id", "candidate")
-    joined = texts.join(found, F.col("doc_id") == F.col("candidate"), "left")
+    joined = texts.join(found, F.col("doc_id").eqNullSafe(F.col("candidate")), "left")
     by_rule = []
     for rank, rule in enumerate(rules):
         spans = _spans(F.col("text"), rule, rank)

@@ -194,3 +194,11 @@ def test_conversations(spark):
     assert rows[1].loss_sha256 == hashlib.sha256(marked.encode()).hexdigest() and rows[1].loss_chars == len(marked)
     assert (rows[1].n_turns, rows[2].n_turns, rows[1].in_order) == (3, 2, False)
     assert chat.conversation_digests(chat.format_conversations(table.limit(0))).count() == 0
+
+
+def test_secrets_of_rows_without_an_id(spark):
+    # Made-up credentials.
+    rows = [(None, "password: hunter2hunter2"), (None, "nothing here"), (1, None)]
+    found = secret_scan.secret_spans(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    kinds = sorted((r.doc_id is None, [(s.kind, s.start, s.end) for s in r.spans]) for r in found)
+    assert kinds == [(False, []), (True, []), (True, [("assign", 0, 24)])]
