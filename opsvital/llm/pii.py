@@ -32,6 +32,7 @@ CUES = ("account", "acct", "passport", "ssn", "tax id", "customer no")
 # What may stand in each part, read from an anchor outwards.
 DIGITS = "0123456789"
 LETTERS = "abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ"
+SMALL = str.maketrans(LETTERS[26:], LETTERS[:26])
 USER = frozenset(LETTERS + DIGITS + "._%+-")
 HOST = re.compile(r"[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
 DOTTED = re.compile(r"[0-9]+(?:\.[0-9]+){3}")
@@ -70,8 +71,7 @@ def _anchors():
     found.add_word("@", (1, "at"))
     found.add_word("://", (3, "scheme"))
     for cue in CUES:
-        for form in {cue, cue.capitalize(), cue.upper()}:
-            found.add_word(form, (len(form), "cue"))
+        found.add_word(cue, (len(cue), "cue"))
     found.make_automaton()
     return found
 
@@ -90,7 +90,8 @@ def personal_spans(text: str) -> list[Span]:
         if valid:
             found.append((start, end, kind))
 
-    for last, (length, anchor) in _anchors().iter(text):
+    # Cue words count in any case.  Only ASCII letters are made small, which keeps all positions.
+    for last, (length, anchor) in _anchors().iter(text.lower() if text.isascii() else text.translate(SMALL)):
         at = last + 1 - length
         if anchor == "digit":
             if at >= past["card"]:

@@ -112,6 +112,13 @@ def test_personal_data(odd, none):
     assert rows[1].text is None and pii.mask_personal_data(none).count() == 0
 
 
+def test_cue_words_in_any_case():
+    # Made-up numbers.
+    for text in ("Tax ID: 123456789", "Customer No 123456789", "İ tAx iD 123456789", "ACCOUNT 123456789"):
+        assert pii.personal_spans(text) == [(len(text) - 9, len(text), "account")]
+    assert pii.masked("İ Tax ID: 123456789.") == "İ Tax ID: [ACCOUNT]."
+
+
 def test_secrets(spark, odd_dir, odd, none):
     letters = "|".join("".join(f"[{c.upper()}{c}]" for c in w) for w in ("password", "passwd", "secret", "token"))
     assign = re.compile(rf"""({letters}|[Aa][Pp][Ii]_?[Kk][Ee][Yy])["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""")
