@@ -16,6 +16,10 @@ each shingle.
 Registers are banded, and documents that share a band are compared with two
 documents of that band by their exact shared counts.  What is still apart then
 is compared again in the finer groups of documents that share several bands.
+
+That leaves pairs in crowded bands uncompared.  A last join finds all of them
+that may be near duplicates: two such documents always share one of their
+rarest shingles.
 """
 
 from __future__ import annotations
@@ -26,6 +30,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -40,6 +45,10 @@ BANDS, ROWS = 25, 5
 WIDTHS = (1, 2, 4)
 # Groups up to this size have all their pairs compared.
 ALL_PAIRED = 3
+# Numbers that stand for a shingle's frequency, and those that outline a text.
+FREQUENCIES, OUTLINE = 1 << 20, 256
+# Texts with a rare shingle in common are compared in blocks of about this many.
+BLOCK = 500
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 STEP = np.uint64(0x9E3779B97F4A7C15)
@@ -147,6 +156,103 @@ def _verify(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield batch.loc[close, ["a", "b"]]
 
 
+def _frequencies(texts: DataFrame) -> np.ndarray:
+    """How many texts hold a shingle, by its hash modulo ``FREQUENCIES``.
+
+    Shingles may share a number: any order of shingles that is the same for all texts finds the same pairs.
+    """
+
+    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        held = np.zeros(FREQUENCIES, np.int64)
+        for batch in batches:
+            for text in batch["text"]:
+                held[shingles(text)[0] % np.uint64(FREQUENCIES)] += 1
+        place = np.flatnonzero(held)
+        yield pd.DataFrame({"place": place, "n": held[place]})
+
+    found = texts.mapInPandas(count, "place long, n long").groupBy("place").agg(F.sum("n").alias("n")).toArrow()
+    frequencies = np.zeros(FREQUENCIES, np.int64)
+    frequencies[found["place"].to_numpy()] = found["n"].to_numpy()
+    return frequencies
+
+
+def rarest(hashes: np.ndarray, counts: np.ndarray, frequencies: np.ndarray) -> np.ndarray:
+    """The rarest shingles of a text, so many that every near duplicate has one of them among its own rarest."""
+    order = np.lexsort((hashes, frequencies[hashes % np.uint64(FREQUENCIES)]))
+    before = np.cumsum(counts[order]) - counts[order]
+    return hashes[order[before <= (1 - SIMILAR) * counts.sum() + 1e-6]]
+
+
+def outline(hashes: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """Shingle counts summed up in ``OUTLINE`` places, up to 255 each.
+
+    Outlines differ by no more than the multisets do.
+    """
+    places = (hashes >> np.uint64(32)) % np.uint64(OUTLINE)
+    return np.minimum(np.bincount(places.astype(np.int64), counts, OUTLINE), 255).astype(np.uint8)
+
+
+def _meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Pairs of each cell's ``members`` in different classes whose outlines are close enough for near duplicates."""
+    for batch in batches:
+        pairs = [np.zeros((0, 2), np.int64)]
+        for cell in batch.column("members"):
+            a, group, size, part = (cell.values.field(c).to_numpy() for c in ("a", "class", "size", "part"))
+            joined = b"".join(cell.values.field("outline").to_pylist())
+            outlines = np.frombuffer(joined, np.uint8).reshape(len(a), OUTLINE).astype(np.int16)
+            # A cell holds one block, compared with itself, or two, compared with each other.
+            one = part.min() == part.max()
+            for i in range(len(a)) if one else np.flatnonzero(part == part.min()):
+                others = np.arange(i + 1, len(a)) if one else np.flatnonzero(part != part[i])
+                others = others[group[others] != group[i]]
+                # Similar by s or more: the counts differ by (1 - s) / (1 + s) of both sizes at most.
+                room = (1 - SIMILAR) / (1 + SIMILAR) * (size[others] + size[i]) + 1e-6
+                others, room = others[np.abs(size[others] - size[i]) <= room], room[np.abs(size[others] - size[i]) <= room]
+                near = others[np.abs(outlines[others] - outlines[i]).sum(axis=1) <= room]
+                pairs.append(np.stack([np.maximum(a[near], a[i]), np.minimum(a[near], a[i])], axis=1))
+        found = np.concatenate(pairs)
+        yield pa.RecordBatch.from_arrays([pa.array(found[:, 0]), pa.array(found[:, 1])], ["a", "b"])
+
+
+def _remaining(crowd: DataFrame, classes: DataFrame) -> DataFrame:
+    """All pairs ``a`` > ``b`` in ``crowd`` (``a``, ``text``) that may be near duplicates and are in different classes.
+
+    Shingles found in a single class bring no pair, and of those held by the
+    same texts one is enough.  The texts of a frequent shingle are dealt out in
+    blocks, and every two blocks meet in a cell of their own.
+    """
+    frequencies = _frequencies(crowd)
+
+    def outlined(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            found = [shingles(t) for t in batch["text"]]
+            yield pd.DataFrame(
+                {
+                    "a": batch["a"],
+                    "size": [c.sum() for _, c in found],
+                    "outline": [outline(h, c).tobytes() for h, c in found],
+                    "rare": [rarest(h, c, frequencies).view(np.int64) for h, c in found],
+                }
+            )
+
+    known = classes.select(F.col("node").alias("a"), "component")
+    texts = crowd.mapInPandas(outlined, "a long, size long, outline binary, rare array<long>").join(known, "a", "left")
+    texts = settle(texts.withColumn("class", F.coalesce("component", "a")).drop("component"))
+    rare = texts.select("a", "class", F.explode("rare").alias("key"))
+    holders = [F.count(F.lit(1)).alias("n"), *[F.bit_xor(F.xxhash64("a", F.lit(i))).alias(f"held{i}") for i in (0, 1)]]
+    keys = rare.groupBy("key").agg(F.min("class").alias("low"), F.max("class").alias("high"), *holders)
+    keys = keys.where(F.col("low") < F.col("high")).groupBy("n", "held0", "held1").agg(F.min("key").alias("key"))
+    blocks = F.ceil(F.col("n") / BLOCK)
+    dealt = rare.join(keys, "key").select("key", "a", F.pmod(F.xxhash64("a"), blocks).alias("part"), blocks.alias("blocks"))
+    dealt = dealt.withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
+    cells = (
+        dealt.join(texts.drop("rare"), "a")
+        .groupBy("key", F.least("part", "other").alias("first"), F.greatest("part", "other").alias("second"))
+        .agg(F.collect_list(F.struct("a", "class", "size", "part", "outline")).alias("members"))
+    )
+    return cells.select("members").mapInArrow(_meet, "a long, b long").distinct()
+
+
 def _groups(nodes: DataFrame, width: int) -> DataFrame:
     """Documents ``a`` by the ``key`` of ``width`` bands in a row, with the first, last and number of its group.
 
@@ -188,13 +294,18 @@ def _apart(pairs: DataFrame, classes: DataFrame) -> DataFrame:
     return known.where(F.coalesce("class_a", "a") != F.coalesce("class_b", "b")).select("a", "b")
 
 
+def _texts_of(nodes: DataFrame, texts: DataFrame) -> DataFrame:
+    """``a`` and ``text`` of the documents ``a`` in ``nodes``."""
+    held = texts.join(nodes.withColumnRenamed("a", "doc_id"), "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    return held.select(F.col("doc_id").alias("a"), "text")
+
+
 def _verified(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     """The ``pairs`` whose texts are near duplicates by their exact shared counts."""
-    involved = pairs.select("a").union(pairs.select("b")).distinct().withColumnRenamed("a", "doc_id")
-    held = texts.join(involved, "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    held = _texts_of(pairs.select("a").union(pairs.select("b")).distinct(), texts)
     both = (
-        pairs.join(held.select(F.col("doc_id").alias("a"), F.col("text").alias("text_a")), "a")
-        .join(held.select(F.col("doc_id").alias("b"), F.col("text").alias("text_b")), "b")
+        pairs.join(held.withColumnRenamed("text", "text_a"), "a")
+        .join(held.select(F.col("a").alias("b"), F.col("text").alias("text_b")), "b")
         .select("a", "b", "text_a", "text_b")
     )
     return both.mapInPandas(_verify, "a long, b long")
@@ -212,7 +323,7 @@ def duplicate_classes(docs: DataFrame) -> DataFrame:
     signed = settle(hashed.mapInPandas(_sign, "doc_id long, copy binary, bands array<long>"))
     worded = signed.where(F.col("bands").isNotNull())
     firsts = settle(worded.groupBy("copy").agg(F.min(F.struct("doc_id", "bands")).alias("first")))
-    nodes, classes = firsts.select(F.col("first.doc_id").alias("a"), "first.bands"), None
+    nodes, classes, crowd = firsts.select(F.col("first.doc_id").alias("a"), "first.bands"), None, None
     for width in WIDTHS:
         members = settle(_groups(nodes, width))
         pairs = _candidates(members)
@@ -222,6 +333,9 @@ def duplicate_classes(docs: DataFrame) -> DataFrame:
         # Smaller groups have been compared in full.
         crowded = members.where(F.col("n") > ALL_PAIRED).select("a").distinct()
         nodes = nodes.join(crowded, "a", "left_semi")
+        crowd = crowd or crowded
+    pairs = settle(_remaining(_texts_of(crowd, texts), classes))
+    classes = settle(connected_components(_verified(pairs, texts).union(classes)))
     by_copy = settle(
         firsts.select("copy", F.col("first.doc_id").alias("node"))
         .join(classes, "node", "left")

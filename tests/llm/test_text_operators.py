@@ -67,6 +67,27 @@ def test_copies_that_only_resemble_their_source(spark):
     assert len(found) == 201 and {r.class_id for r in found} == {0}
 
 
+def test_texts_built_from_shared_sections(spark):
+    """Every text has the core, 2 of 5 sections and some words of its own: no link of a crowded group is missed."""
+    draw = random.Random(4)
+    core, *sections = [[f"s{k}w{i}" for i in range(80 if k == 0 else 30)] for k in range(6)]
+    rows = []
+    for n in range(400):
+        parts = [core, *(sections[k] for k in sorted(draw.sample(range(5), 2)))]
+        own = [f"own{n}x{i}" for i in range(draw.randint(14, 20))]
+        rows.append((n, " ".join(w for part in [*parts, own] for w in part)))
+    held = [set(minhash.shingles(text)[0].tolist()) for _, text in rows]
+    wanted = list(range(len(rows)))
+    for a in range(len(rows)):
+        for b in range(a):
+            shared = len(held[a] & held[b])
+            if wanted[a] != wanted[b] and shared >= 0.8 * (len(held[a]) + len(held[b]) - shared):
+                low, high = sorted((wanted[a], wanted[b]))
+                wanted = [low if w == high else w for w in wanted]
+    found = dict(minhash.duplicate_classes(spark.createDataFrame(rows, "doc_id long, text string")).collect())
+    assert found == dict(enumerate(wanted))
+
+
 def test_near_duplicates(spark, odd, none):
     found = dict(minhash.duplicate_classes(odd).collect())
     assert found == {1: 1, 2: 2, 3: 3, 4: 4, 5: 5, 6: 5, 7: 7}
