@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from opsvital.streaming.jobs import checkpoint_root
@@ -31,6 +31,25 @@ def settle(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def numbered(rows: DataFrame, *order: Column) -> DataFrame:
+    """``rows`` with ``number``, their place (from 1) in an order over all of them.
+
+    Each task sorts one range of the order; the sizes of the ranges before it
+    give the place of its first row.
+    """
+    placed = settle(
+        rows.repartitionByRange(*order).sortWithinPartitions(*order).withColumn("place", F.monotonically_increasing_id())
+    )
+    # The place holds the partition above bit 33 and the row's position in it below.
+    partition = F.shiftright("place", 33).alias("range")
+    sizes = placed.groupBy(partition).agg(F.count(F.lit(1)).alias("size"))
+    before = F.sum("size").over(Window.orderBy("range").rowsBetween(Window.unboundedPreceding, -1))
+    sizes = sizes.select("range", F.coalesce(before, F.lit(0)).alias("before"))
+    number = F.col("before") + F.col("place").bitwiseAND((1 << 33) - 1) + 1
+    found = placed.withColumn("range", partition).join(F.broadcast(sizes), "range")
+    return found.withColumn("number", number).drop("range", "before", "place")
+
+
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """``body(value)`` with ``value`` evaluated once, however often ``body`` uses it."""
     return F.transform(F.array(value), body)[0]
