@@ -122,7 +122,7 @@ def bucket_totals(docs: DataFrame, states, longest: int = LONGEST, buckets: int
         for batch in batches:
             for text in batch.column("text"):
                 features = feature_states(words_of(text.as_py()), states.value, longest)
-                totals += np.bincount(features % buckets, minlength=buckets)
+                np.add.at(totals, features % buckets, 1)
         used = totals.nonzero()[0]
         yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(totals[used])], ["bucket", "n"])
 
