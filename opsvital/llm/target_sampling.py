@@ -23,13 +23,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from opsvital.llm.common import numbered, table, text_or_empty
+from opsvital.llm.common import numbered, settle, table, text_or_empty
 
 BUCKETS = 10_000
 LONGEST = 1
 SHARE = 10  # per cent of the documents that are long enough
 LEAST_WORDS = 20
-# Frequent words, and frequent pairs, whose states are sent to every task.
+# Most words, and most pairs, whose states are sent to every task.
 HEAD = 20_000
 # Different words that a task counts before it passes the counts on.
 COUNTED = 200_000
@@ -81,7 +81,10 @@ def _texts(docs: DataFrame, *columns: str) -> DataFrame:
 
 
 def frequent_states(docs: DataFrame, longest: int = LONGEST, head: int = HEAD) -> PairStates:
-    """States of the ``head`` most frequent words and, for longer runs, pairs of ``docs``."""
+    """States of the frequent words and, for longer runs, pairs of ``docs``.
+
+    Frequent ones make up at least 1 / ``head`` of all, so there are at most ``head``.
+    """
 
     def count(batches: Iterator[pa.RecordBatch], paired: bool) -> Iterator[pa.RecordBatch]:
         counts = Counter()
@@ -103,8 +106,9 @@ def frequent_states(docs: DataFrame, longest: int = LONGEST, head: int = HEAD) -
 
     def most_frequent(paired: bool) -> list:
         counts = _texts(docs).mapInArrow(lambda b: count(b, paired), "first binary, second binary, n long")
-        sums = counts.groupBy("first", "second").agg(F.sum("n").alias("n"))
-        return sums.orderBy(F.desc("n"), "first", "second").limit(head).collect()
+        sums = settle(counts.groupBy("first", "second").agg(F.sum("n").alias("n")))
+        everything = sums.agg(F.sum("n")).first()[0] or 0
+        return sums.where(F.col("n") * head >= everything).collect()
 
     words = WordStates((bytes(r["first"]), zlib.crc32(r["first"])) for r in most_frequent(False))
     pairs = PairStates(words)
