@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from opsvital.config import RunConfig, resolve_config
 from opsvital.operators import bronze as B
+from opsvital.operators import cluster_usage as CU
 from opsvital.operators import clusters as CL
 from opsvital.operators import diagnostics as D
 from opsvital.operators import forecast as FC
@@ -29,6 +30,7 @@ from opsvital.operators import runs as RU
 from opsvital.operators import silver as S
 from opsvital.operators import statements as ST
 from opsvital.operators import tables as TB
+from opsvital.operators import task_failures as TF
 from opsvital.operators import views as V
 from opsvital.plans import refresh as R
 from opsvital.sources import feeds as feed_io
@@ -553,6 +555,24 @@ def cluster_runtime_summary(spark: SparkSession, feed_dir: str, as_of: AsOf = No
     return CL.runtime_summary(bronze_clusters.plan(spark, feed_dir, as_of))
 
 
+def cluster_idle_time(spark: SparkSession, feed_dir: str, as_of: AsOf = None) -> DataFrame:
+    """Per cluster: hours up, and how many of them, in hours and worker hours, no task used."""
+    cfg, feeds = _setup(spark, feed_dir, as_of)
+    return CU.idle_time(feeds.read("cluster_event_log"), feeds.read("task_feed"), cfg)
+
+
+def task_failure_causes(spark: SparkSession, feed_dir: str, as_of: AsOf = None) -> DataFrame:
+    """Per job and task: runs, failures, and failed runs that the task caused."""
+    _, feeds = _setup(spark, feed_dir, as_of)
+    return TF.failure_causes(feeds.read("run_feed"), feeds.read("task_feed"))
+
+
+def failures_from_cluster_loss(spark: SparkSession, feed_dir: str, as_of: AsOf = None) -> DataFrame:
+    """Per job: failed task attempts, and those that ended because their cluster went away."""
+    _, feeds = _setup(spark, feed_dir, as_of)
+    return TF.failures_from_cluster_loss(feeds.read("run_feed"), feeds.read("task_feed"), feeds.read("cluster_event_log"))
+
+
 def slow_queries_by_warehouse(spark: SparkSession, feed_dir: str, as_of: AsOf = None) -> DataFrame:
     """Per warehouse: statements, slow statements, mean and longest time, and its name."""
     cfg, feeds = _setup(spark, feed_dir, as_of)

@@ -115,6 +115,23 @@ DIAGNOSTICS = _fields(
     "TimeGenerated timestamp, Category string, Status_s string, _ResourceId string, properties_s string"
 )
 
+CLUSTER_EVENT_LOG = _fields(
+    "cluster_id string, event_time timestamp, event_type string, num_workers long, reason string"
+)
+
+TASK_FEED = StructType(
+    [
+        StructField("run_id", LongType()),
+        StructField("task_key", StringType()),
+        StructField("attempt_number", LongType()),
+        StructField("depends_on", ArrayType(StringType())),
+        StructField("cluster_id", StringType()),
+        StructField("state", RUN_STATE),
+        StructField("start_time", TimestampType()),
+        StructField("end_time", TimestampType()),
+    ]
+)
+
 # Feed name -> declared schema.
 FEED_SCHEMAS: dict[str, StructType] = {
     "cluster_feed": CLUSTER_FEED,
@@ -127,6 +144,8 @@ FEED_SCHEMAS: dict[str, StructType] = {
     "cluster_inventory": CLUSTER_INVENTORY,
     "table_inventory": TABLE_INVENTORY,
     "diagnostics": DIAGNOSTICS,
+    "cluster_event_log": CLUSTER_EVENT_LOG,
+    "task_feed": TASK_FEED,
 }
 
 # Feeds of each source group.

@@ -28,6 +28,7 @@ from opsvital.functions.expressions import MS_PER_MINUTE
 from opsvital.operators import bronze as B
 from opsvital.operators import diagnostics as D
 from opsvital.operators import gold as G
+from opsvital.sources.checkpoints import checkpoint_root
 from opsvital.sources.schemas import FEED_SCHEMAS
 from opsvital.sources.versions import VersionedFolder
 
@@ -54,14 +55,6 @@ class StreamPlaces:
     table: str
 
 
-def checkpoint_root(spark: SparkSession) -> str:
-    """The cluster's shared checkpoint folder (``spark.checkpoint.dir``), else one under the warehouse."""
-    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    if not root:
-        root = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_checkpoints"
-    return root.rstrip("/")
-
-
 def stream_places(
     spark: SparkSession, namespace: str, job: str, table_root: str | None = None, run_token: str | None = None
 ) -> StreamPlaces:

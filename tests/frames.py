@@ -11,7 +11,7 @@ import pandas as pd
 
 FEEDS = (
     "cluster_feed run_feed job_feed pipeline_feed warehouse_feed query_log job_log "
-    "cluster_inventory table_inventory diagnostics"
+    "cluster_inventory table_inventory diagnostics cluster_event_log task_feed"
 ).split()
 
 
