@@ -14,9 +14,8 @@ from __future__ import annotations
 import argparse
 import inspect
 import sys
-from datetime import datetime, timezone
 
-from opsvital.config import AS_OF_SETTING, RunConfig, resolve_config
+from opsvital.config import RunConfig, resolve_config
 from opsvital.plans import refresh
 from opsvital.plans import reports
 from opsvital.sources import FeedSource, TableStore, results_frame
@@ -39,6 +38,7 @@ def main(argv: list[str] | None = None) -> int:
     run.add_argument("--lookback-days", type=int, default=RunConfig.lookback_days)
     run.add_argument("--slow-ms", type=int, default=RunConfig.slow_ms)
     run.add_argument("--stale-days", type=int, default=RunConfig.stale_days)
+    run.add_argument("--per-cluster", action="store_true", help="sum start counters per cluster in infra_health")
     run.add_argument("--namespace", default="opsvital")
     run.add_argument("--format", default="parquet", choices=["parquet", "json"])
     run.add_argument("--views", action="store_true", help="also publish the silver views")
@@ -60,10 +60,14 @@ def main(argv: list[str] | None = None) -> int:
     from pyspark.sql import SparkSession
 
     spark = SparkSession.builder.appName(f"opsvital-{args.command}").getOrCreate()
-    as_of = args.as_of or spark.conf.get(AS_OF_SETTING, None) or datetime.now(timezone.utc)
     if args.command == "refresh":
         cfg = resolve_config(
-            spark, as_of, lookback_days=args.lookback_days, slow_ms=args.slow_ms, stale_days=args.stale_days
+            spark,
+            args.as_of,
+            lookback_days=args.lookback_days,
+            slow_ms=args.slow_ms,
+            stale_days=args.stale_days,
+            per_cluster=args.per_cluster,
         )
         store = TableStore(spark, namespace=args.namespace)
         sources = refresh.default_sources(FeedSource(spark, args.feeds, args.format))
@@ -72,7 +76,7 @@ def main(argv: list[str] | None = None) -> int:
             refresh.publish_views(store, cfg)
         results_frame(spark, results, with_layer=True).show(100, truncate=False)
         return 0
-    df = getattr(reports, args.name)(spark, args.feeds, as_of)
+    df = getattr(reports, args.name)(spark, args.feeds, args.as_of)
     if args.out:
         df.write.mode("overwrite").parquet(args.out)
     else:

@@ -7,17 +7,19 @@ a rerun with the same instant reproduces the same tables.
 
 from __future__ import annotations
 
-from dataclasses import dataclass, replace
+import os
+from dataclasses import dataclass, field, replace
 from datetime import datetime, timedelta, timezone
 
 from pyspark.sql import SparkSession
 
-# Session setting that pins the reporting instant (ISO 8601, UTC if no zone).
+# Session setting, and environment variable, that pin the reporting instant (ISO 8601, UTC if no zone).
 AS_OF_SETTING = "opsvital.as_of"
+AS_OF_VARIABLE = "OPSVITAL_AS_OF"
 
-# Reporting instant used when neither the caller nor the session names one:
-# the close of the sample reporting period the bundled feeds describe.
-DEFAULT_AS_OF = datetime(2027, 1, 1, tzinfo=timezone.utc)
+
+def current_time() -> datetime:
+    return datetime.now(timezone.utc)
 
 
 def as_utc(value: datetime | str) -> datetime:
@@ -33,18 +35,20 @@ def as_utc(value: datetime | str) -> datetime:
 class RunConfig:
     """Settings of one refresh.
 
-    as_of          the run's single reporting instant (aware, UTC)
+    as_of          the run's single reporting instant (aware, UTC); by default the time at which the settings are made
     lookback_days  history window of the event feeds, inclusive at the cutoff
     slow_ms        a statement is slow when strictly above this duration
     stale_days     a table is stale when last read strictly before as_of minus this
     active_states  managed-pipeline states that count as active
+    per_cluster    store infra_health with its counters summed per cluster, not per cluster and resource
     """
 
-    as_of: datetime = DEFAULT_AS_OF
+    as_of: datetime = field(default_factory=current_time)
     lookback_days: int = 30
     slow_ms: int = 30_000
     stale_days: int = 7
     active_states: tuple[str, ...] = ("ACTIVE",)
+    per_cluster: bool = False
 
     def __post_init__(self) -> None:
         object.__setattr__(self, "as_of", as_utc(self.as_of))
@@ -62,11 +66,9 @@ class RunConfig:
 
 
 def resolve_config(spark: SparkSession, as_of: datetime | str | None = None, **settings) -> RunConfig:
-    """Build the run settings: explicit ``as_of``, else the session setting, else the default."""
-    if as_of is None:
-        pinned = spark.conf.get(AS_OF_SETTING, None)
-        as_of = pinned if pinned else DEFAULT_AS_OF
-    return RunConfig(as_of=as_utc(as_of), **settings)
+    """Build the run settings: explicit ``as_of``, else the session's, the environment's or the current time."""
+    as_of = as_of or spark.conf.get(AS_OF_SETTING, None) or os.environ.get(AS_OF_VARIABLE) or current_time()
+    return RunConfig(as_of=as_of, **settings)
 
 
 def _duck_ts(value: datetime) -> str:

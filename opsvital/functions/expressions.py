@@ -15,6 +15,9 @@ from pyspark.sql import functions as F
 # nanosecond timestamps); listings sometimes carry microseconds by mistake.
 EPOCH_MS_LIMIT = 9_223_372_036_854
 
+# Space, tab, line feed, vertical tab, form feed and carriage return.
+WHITE_SPACE = " \t\n\x0b\x0c\r"
+
 MS_PER_MINUTE = 60_000
 MS_PER_HOUR = 3_600_000
 
@@ -69,7 +72,7 @@ def utc_hour_of_day(c: Column | str) -> Column:
     return F.pmod(F.floor(F.unix_seconds(_col(c)) / F.lit(3_600)), F.lit(24)).cast("int")
 
 
-STRICT_JSON = {"allowSingleQuotes": "false"}
+STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
 def json_is_valid(c: Column | str) -> Column:

@@ -77,6 +77,24 @@ def query_performance_metrics(query_history: DataFrame, cfg: RunConfig) -> DataF
     )
 
 
+def headline_figures(
+    infra_metrics: DataFrame, job_metrics: DataFrame, data_product_metrics: DataFrame, query_performance: DataFrame
+) -> DataFrame:
+    """One row from the gold tables: infrastructure, runs, tables and statements of the whole platform."""
+
+    def total(metrics: DataFrame, column: str) -> Column:
+        return metrics.agg(F.coalesce(F.sum(column), F.lit(0))).scalar().alias(column)
+
+    return infra_metrics.select(
+        "*",
+        total(job_metrics, "total_runs"),
+        total(job_metrics, "failed_runs"),
+        total(data_product_metrics, "table_count"),
+        total(data_product_metrics, "stale_table_count"),
+        *[query_performance.select(c).scalar().alias(c) for c in query_performance.columns],
+    )
+
+
 # Reference SQL (DuckDB) over the raw feeds.
 
 _INFRA_METRICS = """
@@ -119,6 +137,15 @@ SELECT avg(execution_time_ms) AS avg_query_ms,
 FROM ({S.SILVER_QUERY_HISTORY_SQL})
 """
 
+HEADLINE_FIGURES_SQL = f"""
+WITH jobs AS ({GOLD_JOB_METRICS_SQL}), products AS ({GOLD_DATA_PRODUCT_METRICS_SQL})
+SELECT i.*, (SELECT coalesce(sum(total_runs), 0) FROM jobs) AS total_runs,
+       (SELECT coalesce(sum(failed_runs), 0) FROM jobs) AS failed_runs,
+       (SELECT coalesce(sum(table_count), 0) FROM products) AS table_count,
+       (SELECT coalesce(sum(stale_table_count), 0) FROM products) AS stale_table_count, q.*
+FROM ({GOLD_INFRA_METRICS_PER_CLUSTER_SQL}) i, ({GOLD_QUERY_PERFORMANCE_METRICS_SQL}) q
+"""
+
 # The one-row summary over every statement, as the continuous job keeps it (no lookback).
 QUERY_PERFORMANCE_ALL_SQL = """
 SELECT avg(duration_ms) AS avg_query_ms,

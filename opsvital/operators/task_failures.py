@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from opsvital.operators.ordered import global_order
@@ -51,10 +51,13 @@ SELECT job_id, count(*) AS failed_attempts, count(*) FILTER (lost) AS lost_attem
 FROM judged JOIN (SELECT DISTINCT run_id, job_id FROM run_feed) USING (run_id) GROUP BY job_id
 """
 
-FAILED = F.coalesce(F.col("state.result_state") == "FAILED", F.lit(False))
 TASK = ["run_id", "task_key"]
 
 
+def _failed() -> Column:
+    return F.coalesce(F.col("state.result_state") == "FAILED", F.lit(False))
+
+
 def _behind_other_failures(links: DataFrame, failed: DataFrame) -> DataFrame:
     """The ``failed`` tasks with another failed task upstream, directly or through others.
 
@@ -95,10 +98,10 @@ def failure_causes(run_feed: DataFrame, task_feed: DataFrame) -> DataFrame:
     A failed task caused its run's failure unless another failed task is
     upstream of it.  Failed runs without such a task count in a row without a task.
     """
-    last = F.max(F.struct("attempt_number", FAILED.alias("failed")))
+    last = F.max(F.struct("attempt_number", _failed().alias("failed")))
     tasks = settled(task_feed.groupBy(*TASK).agg(last.alias("last")).select(*TASK, "last.failed"))
     listed = run_feed.select("run_id", "job_id").distinct()
-    broken = run_feed.where(FAILED).select("run_id").distinct()
+    broken = run_feed.where(_failed()).select("run_id").distinct()
     failed = tasks.where("failed").join(broken, "run_id", "left_semi").select(*TASK)
     # Only where several tasks failed can one have failed in the wake of another.
     several = failed.groupBy("run_id").count().where("count > 1").select("run_id")
@@ -130,7 +133,7 @@ def failures_from_cluster_loss(run_feed: DataFrame, task_feed: DataFrame, events
     its end, so a cluster with very many events needs no join with each of them.
     """
     attempt = ["run_id", "task_key", "attempt_number", "cluster_id", "start_time", "end_time"]
-    attempts = task_feed.where(FAILED).select(*attempt).distinct()
+    attempts = task_feed.where(_failed()).select(*attempt).distinct()
     whole = F.col("cluster_id").isNotNull() & (F.col("start_time") <= F.col("end_time"))
     # At equal times an attempt starts before, and ends after, a termination.
     marks = F.array(

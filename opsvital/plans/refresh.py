@@ -123,7 +123,8 @@ def _write_all(
     frames: dict[str, DataFrame],
     skip_empty: bool,
     parallel: int,
-    resume: "Resume | None" = None,
+    resume: "Resume | None",
+    cfg: RunConfig,
 ) -> list[WriteResult]:
     _resolve_all(frames)
     store.ensure_layers([layer])
@@ -131,7 +132,7 @@ def _write_all(
     def write(name: str, df: DataFrame) -> WriteResult:
         if resume is not None and resume.can_reuse(layer, name):
             return resume.reused(layer, name)
-        result = store.write(layer, name, df, skip_empty=skip_empty)
+        result = store.write(layer, name, df, skip_empty=skip_empty, as_of=cfg.as_of)
         if resume is not None:
             resume.done(result)
         return result
@@ -201,7 +202,7 @@ def refresh_bronze(
     frames: dict[str, DataFrame] = {}
     for source in sources:
         frames.update(source(cfg))
-    return _write_all(store, "bronze", _select(frames, tables), skip_empty, parallel, resume)
+    return _write_all(store, "bronze", _select(frames, tables), skip_empty, parallel, resume, cfg)
 
 
 def _silver_builders(store: TableStore, cfg: RunConfig, monitored: bool) -> dict[str, Callable[[], DataFrame]]:
@@ -213,8 +214,9 @@ def _silver_builders(store: TableStore, cfg: RunConfig, monitored: bool) -> dict
             return read("monitor_clusters")
         return D.monitor_clusters(empty_feed(store.spark, "diagnostics"))
 
+    infra_health = S.infra_health_per_cluster if cfg.per_cluster else S.infra_health
     return {
-        "infra_health": lambda: S.infra_health(read("clusters"), monitor()),
+        "infra_health": lambda: infra_health(read("clusters"), monitor()),
         "pipeline_health": lambda: S.job_health(read("job_runs"), read("pipelines")),
         "dlt_health": lambda: S.dlt_health(read("dlt_pipelines"), cfg),
         "query_history": lambda: S.query_history(read("sql_query_history"), cfg),
@@ -244,7 +246,7 @@ def refresh_silver(
     monitored: bool = True,
 ) -> list[WriteResult]:
     """Rebuild the silver tables from stored bronze tables (``monitored``: with a diagnostic log)."""
-    return _write_all(store, "silver", silver_frames(store, cfg, tables, monitored), False, parallel, resume)
+    return _write_all(store, "silver", silver_frames(store, cfg, tables, monitored), False, parallel, resume, cfg)
 
 
 def gold_frames(store: TableStore, cfg: RunConfig, tables: Iterable[str] | None = None) -> dict[str, DataFrame]:
@@ -272,7 +274,7 @@ def refresh_gold(
     resume: Resume | None = None,
 ) -> list[WriteResult]:
     """Rebuild the gold metric tables from stored silver tables."""
-    return _write_all(store, "gold", gold_frames(store, cfg, tables), False, parallel, resume)
+    return _write_all(store, "gold", gold_frames(store, cfg, tables), False, parallel, resume, cfg)
 
 
 def has_monitoring(results: Iterable[WriteResult]) -> bool:

@@ -12,8 +12,8 @@ from __future__ import annotations
 
 import hashlib
 import uuid
-from collections.abc import Callable
-from datetime import datetime
+from collections.abc import Callable, Collection
+from datetime import date, datetime
 from functools import wraps
 
 from pyspark.sql import DataFrame, SparkSession
@@ -25,15 +25,19 @@ from opsvital.operators import clusters as CL
 from opsvital.operators import diagnostics as D
 from opsvital.operators import forecast as FC
 from opsvital.operators import gold as G
+from opsvital.operators import history as HI
 from opsvital.operators import quality as Q
 from opsvital.operators import runs as RU
+from opsvital.operators import schedules as SC
 from opsvital.operators import silver as S
 from opsvital.operators import statements as ST
 from opsvital.operators import tables as TB
 from opsvital.operators import task_failures as TF
+from opsvital.operators import texts as TX
 from opsvital.operators import views as V
 from opsvital.plans import refresh as R
 from opsvital.sources import feeds as feed_io
+from opsvital.sources.daily import DailyTable
 from opsvital.sources.feeds import FeedSource
 from opsvital.sources.store import TableStore, results_frame
 from opsvital.streaming import jobs as SJ
@@ -63,8 +67,8 @@ def _stored(layer: str, table: str) -> Callable[[Report], Report]:
     def decorate(report: Report) -> Report:
         @wraps(report)
         def write(spark: SparkSession, feed_dir: str, as_of: AsOf = None) -> DataFrame:
-            store = store_for(spark, feed_dir)
-            store.write(layer, table, report(spark, feed_dir, as_of))
+            store, as_of = store_for(spark, feed_dir), resolve_config(spark, as_of).as_of
+            store.write(layer, table, report(spark, feed_dir, as_of), as_of=as_of)
             return store.read(layer, table)
 
         write.plan = report
@@ -263,17 +267,23 @@ def cluster_age(spark: SparkSession, feed_dir: str, as_of: AsOf = None) -> DataF
     return S.cluster_age(bronze_clusters.plan(spark, feed_dir, as_of))
 
 
+def _clusters_and_counters(spark: SparkSession, feed_dir: str, as_of: AsOf) -> tuple[DataFrame, DataFrame]:
+    """Bronze clusters and their start counters; no counters where no diagnostic log is landed."""
+    cfg, feeds = _setup(spark, feed_dir, as_of)
+    log = feeds.read_optional("diagnostics")
+    log = feed_io.empty_feed(spark, "diagnostics") if log is None else log
+    return B.clusters(feeds.read("cluster_feed"), cfg), D.monitor_clusters(B.diagnostics_scan(log, cfg))
+
+
 @_stored("silver", "infra_health")
 def silver_infra_health(spark: SparkSession, feed_dir: str, as_of: AsOf = None) -> DataFrame:
     """Clusters joined to their monitor counters per resource (silver infra_health)."""
-    return S.infra_health(bronze_clusters.plan(spark, feed_dir, as_of), monitor_clusters.plan(spark, feed_dir, as_of))
+    return S.infra_health(*_clusters_and_counters(spark, feed_dir, as_of))
 
 
 def silver_infra_health_per_cluster(spark: SparkSession, feed_dir: str, as_of: AsOf = None) -> DataFrame:
     """Clusters joined to monitor counters summed per cluster."""
-    return S.infra_health_per_cluster(
-        bronze_clusters.plan(spark, feed_dir, as_of), monitor_clusters.plan(spark, feed_dir, as_of)
-    )
+    return S.infra_health_per_cluster(*_clusters_and_counters(spark, feed_dir, as_of))
 
 
 def job_runs_enriched(spark: SparkSession, feed_dir: str, as_of: AsOf = None) -> DataFrame:
@@ -284,7 +294,8 @@ def job_runs_enriched(spark: SparkSession, feed_dir: str, as_of: AsOf = None) ->
 @_stored("silver", "pipeline_health")
 def silver_job_health(spark: SparkSession, feed_dir: str, as_of: AsOf = None) -> DataFrame:
     """Enriched runs joined to job definitions (silver pipeline_health)."""
-    return S.job_health(bronze_job_runs.plan(spark, feed_dir, as_of), bronze_job_definitions.plan(spark, feed_dir, as_of))
+    cfg, feeds = _setup(spark, feed_dir, as_of)
+    return S.job_health(B.job_runs(feeds.read("run_feed"), cfg), B.job_definitions(feeds.read("job_feed"), cfg))
 
 
 @_stored("silver", "dlt_health")
@@ -423,10 +434,47 @@ def refresh_all(spark: SparkSession, feed_dir: str, as_of: AsOf = None) -> DataF
     return results_frame(spark, results, with_layer=True)
 
 
+def refresh_custom_settings(
+    spark: SparkSession,
+    feed_dir: str,
+    as_of: AsOf = None,
+    lookback_days: int = 7,
+    slow_ms: int = 10_000,
+    stale_days: int = 30,
+    per_cluster: bool = True,
+) -> DataFrame:
+    """A whole refresh with the caller's settings, in tables of its own; one row of the figures it stored."""
+    cfg = resolve_config(
+        spark, as_of, lookback_days=lookback_days, slow_ms=slow_ms, stale_days=stale_days, per_cluster=per_cluster
+    )
+    store = TableStore(spark, f"{store_for(spark, feed_dir).namespace}_custom")
+    R.refresh_all(store, R.default_sources(FeedSource(spark, feed_dir)), cfg)
+    tables = ("infra_metrics", "pipeline_metrics", "data_product_metrics", "query_performance_metrics")
+    return G.headline_figures(*[store.read("gold", table) for table in tables])
+
+
+def platform_health_history(
+    spark: SparkSession, feed_dir: str, as_of: AsOf = None, days: Collection[date] | None = None
+) -> DataFrame:
+    """Compute the health of each day in the feeds, or of ``days`` only, and return the whole stored history."""
+    cfg, feeds = _setup(spark, feed_dir, as_of)
+    store = store_for(spark, feed_dir)
+    history = DailyTable(spark, f"{store.location('gold')}/platform_health_history", "health_date")
+    history.write(
+        HI.daily_health(
+            B.job_runs(feeds.read("run_feed"), cfg), feeds.read("query_log"), feeds.read("diagnostics"), cfg, days
+        )
+    )
+    return history.read()
+
+
 def _served(spark: SparkSession, feed_dir: str, as_of: AsOf, table: str) -> DataFrame:
-    """Refresh gold ``table`` and the tables it is built from, then read it back from the store."""
+    """Gold ``table`` as stored for ``as_of``; where no run has stored it yet, it is refreshed first."""
     cfg, feeds = _setup(spark, feed_dir, as_of)
     store = store_for(spark, feed_dir)
+    stored = store.read_as_of("gold", table, cfg.as_of)
+    if stored is not None:
+        return stored
     R.refresh_all(store, R.default_sources(feeds), cfg, gold_tables=[table])
     return store.read("gold", table)
 
@@ -573,6 +621,24 @@ def failures_from_cluster_loss(spark: SparkSession, feed_dir: str, as_of: AsOf =
     return TF.failures_from_cluster_loss(feeds.read("run_feed"), feeds.read("task_feed"), feeds.read("cluster_event_log"))
 
 
+def job_schedule_drift(spark: SparkSession, feed_dir: str, as_of: AsOf = None) -> DataFrame:
+    """Per job and UTC day: scheduled starts, late ones, and their delay against the cron schedule."""
+    cfg, feeds = _setup(spark, feed_dir, as_of)
+    return SC.schedule_drift(B.job_runs(feeds.read("run_feed"), cfg), feeds.read("job_feed"))
+
+
+def failure_reasons(spark: SparkSession, feed_dir: str, as_of: AsOf = None) -> DataFrame:
+    """Error messages of jobs and statements grouped into recurring reasons."""
+    _, feeds = _setup(spark, feed_dir, as_of)
+    return TX.failure_reasons(feeds.read("job_log"), feeds.read("query_log"))
+
+
+def query_shape_cost(spark: SparkSession, feed_dir: str, as_of: AsOf = None) -> DataFrame:
+    """Statements that differ only in values, comments, case or spacing, with their summed duration."""
+    cfg = resolve_config(spark, as_of)
+    return TX.query_shape_cost(bronze_sql_query_history.plan(spark, feed_dir, cfg.as_of), cfg)
+
+
 def slow_queries_by_warehouse(spark: SparkSession, feed_dir: str, as_of: AsOf = None) -> DataFrame:
     """Per warehouse: statements, slow statements, mean and longest time, and its name."""
     cfg, feeds = _setup(spark, feed_dir, as_of)

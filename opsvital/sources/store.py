@@ -12,14 +12,22 @@ from __future__ import annotations
 import threading
 import uuid
 from dataclasses import dataclass
+from datetime import datetime, timedelta, timezone
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from opsvital.sources.versions import VersionedFolder
 
 LAYERS = ("bronze", "silver", "gold")
 
+
+def _run_key(as_of: datetime) -> str:
+    """A run's reporting instant in whole microseconds, as part of a folder's name."""
+    return str((as_of - datetime.fromtimestamp(0, timezone.utc)) // timedelta(microseconds=1))
+
+
 # Stores of one process share its catalog.
 _catalog = threading.RLock()
 
@@ -87,6 +95,11 @@ class TableStore:
             return True
         return self.spark.catalog.tableExists(f"{self.database(layer)}.{table}")
 
+    def read_as_of(self, layer: str, table: str, as_of: datetime) -> DataFrame | None:
+        """The newest version that a run with this reporting instant stored, None if there is none."""
+        version = VersionedFolder(self.spark, self.location(layer, table)).newest(_run_key(as_of))
+        return self.spark.read.parquet(version) if version else None
+
     def read(self, layer: str, table: str) -> DataFrame:
         """The stored table: the version this store wrote, else the newest one."""
         version = self._version(layer, table)
@@ -97,8 +110,10 @@ class TableStore:
         return self.spark.table(self.qualified(layer, table))
 
     # -- writes -------------------------------------------------------------
-    def write(self, layer: str, table: str, df: DataFrame, skip_empty: bool = False) -> WriteResult:
-        """Replace ``layer.table`` with ``df`` and report the rows written.
+    def write(
+        self, layer: str, table: str, df: DataFrame, skip_empty: bool = False, as_of: datetime | None = None
+    ) -> WriteResult:
+        """Replace ``layer.table`` with ``df``, of the run at ``as_of``, and report the rows written.
 
         With ``skip_empty`` an empty ``df`` leaves an existing table (or its
         absence) untouched.  The row count is read back from the stored
@@ -107,17 +122,18 @@ class TableStore:
         self.ensure_layers([layer])
         if skip_empty and df.isEmpty():
             return WriteResult(layer, table, None, skipped=True)
-        version = VersionedFolder(self.spark, self.location(layer, table)).write(df)
+        tag = _run_key(as_of) if as_of else ""
+        version = VersionedFolder(self.spark, self.location(layer, table)).write(df, tag)
         self._own[layer, table] = version
-        self._register(layer, table, version)
-        return WriteResult(layer, table, self.spark.read.parquet(version).count())
+        self._register(layer, table, version, df.schema)
+        return WriteResult(layer, table, self.spark.read.schema(df.schema).parquet(version).count())
 
-    def _register(self, layer: str, table: str, version: str) -> None:
+    def _register(self, layer: str, table: str, version: str, schema: StructType) -> None:
         """Point the catalog's table to a version, so that SQL and views find it."""
         name = self.qualified(layer, table)
         with _catalog:
             if self.spark.catalog.tableExists(f"{self.database(layer)}.{table}"):
-                if self.spark.table(name).schema == self.spark.read.parquet(version).schema:
+                if self.spark.table(name).schema.simpleString() == schema.simpleString():
                     self.spark.sql(f"ALTER TABLE {name} SET LOCATION '{version}'")
                     return
                 self.spark.sql(f"DROP TABLE {name}")

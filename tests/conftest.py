@@ -11,6 +11,8 @@ import tempfile
 import pytest
 from pyspark.sql import SparkSession
 
+from tests.frames import PERIOD_CLOSE
+
 
 def data_root() -> str:
     root = os.environ.get("TEST_DATA_DIR")
@@ -31,6 +33,7 @@ def spark():
         .config("spark.ui.enabled", "false")
         .config("spark.sql.warehouse.dir", os.path.join(scratch, "warehouse"))
         .config("spark.driver.memory", "4g")
+        .config("opsvital.as_of", PERIOD_CLOSE.isoformat())
         .getOrCreate()
     )
     session.sparkContext.setLogLevel("ERROR")

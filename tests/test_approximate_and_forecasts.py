@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from opsvital.config import RunConfig
 from opsvital.operators import forecast as FC
 from opsvital.plans import reports as R
+from tests.frames import PERIOD_CLOSE
 
 
 def test_latency_percentiles_within_rank_bound(spark, mid_dir):
@@ -65,7 +66,7 @@ def test_top_failing_clusters_are_exact(spark, mid_dir):
 
 
 def test_failure_forecast_beats_chance_on_held_out_runs(spark, mid_dir):
-    cfg = RunConfig()
+    cfg = RunConfig(PERIOD_CLOSE)
     runs = R.bronze_job_runs(spark, mid_dir)
     scores = R.run_failure_forecast(spark, mid_dir)
     labels = FC.scored_labels(runs, cfg)

@@ -15,8 +15,9 @@ from opsvital.operators import runs as RU
 from opsvital.operators import silver as S
 from opsvital.sources.feeds import FeedMissing, FeedSource, empty_feed, union_batches
 from tests.builders import T0_MS, feed, run_state
+from tests.frames import PERIOD_CLOSE
 
-CFG = RunConfig()
+CFG = RunConfig(PERIOD_CLOSE)
 
 
 def test_empty_feeds_give_typed_results(spark):

@@ -16,6 +16,7 @@ from opsvital.sources.feeds import FeedSource
 from opsvital.sources.schemas import FEED_SCHEMAS
 from opsvital.sources.store import TableStore
 from tests.builders import feed
+from tests.frames import PERIOD_CLOSE
 
 REPORTS = [
     fn
@@ -54,10 +55,10 @@ def test_every_report_accepts_empty_feeds(spark, empty_landing, report):
 
 def test_silver_tables_have_no_duplicate_columns(spark, small_dir, tmp_path):
     store = TableStore(spark, namespace="dups", root=str(tmp_path))
-    RF.refresh_bronze(store, RF.default_sources(FeedSource(spark, small_dir)), RunConfig())
-    for name, df in RF.silver_frames(store, RunConfig()).items():
+    RF.refresh_bronze(store, RF.default_sources(FeedSource(spark, small_dir)), RunConfig(PERIOD_CLOSE))
+    for name, df in RF.silver_frames(store, RunConfig(PERIOD_CLOSE)).items():
         assert len(df.columns) == len({c.lower() for c in df.columns}), name
-    health = RF.silver_frames(store, RunConfig())["pipeline_health"]
+    health = RF.silver_frames(store, RunConfig(PERIOD_CLOSE))["pipeline_health"]
     assert health.columns.count("ingestion_ts") == 1 and len(health.columns) == 20
 
 
@@ -86,8 +87,8 @@ def test_job_runs_are_not_cut_at_the_lookback(spark, small_dir):
 def test_active_states_are_a_setting(spark):
     pipelines = B.dlt_pipelines(
         feed(spark, "pipeline_feed", [{"pipeline_id": "p1", "state": "RUNNING"}, {"pipeline_id": "p2", "state": "ACTIVE"}]),
-        RunConfig(),
+        RunConfig(PERIOD_CLOSE),
     )
-    default = {r.pipeline_id: r.is_active for r in S.dlt_health(pipelines, RunConfig()).collect()}
+    default = {r.pipeline_id: r.is_active for r in S.dlt_health(pipelines, RunConfig(PERIOD_CLOSE)).collect()}
     wider = {r.pipeline_id: r.is_active for r in S.dlt_health(pipelines, RunConfig(active_states=("ACTIVE", "RUNNING"))).collect()}
     assert default == {"p1": 0, "p2": 1} and wider == {"p1": 1, "p2": 1}

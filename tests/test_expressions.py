@@ -88,15 +88,21 @@ def test_hour_of_day_is_utc(spark):
         spark.conf.set("spark.sql.session.timeZone", previous)
 
 
-def test_reporting_instant_from_the_session(spark):
-    from opsvital.config import AS_OF_SETTING, DEFAULT_AS_OF, resolve_config
+def test_reporting_instant(spark, monkeypatch):
+    from opsvital.config import AS_OF_SETTING, AS_OF_VARIABLE, current_time, resolve_config
 
-    assert resolve_config(spark).as_of == DEFAULT_AS_OF
+    previous = spark.conf.get(AS_OF_SETTING)
     spark.conf.set(AS_OF_SETTING, "2026-12-15T06:30:00Z")
     try:
         cfg = resolve_config(spark)
         assert cfg.as_of == dt.datetime(2026, 12, 15, 6, 30, tzinfo=dt.timezone.utc)
         assert cfg.lookback_cutoff == dt.datetime(2026, 11, 15, 6, 30, tzinfo=dt.timezone.utc)
-        assert resolve_config(spark, "2027-01-01").as_of == DEFAULT_AS_OF
-    finally:
+        assert resolve_config(spark, "2027-01-01").as_of == dt.datetime(2027, 1, 1, tzinfo=dt.timezone.utc)
         spark.conf.unset(AS_OF_SETTING)
+        monkeypatch.delenv(AS_OF_VARIABLE, raising=False)
+        before = current_time()
+        assert before <= resolve_config(spark).as_of <= current_time()
+        monkeypatch.setenv(AS_OF_VARIABLE, "2026-12-15T06:30:00Z")
+        assert resolve_config(spark) == cfg
+    finally:
+        spark.conf.set(AS_OF_SETTING, previous)

@@ -12,7 +12,7 @@ from opsvital.plans import refresh as R
 from opsvital.plans import reports as REP
 from opsvital.sources.feeds import FeedSource
 from opsvital.sources.store import TableStore
-from tests.frames import rows_of
+from tests.frames import PERIOD_CLOSE, rows_of
 
 
 def _rows(df):
@@ -25,7 +25,7 @@ def store(spark, scratch_dir):
 
 
 def test_refresh_all_writes_every_table_once(spark, small_dir, store):
-    cfg = RunConfig()
+    cfg = RunConfig(PERIOD_CLOSE)
     results = R.refresh_all(store, R.default_sources(FeedSource(spark, small_dir)), cfg)
     written = [(r.layer, r.table_name) for r in results]
     assert len(written) == 22 == len(set(written))
@@ -36,7 +36,7 @@ def test_refresh_all_writes_every_table_once(spark, small_dir, store):
 
 
 def test_stored_tables_equal_lazy_reports(spark, small_dir, store):
-    cfg = RunConfig()
+    cfg = RunConfig(PERIOD_CLOSE)
     R.refresh_all(store, R.default_sources(FeedSource(spark, small_dir)), cfg)
     pairs = {
         ("bronze", "clusters"): REP.bronze_clusters,
@@ -52,7 +52,7 @@ def test_stored_tables_equal_lazy_reports(spark, small_dir, store):
 
 
 def test_rerun_is_idempotent_and_restart_reproduces(spark, small_dir, store):
-    cfg = RunConfig()
+    cfg = RunConfig(PERIOD_CLOSE)
     sources = R.default_sources(FeedSource(spark, small_dir))
     # A run stopped after bronze, then restarted from the beginning.
     R.refresh_bronze(store, sources, cfg)
@@ -65,7 +65,7 @@ def test_rerun_is_idempotent_and_restart_reproduces(spark, small_dir, store):
 
 def test_stored_tables_survive_a_new_catalog(spark, small_dir, store):
     """Tables stored under the root are found again when the session catalog does not know them."""
-    cfg = RunConfig()
+    cfg = RunConfig(PERIOD_CLOSE)
     R.refresh_bronze(store, [R.api_listings(FeedSource(spark, small_dir))], cfg)
     spark.sql(f"DROP TABLE {store.qualified('bronze', 'clusters')}")
     assert store.exists("bronze", "clusters")
@@ -78,7 +78,7 @@ def test_refresh_without_diagnostics(spark, small_dir, scratch_dir, store):
     for name in os.listdir(small_dir):
         if name != "diagnostics.parquet":
             shutil.copy(os.path.join(small_dir, name), landing)
-    results = R.refresh_all(store, R.default_sources(FeedSource(spark, landing)), RunConfig())
+    results = R.refresh_all(store, R.default_sources(FeedSource(spark, landing)), RunConfig(PERIOD_CLOSE))
     assert len(results) == 19
     infra = store.read("silver", "infra_health")
     assert infra.where("monitor_startup_attempts IS NOT NULL").count() == 0
@@ -86,7 +86,7 @@ def test_refresh_without_diagnostics(spark, small_dir, scratch_dir, store):
 
 
 def test_skip_empty_keeps_the_stored_table(spark, small_dir, store):
-    cfg = RunConfig()
+    cfg = RunConfig(PERIOD_CLOSE)
     clusters = REP.bronze_clusters(spark, small_dir)
     store.write("bronze", "clusters", clusters)
     before = store.read("bronze", "clusters").count()
@@ -100,7 +100,7 @@ def test_skip_empty_keeps_the_stored_table(spark, small_dir, store):
 
 
 def test_published_views_read_stored_tables(spark, small_dir, store):
-    cfg = RunConfig()
+    cfg = RunConfig(PERIOD_CLOSE)
     R.refresh_all(store, R.default_sources(FeedSource(spark, small_dir)), cfg)
     counts = R.publish_views(store, cfg)
     assert counts == R.publish_views(store, cfg)
@@ -113,7 +113,7 @@ def test_published_views_read_stored_tables(spark, small_dir, store):
 
 
 def test_views_can_follow_the_clock(spark, small_dir, store):
-    cfg = RunConfig()
+    cfg = RunConfig(PERIOD_CLOSE)
     R.refresh_all(store, R.default_sources(FeedSource(spark, small_dir)), cfg)
     R.publish_views(store, cfg, live_clock=True)
     view = store.read("silver", "data_product_health_view")
@@ -139,7 +139,7 @@ def test_command_line_lists_and_runs_reports(spark, small_dir, scratch_dir, caps
 
 
 def test_resume_skips_what_an_interrupted_run_finished(spark, small_dir, store):
-    cfg = RunConfig()
+    cfg = RunConfig(PERIOD_CLOSE)
     sources = R.default_sources(FeedSource(spark, small_dir))
     # An earlier run with the same as_of got through silver, then stopped.
     state = R.Resume(store, cfg)
@@ -155,7 +155,7 @@ def test_resume_skips_what_an_interrupted_run_finished(spark, small_dir, store):
 
 
 def test_resume_rewrites_dependants_of_a_rewritten_table(spark, small_dir, store):
-    cfg = RunConfig()
+    cfg = RunConfig(PERIOD_CLOSE)
     sources = R.default_sources(FeedSource(spark, small_dir))
     state = R.Resume(store, cfg)
     R.refresh_bronze(store, sources, cfg, resume=state, tables=["job_runs", "pipelines", "dlt_pipelines"])
@@ -169,7 +169,7 @@ def test_resume_rewrites_dependants_of_a_rewritten_table(spark, small_dir, store
 
 def test_resume_ignores_other_reporting_instants(spark, small_dir, store):
     sources = R.default_sources(FeedSource(spark, small_dir))
-    R.refresh_all(store, sources, RunConfig(), resume=True)
+    R.refresh_all(store, sources, RunConfig(PERIOD_CLOSE), resume=True)
     later = RunConfig(as_of="2027-01-02T00:00:00Z")
     assert not any(r.reused for r in R.refresh_all(store, sources, later, resume=True))
 
@@ -177,7 +177,7 @@ def test_resume_ignores_other_reporting_instants(spark, small_dir, store):
 def test_custom_bronze_source_is_written_with_the_others(spark, small_dir, store):
     from pyspark.sql import functions as F
 
-    cfg = RunConfig()
+    cfg = RunConfig(PERIOD_CLOSE)
 
     def recent_statements(run: RunConfig):
         log = spark.read.parquet(os.path.join(small_dir, "query_log.parquet"))

@@ -14,7 +14,7 @@ from opsvital.operators import runs as RU
 from opsvital.operators import statements as ST
 from opsvital.operators.ordered import POS, global_order
 from opsvital.plans import reports as R
-from tests.frames import assert_same_rows, duck_connection
+from tests.frames import PERIOD_CLOSE, assert_same_rows, duck_connection
 
 
 def _rows(seed: int, n: int):
@@ -84,7 +84,7 @@ ORDERED_REPORTS = [
 def test_ordered_reports_across_many_partitions(spark, mid_dir, report, sql):
     con = duck_connection(mid_dir)
     with many_partitions(spark, 24):
-        assert_same_rows(report(spark, mid_dir), con, render_sql(sql, RunConfig()))
+        assert_same_rows(report(spark, mid_dir), con, render_sql(sql, RunConfig(PERIOD_CLOSE)))
 
 
 def test_range_exchange_is_computed_once(spark, mid_dir):
@@ -103,7 +103,7 @@ def test_checkpoints_when_exchanges_are_not_reused(spark, mid_dir):
     spark.conf.set("spark.sql.exchange.reuse", "false")
     try:
         with many_partitions(spark, 12):
-            assert_same_rows(R.job_failure_streaks(spark, mid_dir), con, render_sql(RU.JOB_FAILURE_STREAKS_SQL, RunConfig()))
+            assert_same_rows(R.job_failure_streaks(spark, mid_dir), con, render_sql(RU.JOB_FAILURE_STREAKS_SQL, RunConfig(PERIOD_CLOSE)))
     finally:
         spark.conf.set("spark.sql.exchange.reuse", previous)
 

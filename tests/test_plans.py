@@ -6,6 +6,7 @@ import io
 from contextlib import redirect_stdout
 
 from opsvital.plans import reports as R
+from tests.frames import PERIOD_CLOSE
 
 
 def plan_of(df) -> str:
@@ -58,7 +59,7 @@ def test_category_partitions_are_pruned(spark, small_dir, scratch_dir):
     landing = os.path.join(scratch_dir, "landing")
     source = spark.read.parquet(os.path.join(small_dir, "diagnostics.parquet"))
     source.write.partitionBy("Category").parquet(os.path.join(landing, "diagnostics.parquet"))
-    cfg = RunConfig()
+    cfg = RunConfig(PERIOD_CLOSE)
     partitioned = D.monitor_clusters(B.diagnostics_scan(FeedSource(spark, landing).read("diagnostics"), cfg))
     flat = D.monitor_clusters(B.diagnostics_scan(source, cfg))
     assert sorted(rows_of(partitioned.toPandas()), key=repr) == sorted(rows_of(flat.toPandas()), key=repr)

@@ -13,6 +13,7 @@ from opsvital.config import RunConfig
 from opsvital.plans import refresh as R
 from opsvital.plans import reports
 from opsvital.sources import FeedSource, TableStore
+from tests.frames import PERIOD_CLOSE
 
 TOGETHER = ("refresh_all", "dashboard_jobs", "publish_views", "quarantine_diagnostics", "stream_query_performance")
 
@@ -66,7 +67,7 @@ def test_report_is_stored(spark, small_dir, report, layer, table):
 def test_counters_of_an_earlier_run_do_not_count(spark, small_dir, scratch_dir):
     feeds = f"{scratch_dir}/feeds"
     shutil.copytree(small_dir, feeds)
-    store, cfg = TableStore(spark, "unmonitored", scratch_dir), RunConfig()
+    store, cfg = TableStore(spark, "unmonitored", scratch_dir), RunConfig(PERIOD_CLOSE)
     R.refresh_all(store, R.default_sources(FeedSource(spark, feeds)), cfg)
     assert store.read("silver", "infra_health").where("monitor_startup_attempts IS NOT NULL").count()
     listings = R.default_sources(FeedSource(spark, feeds), ("api", "system"))

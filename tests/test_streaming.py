@@ -8,7 +8,7 @@ from opsvital.config import RunConfig
 from opsvital.operators import bronze as B
 from opsvital.operators import diagnostics as D
 from opsvital.streaming import jobs as SJ
-from tests.frames import rows_of
+from tests.frames import PERIOD_CLOSE, rows_of
 
 
 def _rows(df):
@@ -44,7 +44,7 @@ def test_monitor_stream_restart(spark, mid_dir, scratch_dir):
 
 
 def test_query_performance_stream_matches_batch(spark, mid_dir, scratch_dir):
-    cfg = RunConfig()
+    cfg = RunConfig(PERIOD_CLOSE)
     places = SJ.StreamPlaces(os.path.join(scratch_dir, "ck"), os.path.join(scratch_dir, "out"))
     stream = SJ.query_performance_stream(SJ.read_feed_stream(spark, mid_dir, "query_log"), cfg)
     SJ.run_complete(stream, places)
@@ -83,7 +83,7 @@ def test_running_query_updates_its_table_as_files_arrive(spark, mid_dir, scratch
     staged, landing, rest = _land_parts(spark, mid_dir, "query_log", scratch_dir, parts=3, first=1)
     root = os.path.dirname(landing)
     places = SJ.StreamPlaces(os.path.join(scratch_dir, "ck"), os.path.join(scratch_dir, "out"))
-    result = SJ.query_performance_stream(SJ.read_feed_stream(spark, root, "query_log"), RunConfig())
+    result = SJ.query_performance_stream(SJ.read_feed_stream(spark, root, "query_log"), RunConfig(PERIOD_CLOSE))
     query = SJ.run_complete(result, places, until_done=False)
     try:
         query.processAllAvailable()
