@@ -31,8 +31,11 @@ from pyspark.sql import functions as F
 from opsvital.llm.common import RecentWords, table, text_or_empty
 
 MODEL = "piece_bpe_32k.model"
-# Recent pairs of pieces whose fit is remembered.
-REMEMBERED = 200_000
+# Recent pairs of pieces whose fit is remembered, and recent words (twice as many at most).
+REMEMBERED_PAIRS, REMEMBERED_WORDS = 100_000, 100_000
+# Texts encoded or decoded before their results are passed on.
+ROWS = 500
+NEVER = float("-inf")
 # A word with the spaces before it, or a line end.  No piece has a space after
 # another character or holds a line end, so words are encoded independently.
 WORD = re.compile(r" *[^ \n]+| +|\n")
@@ -51,8 +54,14 @@ class PieceTable:
         self.longest = max(map(len, pieces), default=1)
         if any(" " in p.lstrip(" ") or "\n" in p for p in pieces):
             raise ValueError("pieces that reach over words or lines are not supported")
+        # By their last three characters: the lengths of pieces, longest first.
+        lengths: dict[str, set[int]] = {}
+        for piece in pieces:
+            lengths.setdefault(piece[-3:], set()).add(len(piece))
+        self.lengths = {end: sorted({1, 2} | found, reverse=True) for end, found in lengths.items() if len(end) == 3}
+        self.known_edges: dict[str, tuple[list, list] | None] = {}
         self.fits: dict[tuple[str, str], bool] = {}
-        self.words = RecentWords()
+        self.words = RecentWords(REMEMBERED_WORDS)
         self.texts = {i: p.encode() for p, i in pieces.items()} | {i: bytes([b]) for b, i in enumerate(byte_ids)}
 
     @classmethod
@@ -68,40 +77,83 @@ class PieceTable:
             [model.piece_to_id(f"<0x{b:02X}>") for b in range(256)],
         )
 
-    def joined(self, text: str) -> list[str]:
-        """Pieces of a short text by joining pairs, best score first, leftmost of equals."""
-        parts = list(text)
-        while True:
+    def halves(self, piece: str) -> tuple[str, ...]:
+        """The two parts whose joining makes ``piece``, or other than two parts if pairs are joined differently."""
+        parts = list(piece)
+        while len(parts) > 2:
             scored = [(self.scores.get(a + b), -i) for i, (a, b) in enumerate(zip(parts, parts[1:]))]
             scored = [s for s in scored if s[0] is not None]
             if not scored:
-                return parts
+                break
             at = -max(scored)[1]
             parts[at : at + 2] = [parts[at] + parts[at + 1]]
+        return tuple(parts)
+
+    def edges(self, piece: str) -> tuple[list, list] | None:
+        """What lies at the left and the right edge of ``piece`` while it is joined, from one character up.
+
+        Each with the score of the join that replaces it.  None if pairs are not joined to this piece.
+        """
+        if piece not in self.known_edges:
+            found = [(piece, NEVER)], [(piece, NEVER)]
+            if len(piece) > 1:
+                halves = self.halves(piece)
+                inner = [self.edges(half) for half in halves]
+                if len(halves) != 2 or None in inner:
+                    found = None
+                else:
+                    score = self.scores[piece]
+                    for side, edge in enumerate((inner[0][0], inner[1][1])):
+                        found[side][:0] = [*edge[:-1], (halves[side], score)]
+            self.known_edges[piece] = found
+        return self.known_edges[piece]
 
     def fit(self, before: str, piece: str) -> bool:
-        """Whether ``piece`` may follow ``before``: joining their text gives these two again."""
+        """Whether ``piece`` may follow ``before``: no pair across their boundary is joined first.
+
+        Joins go by score, and of equal ones the leftmost comes first.
+        """
         key = before, piece
         found = self.fits.get(key)
         if found is None:
-            if len(self.fits) > REMEMBERED:
+            if len(self.fits) > REMEMBERED_PAIRS:
                 self.fits.clear()
-            found = self.fits[key] = self.joined(before + piece) == ([before, piece] if before else [piece])
+            found = self.fits[key] = self._apart(before, piece)
         return found
 
+    def _apart(self, before: str, piece: str) -> bool:
+        edges = self.edges(piece)
+        if not edges or not before:
+            return bool(edges)
+        left, right = iter(self.edges(before)[1]), iter(edges[0])
+        (a, a_ends), (b, b_ends) = next(left), next(right)
+        while True:
+            across = self.scores.get(a + b, NEVER)
+            if across > a_ends and across >= b_ends and across > NEVER:
+                return False
+            if a_ends == b_ends == NEVER:
+                return True
+            if a_ends >= b_ends:
+                a, a_ends = next(left)
+            else:
+                b, b_ends = next(right)
+
     def segment(self, text: str) -> Iterator[str]:
         """Pieces of a text, each as soon as it is certain."""
         lasts = [""]  # the last piece of the segmentation that ends at each boundary from ``base`` on
-        base = 0
+        base, window = 0, 4 * self.longest
+        known, lengths, fits = self.ids, self.lengths, self.fits
         for end in range(1, len(text) + 1):
-            for start in range(max(base, end - self.longest), end):
-                piece = text[start:end]
-                if piece in self.ids or start == end - 1:
-                    before = lasts[start - base]
-                    if self.fits.get((before, piece)) or self.fit(before, piece):
+            for length in lengths.get(text[max(end - 3, 0) : end], (2, 1)):
+                if length > end - base:
+                    continue
+                piece = text[end - length : end]
+                if length == 1 or piece in known:
+                    before = lasts[-length]
+                    if fits.get((before, piece)) or self.fit(before, piece):
                         lasts.append(piece)
                         break
-            if len(lasts) > 4 * self.longest and end < len(text):
+            if end - base >= window and end < len(text):
                 sure = self._meeting(lasts)
                 yield from self._back(lasts[: sure + 1])
                 # The piece before the new base still decides what may follow.
@@ -149,18 +201,29 @@ def _table(path: str) -> PieceTable:
     return PieceTable.load(path)
 
 
-def encode_documents(docs: DataFrame, model: str | None = None) -> DataFrame:
-    """``doc_id``, ``ids`` and ``n_ids`` for each row of ``docs``; NULL and empty text have no ids."""
+def _short(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    return (batch.iloc[low : low + ROWS] for batch in batches for low in range(0, len(batch), ROWS))
+
+
+def encode_documents(docs: DataFrame, model: str | None = None, verify: bool = False) -> DataFrame:
+    """``doc_id``, ``ids`` and ``n_ids`` for each row of ``docs``; NULL and empty text have no ids.
+
+    With ``verify``, the ids are decoded again, and ``restored`` says whether this gave the text.
+    """
     path = model or model_path()
 
     def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         pieces = _table(path)
-        for batch in batches:
+        for batch in _short(batches):
             ids = [pieces.encode(t) for t in batch["text"]]
-            yield pd.DataFrame({"doc_id": batch["doc_id"], "ids": ids, "n_ids": [len(i) for i in ids]})
+            encoded = pd.DataFrame({"doc_id": batch["doc_id"], "ids": ids, "n_ids": [len(i) for i in ids]})
+            if verify:
+                encoded["restored"] = [pieces.decode(i.tolist()) == t for i, t in zip(ids, batch["text"])]
+            yield encoded
 
     texts = docs.select(F.col("doc_id").cast("long"), text_or_empty().alias("text"))
-    return texts.mapInPandas(encode, "doc_id long, ids array<int>, n_ids long")
+    restored = ", restored boolean" if verify else ""
+    return texts.mapInPandas(encode, f"doc_id long, ids array<int>, n_ids long{restored}")
 
 
 def decode_documents(encoded: DataFrame, model: str | None = None) -> DataFrame:
@@ -169,12 +232,12 @@ def decode_documents(encoded: DataFrame, model: str | None = None) -> DataFrame:
 
     def decode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         pieces = _table(path)
-        for batch in batches:
+        for batch in _short(batches):
             yield pd.DataFrame({"doc_id": batch["doc_id"], "text": [pieces.decode(i.tolist()) for i in batch["ids"]]})
 
     return encoded.select("doc_id", "ids").mapInPandas(decode, "doc_id long, text string")
 
 
 def encoded_documents(spark: SparkSession, folder: str) -> DataFrame:
-    """The piece ids of every document."""
-    return encode_documents(table(spark, folder, "documents"))
+    """The piece ids of every document, and whether decoding them restored its text."""
+    return encode_documents(table(spark, folder, "documents"), verify=True)
