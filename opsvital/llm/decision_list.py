@@ -14,6 +14,7 @@ sees one row for each statistic, threshold and class.
 from __future__ import annotations
 
 from collections import defaultdict
+from collections.abc import Collection
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -73,8 +74,11 @@ def _counts(rows: DataFrame) -> dict[tuple[str, float], list[int]]:
     return found
 
 
-def _best(rows: DataFrame) -> tuple[Threshold | None, int, int]:
-    """The threshold that leaves the most bad rows for the fewest good ones, with what it leaves."""
+def _best(rows: DataFrame, barred: Collection[tuple[str, bool]] = ()) -> tuple[Threshold | None, int, int]:
+    """The threshold that leaves the most bad rows for the fewest good ones, with what it leaves.
+
+    ``barred`` holds features and directions that are not considered.
+    """
     by_feature: dict[str, list[tuple[float, int, int]]] = defaultdict(list)
     for (feature, value), (good, bad) in _counts(rows).items():
         by_feature[feature].append((value, good, bad))
@@ -88,7 +92,8 @@ def _best(rows: DataFrame) -> tuple[Threshold | None, int, int]:
             choices.append((good, bad, Threshold(feature, True, value)))
             choices.append((goods - good, bads - bad, Threshold(feature, False, value)))
     # Laplace precision, weighed by the bad rows covered, favours wide and clean rules.
-    scored = [(((b + 1) / (g + b + 2)) ** 4 * b**0.5, str(t), t, g, b) for g, b, t in choices if b]
+    allowed = [(g, b, t) for g, b, t in choices if b and (t.feature, t.above) not in barred]
+    scored = [(((b + 1) / (g + b + 2)) ** 4 * b**0.5, str(t), t, g, b) for g, b, t in allowed]
     if not scored:
         return None, 0, 0
     _, _, threshold, good, bad = max(scored, key=lambda s: s[:2])
@@ -107,8 +112,8 @@ def learn_rules(
     """Ordered rules for bad documents from rows with the counts of :func:`measured` and a boolean ``bad``.
 
     ``purity`` is the share of bad rows among those a rule covers, demanded on
-    rows it was not grown on; ``least`` is how many bad rows it must cover
-    there.  Rows with NULL ``bad`` are ignored; without bad rows there are no rules.
+    rows it was not grown on; ``least`` is how many bad rows it must cover in
+    all, one of them there.  Rows with NULL ``bad`` are ignored; without bad rows there are no rules.
     """
     names = list(FEATURES)
     values = labelled.where(F.col("bad").isNotNull()).select(
@@ -126,10 +131,12 @@ def learn_rules(
         )
     )
     rules: list[Rule] = []
-    for _ in range(max_rules):
+    # How rules began that failed on the held-out rows since the last one that didn't.
+    barred: set[tuple[str, bool]] = set()
+    while len(rules) < max_rules:
         growing, rule = rows.where(~F.col("held_out")), ()
         while len(rule) < max_thresholds:
-            threshold, good, bad = _best(growing)
+            threshold, good, bad = _best(growing, () if rule else barred)
             if threshold is None or threshold in rule:
                 break
             rule, growing = (*rule, threshold), growing.where(threshold.column())
@@ -137,24 +144,28 @@ def learn_rules(
                 break
         if not rule:
             break
-        rows, pruned = rows.where(~meets(rule)), _pruned(rule, rows.where("held_out"), purity, least)
+        pruned = _pruned(rule, rows, purity, least)
         if pruned:
             rules.append(pruned)
-            rows = rows.where(~meets(pruned))
+            rows, barred = rows.where(~meets(pruned)), set()
+        else:
+            barred.add((rule[0].feature, rule[0].above))
     return rules
 
 
-def _pruned(rule: Rule, held_out: DataFrame, purity: float, least: int) -> Rule:
+def _pruned(rule: Rule, rows: DataFrame, purity: float, least: int) -> Rule:
     """The shortest beginning of ``rule`` that is pure enough on held-out rows; empty if none is."""
     if not rule:
         return ()
     begins = [rule[: k + 1] for k in range(len(rule))]
-    sums = held_out.agg(
-        *[F.count_if(meets(b) & F.col("bad")).alias(f"bad_{k}") for k, b in enumerate(begins)],
-        *[F.count_if(meets(b)).alias(f"all_{k}") for k, b in enumerate(begins)],
+    bad, held_out = F.col("bad"), F.col("held_out")
+    sums = rows.agg(
+        *[F.count_if(meets(b) & bad).alias(f"bad_{k}") for k, b in enumerate(begins)],
+        *[F.count_if(meets(b) & bad & held_out).alias(f"held_bad_{k}") for k, b in enumerate(begins)],
+        *[F.count_if(meets(b) & held_out).alias(f"held_{k}") for k, b in enumerate(begins)],
     ).first()
     for k, begin in enumerate(begins):
-        if sums[f"bad_{k}"] >= max(least, purity * sums[f"all_{k}"]):
+        if sums[f"bad_{k}"] >= least and sums[f"held_bad_{k}"] >= max(1, purity * sums[f"held_{k}"]):
             return begin
     return ()
 
@@ -186,9 +197,19 @@ def judged_documents(spark: SparkSession, folder: str) -> DataFrame:
     counted = measured(table(spark, folder, "documents").select("doc_id", "text"))
     stats = settle(counted.select("row.doc_id", *COUNTS))
     rules = learn_from_labels(stats, table(spark, folder, "labels"))
+    rule = first_rule(rules)
     return stats.select(
-        "doc_id", *COUNTS, base_failed().alias("base_failed"), first_rule(rules).alias("rule")
-    ).withColumn("kept", ~F.col("base_failed") & F.col("rule").isNull())
+        "doc_id",
+        "n_words",
+        "word_chars",
+        "n_symbols",
+        "n_dup_lines",
+        "n_repeat_words",
+        base_failed().alias("base_failed"),
+        (~base_failed() & rule.isNull()).alias("kept"),
+        "n_capitals",
+        rule.alias("rule"),
+    )
 
 
 def keep_good_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:

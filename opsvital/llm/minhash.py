@@ -31,7 +31,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from opsvital.llm.common import RecentWords, settle, table, text_or_empty
@@ -49,6 +49,8 @@ ALL_PAIRED = 3
 FREQUENCIES, OUTLINE = 1 << 20, 256
 # Texts with a rare shingle in common are compared in blocks of about this many.
 BLOCK = 500
+# Numbers that stand for the ids of wanted texts before these are shuffled.
+SLOTS = 1 << 20
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 STEP = np.uint64(0x9E3779B97F4A7C15)
@@ -295,8 +297,17 @@ def _apart(pairs: DataFrame, classes: DataFrame) -> DataFrame:
 
 
 def _texts_of(nodes: DataFrame, texts: DataFrame) -> DataFrame:
-    """``a`` and ``text`` of the documents ``a`` in ``nodes``."""
-    held = texts.join(nodes.withColumnRenamed("a", "doc_id"), "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    """``a`` and ``text`` of the documents ``a`` in ``nodes``.
+
+    The hashes of the wanted ids, at most ``SLOTS``, go to every task, so that few other texts are shuffled.
+    """
+
+    def slot(column: str) -> Column:
+        return F.pmod(F.xxhash64(column), F.lit(SLOTS))
+
+    wanted = F.broadcast(nodes.select(slot("a").alias("slot")).distinct())
+    likely = texts.join(wanted, slot("doc_id") == F.col("slot"), "left_semi")
+    held = likely.join(nodes.withColumnRenamed("a", "doc_id"), "doc_id", "left_semi").dropDuplicates(["doc_id"])
     return held.select(F.col("doc_id").alias("a"), "text")
 
 
@@ -351,10 +362,11 @@ def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def drop_near_duplicates(docs: DataFrame) -> DataFrame:
-    """One row of ``docs`` for each class of near duplicates, the one with the smallest id; columns unchanged.
+    """The first row of ``docs`` for each class of near duplicates, columns unchanged; texts without words all stay.
 
-    Texts without words all stay.  Of rows that repeat an id only one stays.
+    Rows are told apart by numbers of their own, so ids may be NULL or repeat.
     """
-    kept = duplicate_classes(docs).where(F.col("doc_id") == F.col("class_id")).select(F.col("doc_id").alias("kept"))
-    rows = docs.select(F.struct("*").alias("row"), F.col("doc_id").alias("id"))
-    return rows.join(kept, F.col("id") == F.col("kept"), "left_semi").dropDuplicates(["id"]).select("row.*")
+    rows = settle(docs.select(F.struct("*").alias("row"), F.monotonically_increasing_id().alias("number")))
+    classes = duplicate_classes(rows.select(F.col("number").alias("doc_id"), "row.text"))
+    dropped = classes.where(F.col("doc_id") != F.col("class_id")).select(F.col("doc_id").alias("number"))
+    return rows.join(dropped, "number", "left_anti").select("row.*")

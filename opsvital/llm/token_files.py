@@ -57,7 +57,6 @@ class WordEncoder:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True
         vocabulary = self.tokenizer.get_vocab()
         # Whether an id stands for text that begins with a space.
         self.spaced = np.zeros(max(vocabulary.values()) + 1, bool)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from opsvital.llm import decision_list, site_quality, vector_search
@@ -15,6 +16,19 @@ def _stats(spark, folder):
     return measured(docs).select("row.doc_id", F.col("row.source").alias("site"), F.col("row.lang").alias("section"), *COUNTS)
 
 
+@pytest.mark.parametrize("size", ["sf0.01", "odd", "sf0.1"])
+def test_rules_reject_bad_documents(spark, data_root_dir, size):
+    """Learned from two thirds of the labels, the rules find most of the other bad documents above the fixed floor."""
+    folder = f"{data_root_dir}/{size}"
+    stats = settle(_stats(spark, folder).dropDuplicates(["doc_id"]))
+    labels = spark.read.parquet(f"{folder}/labels.parquet").dropDuplicates(["doc_id"])
+    rules = decision_list.learn_from_labels(stats, labels.where("doc_id % 3 > 0"))
+    rest = stats.where(~decision_list.base_failed()).join(labels.where("doc_id % 3 = 0"), "doc_id")
+    rejected = rest.withColumn("rejected", decision_list.first_rule(rules).isNotNull().cast("int"))
+    shares = dict(rejected.where("quality IS NOT NULL").groupBy("quality").agg(F.avg("rejected")).collect())
+    assert shares[0] >= 0.8 and shares[1] <= 0.02, [list(map(str, rule)) for rule in rules]
+
+
 def test_classifiers_hold_out(spark, mid_dir):
     """Trained on two thirds of the labels, tested on the rest."""
     stats = settle(_stats(spark, mid_dir))

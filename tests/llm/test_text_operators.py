@@ -96,6 +96,23 @@ def test_near_duplicates(spark, odd, none):
     assert minhash.duplicate_classes(none).count() == 0
 
 
+def test_different_texts_stay_whatever_their_ids(spark):
+    ids = [None, None, 4, 4, 5]
+    rows = [(i, " ".join(f"w{n}x{k}" for k in range(30))) for n, i in enumerate(ids)]
+    kept = minhash.drop_near_duplicates(spark.createDataFrame(rows + rows[:1], "doc_id long, text string"))
+    assert sorted(kept.collect(), key=str) == sorted(rows, key=str)
+
+
+def test_special_tokens_are_encoded_like_the_library():
+    from tokenizers import Tokenizer
+
+    path = os.path.join(os.environ["TOKENIZER_DIR"], token_files.VOCABULARY)
+    library = Tokenizer.from_file(path)
+    encoder = token_files.WordEncoder(path)
+    for text in ("x<|endoftext|>y", "a <|endoftext|> b  <|endoftext|>", "<|endoftext|>", "a <|endoftext|>\n b"):
+        assert encoder.encode(text).tolist() == library.encode(text, add_special_tokens=False).ids
+
+
 def test_signatures_estimate_similarity():
     draw = random.Random(1)
     errors = []
