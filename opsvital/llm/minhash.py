@@ -46,7 +46,7 @@ WIDTHS = (1, 2, 4)
 # Groups up to this size have all their pairs compared.
 ALL_PAIRED = 3
 # Numbers that stand for a shingle's frequency, and those that outline a text.
-FREQUENCIES, OUTLINE = 1 << 20, 256
+FREQUENCIES, OUTLINE = 1 << 20, 1024
 # Texts with a rare shingle in common are compared in blocks of about this many.
 BLOCK = 500
 # Numbers that stand for the ids of wanted texts before these are shuffled.
