@@ -25,20 +25,33 @@ from functools import cache
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from opsvital.llm.common import RecentWords, table, text_or_empty
+from opsvital.llm.common import table, text_or_empty
+from opsvital.llm.words import WordEncoder, before, byte_class, in_a_row, parts
 
 MODEL = "piece_bpe_32k.model"
 # Recent pairs of pieces whose fit is remembered, and recent words (twice as many at most).
-REMEMBERED_PAIRS, REMEMBERED_WORDS = 100_000, 100_000
-# Texts encoded or decoded before their results are passed on.
+REMEMBERED_PAIRS, REMEMBERED_WORDS = 400_000, 250_000
+# Texts decoded before they are passed on.
 ROWS = 500
 NEVER = float("-inf")
-# A word with the spaces before it, or a line end.  No piece has a space after
-# another character or holds a line end, so words are encoded independently.
-WORD = re.compile(r" *[^ \n]+| +|\n")
+SPACE, LINE_END = b" \n"
+LETTERS = byte_class((65, 90), (97, 122))
+SIGNS = byte_class((33, 47), (58, 64), (91, 96), (123, 126))
+MIXED = re.compile(r"[A-Za-z][!-/:-@\[-`{-~]|[!-/:-@\[-`{-~][A-Za-z]")
+
+
+def word_begins(data: np.ndarray) -> np.ndarray:
+    """Where words begin: with the spaces before them, at line ends, and between letters and signs.
+
+    No piece reaches over such a place, so words are encoded independently.
+    """
+    space, line, letter, sign = data == SPACE, data == LINE_END, LETTERS[data], SIGNS[data]
+    begins = (space & ~before(space)) | line | before(line)
+    return begins | (letter & before(sign)) | (sign & before(letter))
 
 
 def model_path(folder: str | None = None) -> str:
@@ -52,7 +65,7 @@ class PieceTable:
     def __init__(self, pieces: dict[str, int], scores: dict[str, float], byte_ids: list[int]):
         self.ids, self.scores, self.byte_ids = pieces, scores, byte_ids
         self.longest = max(map(len, pieces), default=1)
-        if any(" " in p.lstrip(" ") or "\n" in p for p in pieces):
+        if any(" " in p.lstrip(" ") or "\n" in p or MIXED.search(p) for p in pieces):
             raise ValueError("pieces that reach over words or lines are not supported")
         # By their last three characters: the lengths of pieces, longest first.
         lengths: dict[str, set[int]] = {}
@@ -61,8 +74,9 @@ class PieceTable:
         self.lengths = {end: sorted({1, 2} | found, reverse=True) for end, found in lengths.items() if len(end) == 3}
         self.known_edges: dict[str, tuple[list, list] | None] = {}
         self.fits: dict[tuple[str, str], bool] = {}
-        self.words = RecentWords(REMEMBERED_WORDS)
-        self.texts = {i: p.encode() for p, i in pieces.items()} | {i: bytes([b]) for b, i in enumerate(byte_ids)}
+        self.words = WordEncoder(word_begins, lambda new: [self._word(w.decode()) for w in new], REMEMBERED_WORDS)
+        texts = {i: p.encode() for p, i in pieces.items()} | {i: bytes([b]) for b, i in enumerate(byte_ids)}
+        self.texts = pa.array([texts.get(i, b"") for i in range(max(texts) + 1)], pa.large_binary())
 
     @classmethod
     def load(cls, path: str) -> PieceTable:
@@ -186,14 +200,17 @@ class PieceTable:
 
     def encode(self, text: str) -> np.ndarray:
         """Ids of a text; a space is put before it, as the model expects.  Empty text has none."""
-        if not text:
-            return np.zeros(0, "<i4")
-        words = self.words.values(WORD.findall(" " + text), lambda new: map(self._word, new))
-        return np.frombuffer(b"".join(words), "<i4")
+        return self.words.encode(pa.array([b" " + text.encode() if text else b""], pa.large_binary()))[0]
+
+    def spell(self, ids: np.ndarray, starts: np.ndarray) -> list[bytes]:
+        """What :meth:`encode` turned into ids, the space before each text included; ``starts`` parts the texts."""
+        data, offsets = in_a_row(self.texts.take(pa.array(ids)))
+        data, cuts = data.tobytes(), offsets[starts].tolist()
+        return [data[a:b] for a, b in zip(cuts, cuts[1:])]
 
     def decode(self, ids) -> str:
         """The text of ids that :meth:`encode` gave."""
-        return b"".join(map(self.texts.__getitem__, ids)).decode("utf-8", "replace")[1:]
+        return self.spell(np.asarray(ids, "<u4"), np.array([0, len(ids)]))[0].decode("utf-8", "replace")[1:]
 
 
 @cache
@@ -201,10 +218,6 @@ def _table(path: str) -> PieceTable:
     return PieceTable.load(path)
 
 
-def _short(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    return (batch.iloc[low : low + ROWS] for batch in batches for low in range(0, len(batch), ROWS))
-
-
 def encode_documents(docs: DataFrame, model: str | None = None, verify: bool = False) -> DataFrame:
     """``doc_id``, ``ids`` and ``n_ids`` for each row of ``docs``; NULL and empty text have no ids.
 
@@ -212,18 +225,25 @@ def encode_documents(docs: DataFrame, model: str | None = None, verify: bool = F
     """
     path = model or model_path()
 
-    def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pieces = _table(path)
-        for batch in _short(batches):
-            ids = [pieces.encode(t) for t in batch["text"]]
-            encoded = pd.DataFrame({"doc_id": batch["doc_id"], "ids": ids, "n_ids": [len(i) for i in ids]})
+        for part in parts(batches):
+            ids, starts = pieces.words.encode(part.column("text"))
+            found = {
+                "doc_id": part.column("doc_id"),
+                "ids": pa.ListArray.from_arrays(pa.array(starts, pa.int32()), pa.array(ids.view("<i4"))),
+                "n_ids": pa.array(np.diff(starts)),
+            }
             if verify:
-                encoded["restored"] = [pieces.decode(i.tolist()) == t for i, t in zip(ids, batch["text"])]
-            yield encoded
+                pairs = zip(pieces.spell(ids, starts), part.column("text").to_pylist())
+                found["restored"] = pa.array([spelled == text for spelled, text in pairs], pa.bool_())
+            yield pa.RecordBatch.from_pydict(found)
 
-    texts = docs.select(F.col("doc_id").cast("long"), text_or_empty().alias("text"))
+    text = F.when(text_or_empty() == "", "").otherwise(F.concat(F.lit(" "), "text"))
     restored = ", restored boolean" if verify else ""
-    return texts.mapInPandas(encode, f"doc_id long, ids array<int>, n_ids long{restored}")
+    return docs.select(F.col("doc_id").cast("long"), text.alias("text")).mapInArrow(
+        encode, f"doc_id long, ids array<int>, n_ids long{restored}"
+    )
 
 
 def decode_documents(encoded: DataFrame, model: str | None = None) -> DataFrame:
@@ -232,8 +252,10 @@ def decode_documents(encoded: DataFrame, model: str | None = None) -> DataFrame:
 
     def decode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         pieces = _table(path)
-        for batch in _short(batches):
-            yield pd.DataFrame({"doc_id": batch["doc_id"], "text": [pieces.decode(i.tolist()) for i in batch["ids"]]})
+        for batch in batches:
+            for low in range(0, len(batch), ROWS):
+                part = batch.iloc[low : low + ROWS]
+                yield pd.DataFrame({"doc_id": part["doc_id"], "text": [pieces.decode(i) for i in part["ids"]]})
 
     return encoded.select("doc_id", "ids").mapInPandas(decode, "doc_id long, text string")
 

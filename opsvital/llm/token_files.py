@@ -26,32 +26,47 @@ from functools import cache
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from opsvital.llm.common import RecentWords, settle, table, text_or_empty
+from opsvital.llm.common import settle, table, text_or_empty
+from opsvital.llm.words import WordEncoder, before, byte_class, in_a_row, parts
 from opsvital.streaming.jobs import checkpoint_root
 
 VOCABULARY = "byte_bpe_50k.json"
 END = 2
 BLOCK_IDS = 1 << 20
-ROUNDS, RULES_A_ROUND, LEAST = 4, 2048, 16
+# How often a pair must occur to be replaced.
+LEAST = 16
+REMEMBERED_WORDS = 300_000
+SPACE, LINE_END = b" \n"
+VISIBLE = byte_class((33, 126))
 BLOCKS = (
     "shard int, block int, n_tokens long, first_rule int, doc_ids binary, lengths binary, symbol_counts binary, "
     "symbols binary, rules binary, expansions binary"
 )
 
 
-class WordEncoder:
-    """Ids of texts, word by word.
+def word_begins(data: np.ndarray) -> np.ndarray:
+    """Where words begin: at the white space after a character, and after a single line end.
 
-    No id of this vocabulary reaches over a single space between two other
-    characters, so what lies between such spaces is encoded once and remembered.
+    No id of this vocabulary reaches over such a place.  Other white space than
+    spaces and line ends is no character here; beside it, texts are left whole.
     """
+    visible, line = VISIBLE[data], data == LINE_END
+    # Letters beyond ASCII, but none of the spaces there: these begin with the bytes C2, E1, E2 or E3.
+    two, three = before(data, 2), before(data, 3)
+    letter = (before(data) >= 128) & (two != 0xC2) & ((three < 0xE1) | (three > 0xE3))
+    begins = ((data == SPACE) | line) & (before(visible) | letter)
+    return begins | (visible & before(line) & before(visible, 2))
 
-    between = re.compile(r"(?<=\S) (?=\S)")
-    # A space at an end of the text or beside other white space.
-    loose = re.compile(r" (?:(?!\S)|(?<!\S ))")
+
+class TokenEncoder:
+    """Ids of texts by the tokenizers library, word by word."""
+
+    # A single space, then no other white space.
+    plain = re.compile(r" \S+")
 
     def __init__(self, path: str):
         from tokenizers import Tokenizer
@@ -61,72 +76,86 @@ class WordEncoder:
         # Whether an id stands for text that begins with a space.
         self.spaced = np.zeros(max(vocabulary.values()) + 1, bool)
         self.spaced[[i for piece, i in vocabulary.items() if piece.startswith("Ġ")]] = True
-        self.known = RecentWords()
+        self.words = WordEncoder(word_begins, self._new, REMEMBERED_WORDS)
 
     def encode(self, text: str) -> np.ndarray:
-        first, *words = self.between.split(text) if self.loose.search(text) else text.split(" ")
-        begin = self._ids([first])[0]
-        return np.frombuffer(begin + b"".join(self.known.values(words, self._new)), "<u4")
-
-    def _new(self, words: list[str]) -> list[bytes]:
-        """Ids of words with a space before each, encoded as one text and cut where an id begins with a space."""
-        joined = self._ids(["".join(" " + w for w in words)])[0]
-        starts = np.flatnonzero(self.spaced[np.frombuffer(joined, "<u4")])
-        if len(starts) > len(words):  # some hold runs of spaces themselves
-            return self._ids([" " + w for w in words])
-        cuts = [*(4 * starts).tolist(), len(joined)]
-        return [joined[a:b] for a, b in zip(cuts, cuts[1:])]
+        return self.words.encode(pa.array([text.encode()], pa.large_binary()))[0]
+
+    def _new(self, words: list[bytes]) -> list[bytes]:
+        """Ids of words; plain ones are encoded as one text, which is cut where an id begins with a space."""
+        texts = [w.decode() for w in words]
+        plain = [t for t in texts if self.plain.fullmatch(t)]
+        ids = self._ids(["".join(plain)])[0]
+        cuts = [*(4 * np.flatnonzero(self.spaced[np.frombuffer(ids, "<u4")])).tolist(), len(ids)]
+        found = dict(zip(plain, (ids[a:b] for a, b in zip(cuts, cuts[1:])), strict=True))
+        others = [t for t in texts if t not in found]
+        found.update(zip(others, self._ids(others)))
+        return [found[t] for t in texts]
 
     def _ids(self, texts: list[str]) -> list[bytes]:
         return [np.array(e.ids, "<u4").tobytes() for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
 
 @cache
-def _encoder(path: str) -> WordEncoder:
+def _encoder(path: str) -> TokenEncoder:
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
-    return WordEncoder(path)
+    return TokenEncoder(path)
 
 
 def compress(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, int]:
     """Symbols, rules (n x 2), expansion lengths and the first rule's symbol.
 
-    Several pairs are replaced in one round.  No symbol is the left part of one of
-    them and the right part of another, so their places never overlap.  The end
-    id is no left part: a symbol never reaches into the next document.
+    Rounds go on until no pair is frequent.  Several pairs are replaced in one
+    round.  No symbol is the left part of one of them and the right part of
+    another, so only pairs of equal symbols overlap; every other one of those is
+    replaced.  The end id is part of no rule: a symbol never reaches into the next
+    document.
     """
     symbols = ids.astype(np.int64)
     first = int(symbols.max(initial=END)) + 1
-    rules: list[tuple[int, int]] = []
-    sizes: list[int] = []
-    for _ in range(ROUNDS):
-        pairs = symbols[:-1] << 32 | symbols[1:]
-        values, counts = np.unique(pairs[symbols[:-1] != END], return_counts=True)
-        frequent = np.flatnonzero(counts >= LEAST)
-        frequent = frequent[np.argsort(-counts[frequent], kind="stable")][:RULES_A_ROUND]
+    rules, sizes = np.zeros((0, 2), np.int64), np.ones(first, np.int64)
+    # Where a pair begins that may be frequent.  A rare pair never becomes frequent later.
+    may_repeat = np.ones(len(symbols), bool)
+    while True:
+        may_repeat &= symbols != END
+        may_repeat[:-1] &= symbols[1:] != END
+        may_repeat[-1:] = False
+        at = np.flatnonzero(may_repeat)
+        pairs = symbols[at] << 32 | symbols[at + 1]
+        # Most rare pairs are told by the number of pairs that share their slot.
+        slots = (pairs * 0x2545F4914F6CDD1D >> 40) & 0xFFFFF
+        likely = np.bincount(slots, minlength=1 << 20)[slots] >= LEAST
+        at, pairs = at[likely], pairs[likely]
+        values, counts = np.unique(pairs, return_counts=True)
+        values, counts = values[counts >= LEAST], counts[counts >= LEAST]
         lefts, rights, chosen = set(), set(), []
-        for pair in values[frequent].tolist():
+        for pair in values[np.argsort(-counts, kind="stable")].tolist():
             left, right = pair >> 32, pair & 0xFFFFFFFF
-            if left != right and left not in rights and right not in lefts:
+            if left not in rights and right not in lefts:
                 lefts.add(left)
                 rights.add(right)
                 chosen.append(pair)
         if not chosen:
-            break
-        chosen.sort()
-        wanted = np.array(chosen)
-        begins, closes = np.zeros((2, first + len(rules)), bool)
-        begins[wanted >> 32] = closes[wanted & 0xFFFFFFFF] = True
-        near = np.flatnonzero(begins[symbols[:-1]] & closes[symbols[1:]])
-        place = np.minimum(np.searchsorted(wanted, pairs[near]), len(wanted) - 1)
-        held = wanted[place] == pairs[near]
-        at = near[held]
-        symbols[at] = first + len(rules) + place[held]
-        symbols = np.delete(symbols, at + 1)
-        for pair in chosen:
-            rule = pair >> 32, pair & 0xFFFFFFFF
-            sizes.append(sum(1 if s < first else sizes[s - first] for s in rule))
-            rules.append(rule)
-    return symbols, np.array(rules, np.int64).reshape(-1, 2), np.array(sizes, np.int64), first
+            return symbols, rules, sizes[first:], first
+        may_repeat[:] = False
+        may_repeat[at] = True
+        wanted = np.sort(np.array(chosen))
+        place = np.minimum(np.searchsorted(wanted, pairs), len(wanted) - 1)
+        held = wanted[place] == pairs
+        at, place = at[held], place[held]
+        # Places one after the other are a run of equal symbols: take its first, third, ... pair.
+        order = np.arange(len(at))
+        run = np.maximum.accumulate(np.where(np.diff(at, prepend=-2) > 1, order, 0))
+        taken = (order - run) % 2 == 0
+        at, place = at[taken], place[taken]
+        symbols[at] = len(sizes) + place
+        may_repeat[at] = True
+        may_repeat[at[at > 0] - 1] = True
+        stays = np.ones(len(symbols), bool)
+        stays[at + 1] = False
+        symbols, may_repeat = symbols[stays], may_repeat[stays]
+        halves = np.stack([wanted >> 32, wanted & 0xFFFFFFFF], axis=1)
+        rules, sizes = np.concatenate([rules, halves]), np.append(sizes, sizes[halves].sum(axis=1))
 
 
 def expand(symbols: np.ndarray, rules: np.ndarray, first: int) -> np.ndarray:
@@ -139,6 +168,15 @@ def expand(symbols: np.ndarray, rules: np.ndarray, first: int) -> np.ndarray:
     return symbols
 
 
+def spellings(rules: np.ndarray, first: int) -> pa.Array:
+    """The ids behind every symbol, as bytes."""
+    ids = np.arange(first, dtype="<u4").tobytes()
+    found = [ids[at : at + 4] for at in range(0, len(ids), 4)]
+    for left, right in rules.tolist():
+        found.append(found[left] + found[right])
+    return pa.array(found, pa.large_binary())
+
+
 def expand_part(symbols, rules, expansions, first: int, start: int, stop: int) -> np.ndarray:
     """Ids ``start`` to ``stop`` behind some symbols; only the symbols that hold them are expanded."""
     sizes = np.where(symbols < first, 1, expansions[np.maximum(symbols - first, 0)] if len(expansions) else 1)
@@ -155,28 +193,33 @@ def write_token_files(docs: DataFrame, path: str, vocabulary: str | None = None)
     """
     source = vocabulary or os.path.join(os.environ["TOKENIZER_DIR"], VOCABULARY)
 
-    def pack(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = _encoder(source)
         shard, block, held, size = 0, 0, [], 0
 
-        def blocks() -> pd.DataFrame:
-            ids = np.concatenate([i for _, i in held])
+        def blocks() -> pa.RecordBatch:
+            ids = np.concatenate([i for _, i, _ in held])
+            lengths = np.concatenate([n for _, _, n in held])
             symbols, rules, expansions, first = compress(ids)
-            starts = np.cumsum([0] + [len(i) for _, i in held])
+            starts = np.append(0, np.cumsum(lengths))
             reach = np.cumsum(np.where(symbols < first, 1, expansions[np.maximum(symbols - first, 0)] if len(rules) else 1))
             counts = np.diff(np.searchsorted(reach, starts, "right"))
-            row = [shard, block, len(ids), first, np.array([d for d, _ in held], "<i8").tobytes()]
-            row += [np.diff(starts).astype("<i8").tobytes(), counts.astype("<i8").tobytes()]
+            row = [shard, block, len(ids), first, np.concatenate([d for d, _, _ in held]).astype("<i8").tobytes()]
+            row += [lengths.astype("<i8").tobytes(), counts.astype("<i8").tobytes()]
             row += [a.astype("<u4").tobytes() for a in (symbols, rules, expansions)]
-            return pd.DataFrame([row], columns=[c.split()[0] for c in BLOCKS.split(", ")])
-
-        for batch in batches:
-            for shard, doc_id, text in batch.itertuples(index=False, name=None):
-                held.append((doc_id, np.append(encoder.encode(text), np.uint32(END))))
-                size += len(held[-1][1])
-                if size >= BLOCK_IDS:
-                    yield blocks()
-                    block, held, size = block + 1, [], 0
+            names, kinds = zip(*(c.split() for c in BLOCKS.split(", ")))
+            types = {"int": pa.int32(), "long": pa.int64(), "binary": pa.binary()}
+            return pa.RecordBatch.from_arrays([pa.array([v], types[k]) for v, k in zip(row, kinds)], names)
+
+        for part in parts(batches):
+            shard = part.column("shard")[0].as_py()
+            ids, starts = encoder.words.encode(part.column("text"))
+            ids = np.insert(ids, starts[1:], np.uint32(END))
+            held.append((part.column("doc_id").to_numpy(), ids, np.diff(starts) + 1))
+            size += len(ids)
+            if size >= BLOCK_IDS:
+                yield blocks()
+                block, held, size = block + 1, [], 0
         if held:
             yield blocks()
 
@@ -187,7 +230,7 @@ def write_token_files(docs: DataFrame, path: str, vocabulary: str | None = None)
         .sortWithinPartitions("doc_id")
         .select(F.spark_partition_id().alias("shard"), "doc_id", "text")
     )
-    ordered.mapInPandas(pack, BLOCKS).write.parquet(path)
+    ordered.mapInArrow(pack, BLOCKS).write.parquet(path)
 
 
 def read_token_files(spark: SparkSession, path: str) -> DataFrame:
@@ -210,13 +253,14 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
                 symbols, rules = np.frombuffer(row.symbols, "<u4"), np.frombuffer(row.rules, "<u4").reshape(-1, 2)
                 ends = np.cumsum(counts)
                 starts = row.begin + np.cumsum(lengths) - lengths
+                spelled = spellings(rules, row.first_rule)
                 # A few documents at a time: a batch of rows stays small however well a block compressed.
                 for low in range(0, len(doc_ids), 256):
                     high = min(low + 256, len(doc_ids))
                     part = symbols[ends[low] - counts[low] : ends[high - 1]]
-                    ids = expand(part, rules, row.first_rule).astype("<u4")
-                    cuts = np.cumsum(lengths[low:high])[:-1]
-                    tokens = [i.tobytes() for i in np.split(ids, cuts)]
+                    ids = in_a_row(spelled.take(pa.array(part)))[0].tobytes()
+                    cuts = [0, *(4 * np.cumsum(lengths[low:high])).tolist()]
+                    tokens = [ids[a:b] for a, b in zip(cuts, cuts[1:])]
                     yield pd.DataFrame({"doc_id": doc_ids[low:high], "start": starts[low:high], "tokens": tokens})
 
     return stored.join(starts, ["shard", "block"]).mapInPandas(unpack, "doc_id long, start long, tokens binary")

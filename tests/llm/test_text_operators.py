@@ -12,6 +12,7 @@ import re
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from opsvital.llm import chat, minhash, mixing, pieces, pii, secret_scan, token_files
@@ -108,7 +109,7 @@ def test_special_tokens_are_encoded_like_the_library():
 
     path = os.path.join(os.environ["TOKENIZER_DIR"], token_files.VOCABULARY)
     library = Tokenizer.from_file(path)
-    encoder = token_files.WordEncoder(path)
+    encoder = token_files.TokenEncoder(path)
     for text in ("x<|endoftext|>y", "a <|endoftext|> b  <|endoftext|>", "<|endoftext|>", "a <|endoftext|>\n b"):
         assert encoder.encode(text).tolist() == library.encode(text, add_special_tokens=False).ids
 
@@ -220,6 +221,33 @@ def test_token_files(spark, odd, none, scratch_dir):
     assert token_files.read_token_files(spark, f"{scratch_dir}/none").count() == 0
 
 
+def test_compression_leaves_no_frequent_pair():
+    draw = np.random.default_rng(2)
+    # Runs of equal ids, one long passage repeated, and single documents.
+    passage = draw.integers(3, 50_000, 700)
+    ids = np.concatenate([np.append(p, token_files.END) for _ in range(60) for p in (passage, [7] * draw.integers(90))])
+    symbols, rules, sizes, first = token_files.compress(ids)
+    assert (token_files.expand(symbols, rules, first) == ids).all()
+    spelled = token_files.spellings(rules, first).to_pylist()
+    assert b"".join(spelled[s] for s in symbols) == ids.astype("<u4").tobytes()
+    assert [len(s) // 4 for s in spelled[first:]] == sizes.tolist() and sizes.max() == 700
+    pairs = [p for p in zip(symbols.tolist(), symbols[1:].tolist()) if token_files.END not in p]
+    assert all(pairs.count(p) < token_files.LEAST for p in set(pairs))
+    assert [len(token_files.compress(np.array(i, np.int64))[0]) for i in ([], [2], [5, 2])] == [0, 1, 2]
+
+
+def test_words_are_encoded_like_whole_texts():
+    from tokenizers import Tokenizer
+
+    path = os.path.join(os.environ["TOKENIZER_DIR"], token_files.VOCABULARY)
+    library, encoder, draw = Tokenizer.from_file(path), token_files.TokenEncoder(path), random.Random(3)
+    parts = ["a", "b", " ", "  ", "\n", "\t", "é", "\xa0", "\u3000", "\x85", "中", "'s", "'", "1", " the", "$$", "\r", "\x1c"]
+    texts = ["".join(draw.choices(parts, k=draw.randint(0, 12))) for _ in range(5000)]
+    ids, starts = encoder.words.encode(pa.array([t.encode() for t in texts], pa.large_binary()))
+    for text, a, b in zip(texts, starts, starts[1:]):
+        assert ids[a:b].tolist() == library.encode(text, add_special_tokens=False).ids
+
+
 def test_compressed_ids_are_read_at_random():
     ids = np.random.default_rng(1).choice([3, 4, 5, 6, 7, 2], 5000, p=[0.4, 0.3, 0.1, 0.1, 0.05, 0.05])
     symbols, rules, sizes, first = token_files.compress(ids)
