@@ -41,7 +41,9 @@ BLOCK_IDS = 1 << 20
 LEAST = 16
 REMEMBERED_WORDS = 300_000
 SPACE, LINE_END = b" \n"
-VISIBLE = byte_class((33, 126))
+VISIBLE, LETTERS = byte_class((33, 126)), byte_class((65, 90), (97, 122))
+# Without "|", which follows a letter inside the name of a special token.
+SIGNS = byte_class((33, 47), (58, 64), (91, 96), (123, 123), (125, 126))
 BLOCKS = (
     "shard int, block int, n_tokens long, first_rule int, doc_ids binary, lengths binary, symbol_counts binary, "
     "symbols binary, rules binary, expansions binary"
@@ -49,7 +51,7 @@ BLOCKS = (
 
 
 def word_begins(data: np.ndarray) -> np.ndarray:
-    """Where words begin: at the white space after a character, and after a single line end.
+    """Where words begin: at white space or a sign after a character, and after a single line end.
 
     No id of this vocabulary reaches over such a place.  Other white space than
     spaces and line ends is no character here; beside it, texts are left whole.
@@ -59,6 +61,7 @@ def word_begins(data: np.ndarray) -> np.ndarray:
     two, three = before(data, 2), before(data, 3)
     letter = (before(data) >= 128) & (two != 0xC2) & ((three < 0xE1) | (three > 0xE3))
     begins = ((data == SPACE) | line) & (before(visible) | letter)
+    begins |= SIGNS[data] & before(LETTERS[data])
     return begins | (visible & before(line) & before(visible, 2))
 
 
