@@ -137,15 +137,20 @@ def band_hashes(text: str) -> np.ndarray | None:
     return found.view(np.int64)
 
 
-def similarity(a: str, b: str) -> float:
-    """Weighted Jaccard similarity of two texts' shingles."""
-    (ha, ca), (hb, cb) = shingles(a), shingles(b)
+def overlap(a: tuple[np.ndarray, np.ndarray], b: tuple[np.ndarray, np.ndarray]) -> float:
+    """Weighted Jaccard similarity of two multisets of shingles."""
+    (ha, ca), (hb, cb) = a, b
     _, ia, ib = np.intersect1d(ha, hb, assume_unique=True, return_indices=True)
     shared = np.minimum(ca[ia], cb[ib]).sum()
     united = ca.sum() + cb.sum() - shared
     return float(shared / united) if united else 0.0
 
 
+def similarity(a: str, b: str) -> float:
+    """Weighted Jaccard similarity of two texts' shingles."""
+    return overlap(shingles(a), shingles(b))
+
+
 def _sign(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
         bands = [band_hashes(t) for t in batch["text"]]
@@ -158,6 +163,12 @@ def _verify(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield batch.loc[close, ["a", "b"]]
 
 
+def _verify_cell(pairs: pd.DataFrame, members: pd.DataFrame) -> pd.DataFrame:
+    found = {a: shingles(text) for a, text in zip(members["a"], members["text"])}
+    close = [overlap(found[a], found[b]) >= SIMILAR for a, b in zip(pairs["a"], pairs["b"])]
+    return pairs.loc[close, ["a", "b"]]
+
+
 def _frequencies(texts: DataFrame) -> np.ndarray:
     """How many texts hold a shingle, by its hash modulo ``FREQUENCIES``.
 
@@ -197,8 +208,8 @@ def outline(hashes: np.ndarray, counts: np.ndarray) -> np.ndarray:
 def _meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Pairs of each cell's ``members`` in different classes whose outlines are close enough for near duplicates."""
     for batch in batches:
-        pairs = [np.zeros((0, 2), np.int64)]
-        for cell in batch.column("members"):
+        pairs = [np.zeros((0, 3), np.int64)]
+        for number, cell in zip(batch.column("cell").to_pylist(), batch.column("members")):
             a, group, size, part = (cell.values.field(c).to_numpy() for c in ("a", "class", "size", "part"))
             joined = b"".join(cell.values.field("outline").to_pylist())
             outlines = np.frombuffer(joined, np.uint8).reshape(len(a), OUTLINE).astype(np.int16)
@@ -211,9 +222,10 @@ def _meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 room = (1 - SIMILAR) / (1 + SIMILAR) * (size[others] + size[i]) + 1e-6
                 others, room = others[np.abs(size[others] - size[i]) <= room], room[np.abs(size[others] - size[i]) <= room]
                 near = others[np.abs(outlines[others] - outlines[i]).sum(axis=1) <= room]
-                pairs.append(np.stack([np.maximum(a[near], a[i]), np.minimum(a[near], a[i])], axis=1))
+                both = np.maximum(a[near], a[i]), np.minimum(a[near], a[i])
+                pairs.append(np.stack([*both, np.full(len(near), number)], axis=1))
         found = np.concatenate(pairs)
-        yield pa.RecordBatch.from_arrays([pa.array(found[:, 0]), pa.array(found[:, 1])], ["a", "b"])
+        yield pa.RecordBatch.from_arrays([pa.array(column) for column in found.T.copy()], ["a", "b", "cell"])
 
 
 def _remaining(crowd: DataFrame, classes: DataFrame) -> DataFrame:
@@ -221,7 +233,8 @@ def _remaining(crowd: DataFrame, classes: DataFrame) -> DataFrame:
 
     Shingles found in a single class bring no pair, and of those held by the
     same texts one is enough.  The texts of a frequent shingle are dealt out in
-    blocks, and every two blocks meet in a cell of their own.
+    blocks, and every two blocks meet in a cell of their own.  Of the cells in which
+    a pair meets, ``cell`` is one of the most frequent shingle, so that few cells hold many pairs.
     """
     frequencies = _frequencies(crowd)
 
@@ -245,14 +258,18 @@ def _remaining(crowd: DataFrame, classes: DataFrame) -> DataFrame:
     keys = rare.groupBy("key").agg(F.min("class").alias("low"), F.max("class").alias("high"), *holders)
     keys = keys.where(F.col("low") < F.col("high")).groupBy("n", "held0", "held1").agg(F.min("key").alias("key"))
     blocks = F.ceil(F.col("n") / BLOCK)
-    dealt = rare.join(keys, "key").select("key", "a", F.pmod(F.xxhash64("a"), blocks).alias("part"), blocks.alias("blocks"))
+    part = F.pmod(F.xxhash64("a"), blocks).alias("part")
+    dealt = rare.join(keys, "key").select("key", "n", "a", part, blocks.alias("blocks"))
     dealt = dealt.withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
     cells = (
         dealt.join(texts.drop("rare"), "a")
-        .groupBy("key", F.least("part", "other").alias("first"), F.greatest("part", "other").alias("second"))
+        .groupBy("n", "key", F.least("part", "other").alias("first"), F.greatest("part", "other").alias("second"))
         .agg(F.collect_list(F.struct("a", "class", "size", "part", "outline")).alias("members"))
     )
-    return cells.select("members").mapInArrow(_meet, "a long, b long").distinct()
+    # The frequency stands above bit 31, a hash of the cell below.
+    number = F.shiftleft("n", 32) + F.xxhash64("key", "first", "second").bitwiseAND((1 << 32) - 1)
+    met = cells.select(number.alias("cell"), "members").mapInArrow(_meet, "a long, b long, cell long")
+    return met.groupBy("a", "b").agg(F.max("cell").alias("cell"))
 
 
 def _groups(nodes: DataFrame, width: int) -> DataFrame:
@@ -322,6 +339,13 @@ def _verified(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     return both.mapInPandas(_verify, "a long, b long")
 
 
+def _verified_by_cell(pairs: DataFrame, texts: DataFrame) -> DataFrame:
+    """Like :func:`_verified`, for many pairs among few texts: a text is shuffled once for each ``cell``, not each pair."""
+    members = settle(pairs.select(F.col("cell").alias("cell"), F.explode(F.array("a", "b")).alias("a")).distinct())
+    held = members.join(_texts_of(members.select("a").distinct(), texts), "a")
+    return pairs.groupBy("cell").cogroup(held.groupBy("cell")).applyInPandas(_verify_cell, "a long, b long")
+
+
 def duplicate_classes(docs: DataFrame) -> DataFrame:
     """``doc_id`` and ``class_id``, the smallest id among a document's near duplicates, for each row.
 
@@ -346,7 +370,7 @@ def duplicate_classes(docs: DataFrame) -> DataFrame:
         nodes = nodes.join(crowded, "a", "left_semi")
         crowd = crowd or crowded
     pairs = settle(_remaining(_texts_of(crowd, texts), classes))
-    classes = settle(connected_components(_verified(pairs, texts).union(classes)))
+    classes = settle(connected_components(_verified_by_cell(pairs, texts).union(classes)))
     by_copy = settle(
         firsts.select("copy", F.col("first.doc_id").alias("node"))
         .join(classes, "node", "left")

@@ -89,6 +89,20 @@ def test_texts_built_from_shared_sections(spark):
     assert found == dict(enumerate(wanted))
 
 
+def test_texts_of_a_crowd_are_compared_together(spark):
+    """Pairs that share a frequent shingle meet in one cell, so a text is not sent along with each of its pairs."""
+    core = " ".join(f"core{i}" for i in range(100))
+    rows = [(n, f"{core} " + " ".join(f"own{n}x{i}" for i in range(8 + n % 9))) for n in range(60)]
+    texts = spark.createDataFrame(rows, "doc_id long, text string")
+    alone = spark.createDataFrame([], "node long, component long")
+    pairs = minhash._remaining(texts.withColumnRenamed("doc_id", "a"), alone).persist()
+    sent = {(r.cell, n) for r in pairs.collect() for n in (r.a, r.b)}
+    assert pairs.count() > 1000 and len(sent) <= 2 * len(rows)
+    found = sorted(map(tuple, minhash._verified_by_cell(pairs, texts).collect()))
+    wanted = [(a, b) for a, b, _ in pairs.collect() if minhash.similarity(rows[a][1], rows[b][1]) >= 0.8]
+    assert found == sorted(wanted) and 0 < len(found) < pairs.count()
+
+
 def test_near_duplicates(spark, odd, none):
     found = dict(minhash.duplicate_classes(odd).collect())
     assert found == {1: 1, 2: 2, 3: 3, 4: 4, 5: 5, 6: 5, 7: 7}
