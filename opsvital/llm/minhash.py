@@ -68,7 +68,8 @@ def _unit(x: np.ndarray) -> np.ndarray:
     return ((x >> np.uint64(11)).astype(np.float64) + 1.0) * 2.0**-53
 
 
-_recent = RecentWords()
+# Few words: Python processes outlive their stage, and what they remember stays in memory beside the next one.
+_recent = RecentWords(50_000)
 
 
 def _word_hash(word: str) -> int:

@@ -34,7 +34,7 @@ from opsvital.llm.words import WordEncoder, before, byte_class, in_a_row, parts
 
 MODEL = "piece_bpe_32k.model"
 # Recent pairs of pieces whose fit is remembered, and recent words (twice as many at most).
-REMEMBERED_PAIRS, REMEMBERED_WORDS = 400_000, 250_000
+REMEMBERED_PAIRS, REMEMBERED_WORDS = 400_000, 150_000
 # Texts decoded before they are passed on.
 ROWS = 500
 NEVER = float("-inf")

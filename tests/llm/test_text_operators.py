@@ -9,6 +9,7 @@ import hashlib
 import os
 import random
 import re
+import tracemalloc
 import zlib
 
 import numpy as np
@@ -103,6 +104,16 @@ def test_texts_of_a_crowd_are_compared_together(spark):
     assert found == sorted(wanted) and 0 < len(found) < pairs.count()
 
 
+def test_few_words_are_remembered():
+    """What a Python process remembers of one stage takes little memory from the next."""
+    tracemalloc.start()
+    for n in range(300):
+        minhash.shingles(" ".join(f"w{n}x{i}" for i in range(1000)))
+    held, _ = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert held < 25e6
+
+
 def test_near_duplicates(spark, odd, none):
     found = dict(minhash.duplicate_classes(odd).collect())
     assert found == {1: 1, 2: 2, 3: 3, 4: 4, 5: 5, 6: 5, 7: 7}
