@@ -39,6 +39,8 @@ END = 2
 BLOCK_IDS = 1 << 20
 # How often a pair must occur to be replaced.
 LEAST = 16
+# Numbers that pairs are looked up by.
+SLOTS = 1 << 20
 REMEMBERED_WORDS = 300_000
 SPACE, LINE_END = b" \n"
 VISIBLE, LETTERS = byte_class((33, 126)), byte_class((65, 90), (97, 122))
@@ -105,6 +107,11 @@ def _encoder(path: str) -> TokenEncoder:
     return TokenEncoder(path)
 
 
+def _slots(pairs: np.ndarray) -> np.ndarray:
+    """A number below ``SLOTS`` for each pair of symbols; different pairs may share it."""
+    return (pairs * 0x2545F4914F6CDD1D >> 40) & (SLOTS - 1)
+
+
 def compress(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, int]:
     """Symbols, rules (n x 2), expansion lengths and the first rule's symbol.
 
@@ -126,9 +133,10 @@ def compress(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, int]:
         at = np.flatnonzero(may_repeat)
         pairs = symbols[at] << 32 | symbols[at + 1]
         # Most rare pairs are told by the number of pairs that share their slot.
-        slots = (pairs * 0x2545F4914F6CDD1D >> 40) & 0xFFFFF
-        likely = np.bincount(slots, minlength=1 << 20)[slots] >= LEAST
-        at, pairs = at[likely], pairs[likely]
+        slots = _slots(pairs)
+        # Places are faster to pick by than masks, which are almost random here.
+        likely = np.flatnonzero((np.bincount(slots, minlength=SLOTS) >= LEAST)[slots])
+        at, pairs, slots = at[likely], pairs[likely], slots[likely]
         values, counts = np.unique(pairs, return_counts=True)
         values, counts = values[counts >= LEAST], counts[counts >= LEAST]
         lefts, rights, chosen = set(), set(), []
@@ -142,20 +150,25 @@ def compress(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, int]:
             return symbols, rules, sizes[first:], first
         may_repeat[:] = False
         may_repeat[at] = True
-        wanted = np.sort(np.array(chosen))
-        place = np.minimum(np.searchsorted(wanted, pairs), len(wanted) - 1)
-        held = wanted[place] == pairs
+        # Of pairs that share a slot, the most frequent one is replaced now, the others in later rounds.
+        wanted = np.array(chosen)
+        used, first_in_slot = np.unique(_slots(wanted), return_index=True)
+        wanted, places = wanted[first_in_slot], np.zeros(SLOTS, np.int32)
+        places[used] = np.arange(len(wanted))
+        place = places[slots]
+        held = np.flatnonzero(wanted[place] == pairs)
         at, place = at[held], place[held]
         # Places one after the other are a run of equal symbols: take its first, third, ... pair.
         order = np.arange(len(at))
         run = np.maximum.accumulate(np.where(np.diff(at, prepend=-2) > 1, order, 0))
-        taken = (order - run) % 2 == 0
+        taken = np.flatnonzero((order - run) % 2 == 0)
         at, place = at[taken], place[taken]
         symbols[at] = len(sizes) + place
         may_repeat[at] = True
         may_repeat[at[at > 0] - 1] = True
         stays = np.ones(len(symbols), bool)
         stays[at + 1] = False
+        stays = np.flatnonzero(stays)
         symbols, may_repeat = symbols[stays], may_repeat[stays]
         halves = np.stack([wanted >> 32, wanted & 0xFFFFFFFF], axis=1)
         rules, sizes = np.concatenate([rules, halves]), np.append(sizes, sizes[halves].sum(axis=1))

@@ -40,6 +40,13 @@ def in_a_row(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return data[offsets[0] : offsets[-1]], offsets - offsets[0]
 
 
+def as_list(values: pa.Array) -> list[bytes]:
+    """Large binary ``values`` without nulls as Python objects, in a tenth of the time of ``to_pylist``."""
+    data, offsets = in_a_row(values)
+    data, cuts = data.tobytes(), offsets.tolist()
+    return [data[a:b] for a, b in zip(cuts, cuts[1:])]
+
+
 def parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Non-empty parts of ``batches`` with about ``AT_ONCE`` bytes in column ``text``, which becomes large binary."""
     for batch in batches:
@@ -75,6 +82,6 @@ class WordEncoder:
         at = np.append(np.flatnonzero(begins), len(data))
         words = pa.Array.from_buffers(pa.large_binary(), len(at) - 1, [None, pa.py_buffer(at), pa.py_buffer(data)])
         words = words.dictionary_encode()
-        ids = pa.array(self.known.values(words.dictionary.to_pylist(), self.make), pa.large_binary())
+        ids = pa.array(self.known.values(as_list(words.dictionary), self.make), pa.large_binary())
         found, starts = in_a_row(ids.take(words.indices))
         return found.view("<u4"), starts[np.searchsorted(at, offsets)] // 4

@@ -18,6 +18,7 @@ import pytest
 
 from opsvital.llm import chat, minhash, mixing, pieces, pii, secret_scan, token_files
 from opsvital.llm.statistics import measured
+from opsvital.llm.words import as_list
 
 WORDS = re.compile(r"[^\x20\x09-\x0D]+")
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, row string, size int"
@@ -273,6 +274,18 @@ def test_words_are_encoded_like_whole_texts():
         assert ids[a:b].tolist() == library.encode(text, add_special_tokens=False).ids
 
 
+def test_pairs_that_share_a_slot_are_all_replaced(monkeypatch):
+    monkeypatch.setattr(token_files, "SLOTS", 4)
+    ids = np.tile(np.arange(3, 40), 50)
+    symbols, rules, _, first = token_files.compress(ids)
+    assert len(symbols) < 50 and (token_files.expand(symbols, rules, first) == ids).all()
+
+
+def test_distinct_words_are_listed_quickly():
+    words = pa.array([b"", b"a", b"bc", b"", "é".encode()], pa.large_binary())
+    assert as_list(words.slice(1)) == words.to_pylist()[1:] and as_list(words[:0]) == []
+
+
 def test_compressed_ids_are_read_at_random():
     ids = np.random.default_rng(1).choice([3, 4, 5, 6, 7, 2], 5000, p=[0.4, 0.3, 0.1, 0.1, 0.05, 0.05])
     symbols, rules, sizes, first = token_files.compress(ids)
