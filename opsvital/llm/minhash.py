@@ -229,6 +229,12 @@ def _meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([pa.array(column) for column in found.T.copy()], ["a", "b", "cell"])
 
 
+def _classed(nodes: DataFrame, classes: DataFrame) -> DataFrame:
+    """``nodes`` with the ``class`` of each document ``a``, its own id if it has no near duplicate yet."""
+    known = classes.select(F.col("node").alias("a"), "component")
+    return nodes.join(known, "a", "left").withColumn("class", F.coalesce("component", "a")).drop("component")
+
+
 def _remaining(crowd: DataFrame, classes: DataFrame) -> DataFrame:
     """All pairs ``a`` > ``b`` in ``crowd`` (``a``, ``text``) that may be near duplicates and are in different classes.
 
@@ -251,9 +257,8 @@ def _remaining(crowd: DataFrame, classes: DataFrame) -> DataFrame:
                 }
             )
 
-    known = classes.select(F.col("node").alias("a"), "component")
-    texts = crowd.mapInPandas(outlined, "a long, size long, outline binary, rare array<long>").join(known, "a", "left")
-    texts = settle(texts.withColumn("class", F.coalesce("component", "a")).drop("component"))
+    texts = crowd.mapInPandas(outlined, "a long, size long, outline binary, rare array<long>")
+    texts = settle(_classed(texts, classes))
     rare = texts.select("a", "class", F.explode("rare").alias("key"))
     holders = [F.count(F.lit(1)).alias("n"), *[F.bit_xor(F.xxhash64("a", F.lit(i))).alias(f"held{i}") for i in (0, 1)]]
     keys = rare.groupBy("key").agg(F.min("class").alias("low"), F.max("class").alias("high"), *holders)
@@ -276,17 +281,18 @@ def _remaining(crowd: DataFrame, classes: DataFrame) -> DataFrame:
 def _groups(nodes: DataFrame, width: int) -> DataFrame:
     """Documents ``a`` by the ``key`` of ``width`` bands in a row, with the first, last and number of its group.
 
-    Groups of one are left out.
+    ``class``, ``low_class`` and ``high_class`` are the classes of these three.  Groups of one are left out.
     """
     around = F.concat("bands", F.slice("bands", 1, width - 1)) if width > 1 else F.col("bands")
     keys = F.transform(F.sequence(F.lit(1), F.lit(BANDS)), lambda i: F.xxhash64(i, F.slice(around, i, width)))
-    shared = nodes.select("a", F.explode(keys).alias("key"))
-    groups = shared.groupBy("key").agg(F.min("a").alias("low"), F.max("a").alias("high"), F.count(F.lit(1)).alias("n"))
-    return shared.join(groups.where(F.col("n") > 1), "key")
+    shared = nodes.select("a", "class", F.explode(keys).alias("key"))
+    ends = [F.min("a").alias("low"), F.max("a").alias("high"), F.count(F.lit(1)).alias("n")]
+    ends += [F.min_by("class", "a").alias("low_class"), F.max_by("class", "a").alias("high_class")]
+    return shared.join(shared.groupBy("key").agg(*ends).where(F.col("n") > 1), "key")
 
 
 def _candidates(members: DataFrame) -> DataFrame:
-    """Pairs ``a`` > ``b`` of documents that share a group.
+    """Pairs ``a`` > ``b`` of documents that share a group and are in different classes.
 
     Each document is paired with two others of its group: the first and the
     last one in groups of up to three, which leaves no pair out, else the first
@@ -294,26 +300,20 @@ def _candidates(members: DataFrame) -> DataFrame:
     so grow with the documents, not with the square of a group.
     """
     crowded = members.where(F.col("n") > ALL_PAIRED)
-    central = crowded.groupBy("a").agg(F.sum("n").alias("met"))
-    hubs = crowded.join(central, "a").groupBy("key").agg(F.max(F.struct("met", "a"))["a"].alias("hub"))
-    small = members.where(F.col("n") <= ALL_PAIRED).select("a", F.explode(F.array("low", "high")).alias("b"))
-    large = crowded.join(hubs, "key").select("a", F.explode(F.array("low", "hub")).alias("b"))
+    central = crowded.groupBy("a", "class").agg(F.sum("n").alias("met"), F.collect_list("key").alias("keys"))
+    central = central.select(F.explode("keys").alias("key"), F.struct("met", "a", "class").alias("hub"))
+    hubs = central.groupBy("key").agg(F.max("hub").alias("hub"))
+    first = F.struct(F.col("low").alias("b"), F.col("low_class").alias("class_b"))
+    second = F.struct(F.coalesce("hub.a", "high").alias("b"), F.coalesce("hub.class", "high_class").alias("class_b"))
     return (
-        small.union(large)
-        .where(F.col("a") != F.col("b"))
+        members.join(hubs, "key", "left")
+        .select("a", "class", F.inline(F.array(first, second)))
+        .where(F.col("class") != F.col("class_b"))
         .select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
         .distinct()
     )
 
 
-def _apart(pairs: DataFrame, classes: DataFrame) -> DataFrame:
-    """The ``pairs`` whose documents are in different classes."""
-    of_a = classes.select(F.col("node").alias("a"), F.col("component").alias("class_a"))
-    of_b = classes.select(F.col("node").alias("b"), F.col("component").alias("class_b"))
-    known = pairs.join(of_a, "a", "left").join(of_b, "b", "left")
-    return known.where(F.coalesce("class_a", "a") != F.coalesce("class_b", "b")).select("a", "b")
-
-
 def _texts_of(nodes: DataFrame, texts: DataFrame) -> DataFrame:
     """``a`` and ``text`` of the documents ``a`` in ``nodes``.
 
@@ -331,7 +331,7 @@ def _texts_of(nodes: DataFrame, texts: DataFrame) -> DataFrame:
 
 def _verified(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     """The ``pairs`` whose texts are near duplicates by their exact shared counts."""
-    held = _texts_of(pairs.select("a").union(pairs.select("b")).distinct(), texts)
+    held = _texts_of(pairs.select(F.explode(F.array("a", "b")).alias("a")).distinct(), texts)
     both = (
         pairs.join(held.withColumnRenamed("text", "text_a"), "a")
         .join(held.select(F.col("a").alias("b"), F.col("text").alias("text_b")), "b")
@@ -359,19 +359,18 @@ def duplicate_classes(docs: DataFrame) -> DataFrame:
     signed = settle(hashed.mapInPandas(_sign, "doc_id long, copy binary, bands array<long>"))
     worded = signed.where(F.col("bands").isNotNull())
     firsts = settle(worded.groupBy("copy").agg(F.min(F.struct("doc_id", "bands")).alias("first")))
-    nodes, classes, crowd = firsts.select(F.col("first.doc_id").alias("a"), "first.bands"), None, None
+    different = firsts.select(F.col("first.doc_id").alias("a"), "first.bands")
+    nodes, classes, crowd = different, None, None
     for width in WIDTHS:
-        members = settle(_groups(nodes, width))
-        pairs = _candidates(members)
-        pairs = settle(_apart(pairs, classes) if classes else pairs)
-        links = _verified(pairs, texts)
-        classes = settle(connected_components(links.union(classes) if classes else links))
+        members = settle(_groups(_classed(nodes, classes) if classes else nodes.withColumn("class", F.col("a")), width))
+        links = _verified(settle(_candidates(members)), texts)
+        classes = connected_components(links.union(classes) if classes else links)
         # Smaller groups have been compared in full.
         crowded = members.where(F.col("n") > ALL_PAIRED).select("a").distinct()
-        nodes = nodes.join(crowded, "a", "left_semi")
+        nodes = different.join(crowded, "a", "left_semi")
         crowd = crowd or crowded
     pairs = settle(_remaining(_texts_of(crowd, texts), classes))
-    classes = settle(connected_components(_verified_by_cell(pairs, texts).union(classes)))
+    classes = connected_components(_verified_by_cell(pairs, texts).union(classes))
     by_copy = settle(
         firsts.select("copy", F.col("first.doc_id").alias("node"))
         .join(classes, "node", "left")
