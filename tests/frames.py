@@ -14,7 +14,7 @@ PERIOD_CLOSE = dt.datetime(2027, 1, 1, tzinfo=dt.timezone.utc)
 
 FEEDS = (
     "cluster_feed run_feed job_feed pipeline_feed warehouse_feed query_log job_log "
-    "cluster_inventory table_inventory diagnostics cluster_event_log task_feed"
+    "cluster_inventory table_inventory diagnostics cluster_event_log task_feed documents"
 ).split()
 
 

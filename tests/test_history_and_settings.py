@@ -87,6 +87,7 @@ def test_clusters_without_a_diagnostic_log(spark, small_dir, scratch_dir):
 def test_dashboards_serve_what_is_stored(spark, small_dir, scratch_dir):
     """The first view stores its table; later ones read it, and another instant is refreshed on its own."""
     folder = shutil.copytree(small_dir, f"{scratch_dir}/feeds")
+    os.chmod(folder, 0o755)  # the copy is read-only if the tables are
     first = R.dashboard_jobs(spark, folder).collect()
     os.remove(f"{folder}/run_feed.parquet")
     feed(spark, "run_feed", []).write.parquet(f"{folder}/run_feed.parquet")
