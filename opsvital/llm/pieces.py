@@ -20,6 +20,7 @@ from __future__ import annotations
 
 import os
 import re
+import sys
 from collections.abc import Iterator
 from functools import cache
 
@@ -132,7 +133,8 @@ class PieceTable:
         if found is None:
             if len(self.fits) > REMEMBERED_PAIRS:
                 self.fits.clear()
-            found = self.fits[key] = self._apart(before, piece)
+            # Interned, so that all pairs share the text of a piece.
+            found = self.fits[sys.intern(before), sys.intern(piece)] = self._apart(before, piece)
         return found
 
     def _apart(self, before: str, piece: str) -> bool:
@@ -238,6 +240,8 @@ def encode_documents(docs: DataFrame, model: str | None = None, verify: bool = F
                 pairs = zip(pieces.spell(ids, starts), part.column("text").to_pylist())
                 found["restored"] = pa.array([spelled == text for spelled, text in pairs], pa.bool_())
             yield pa.RecordBatch.from_pydict(found)
+        # The process stays for later tasks, and Arrow would keep what it has freed.
+        pa.default_memory_pool().release_unused()
 
     text = F.when(text_or_empty() == "", "").otherwise(F.concat(F.lit(" "), "text"))
     restored = ", restored boolean" if verify else ""

@@ -16,7 +16,8 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from opsvital.llm import chat, minhash, mixing, pieces, pii, secret_scan, token_files
+from opsvital.llm import chat, components, minhash, mixing, pieces, pii, secret_scan, token_files
+from opsvital.llm.common import settle
 from opsvital.llm.statistics import measured
 from opsvital.llm.words import as_list
 
@@ -105,6 +106,21 @@ def test_texts_of_a_crowd_are_compared_together(spark):
     assert found == sorted(wanted) and 0 < len(found) < pairs.count()
 
 
+def test_a_task_takes_one_python_process(spark, odd, monkeypatch, capsys):
+    """Links are found by one Python step and connected by another, never both in one task."""
+    steps = []
+
+    def counted(df):
+        capsys.readouterr()
+        df.explain()
+        steps.append(len(re.findall(r"MapInPandas|MapInArrow|FlatMapCoGroupsInPandas", capsys.readouterr().out)))
+        return settle(df)
+
+    monkeypatch.setattr(components, "settle", counted)
+    minhash.duplicate_classes(odd)
+    assert max(steps) == 1
+
+
 def test_few_words_are_remembered():
     """What a Python process remembers of one stage takes little memory from the next."""
     tracemalloc.start()
